@@ -1,0 +1,41 @@
+"""Small helpers for putting result rows together."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def local_frame(
+    spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str | StructType
+) -> DataFrame:
+    """A few result rows as a DataFrame; entries that the schema does not name are left out."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not rows:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return spark.range(1).select(*nulls).limit(0)
+    table = pa.table({name: [row[name] for row in rows] for name in schema.names})
+    return spark.createDataFrame(table, schema)
+
+
+def only_row(frame: DataFrame) -> dict[str, Any]:
+    """The values of a one-row aggregate, by column name."""
+    (row,) = frame.collect()
+    return row.asDict()
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by name; a column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Merge one-row aggregates into a single row that has the columns of all."""
+    stacked = union_all(frames)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
