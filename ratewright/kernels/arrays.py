@@ -28,6 +28,18 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix of doubles as opaque values, which the JVM copies without decoding."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
+    return rows.cast(pa.binary())
+
+
+def from_bytes(column: pa.Array, width: int) -> np.ndarray:
+    """The inverse of ``to_bytes``."""
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False))).reshape(-1, width)
+
+
 def locate(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each id lies in the non-empty ``sorted_ids``, and whether it is there at all."""
     places = np.searchsorted(sorted_ids, ids).clip(max=len(sorted_ids) - 1)

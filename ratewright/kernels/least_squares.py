@@ -9,14 +9,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ratewright.kernels.arrays import list_sizes, list_values, to_lists, to_matrix
+from ratewright.kernels.arrays import (
+    from_bytes,
+    list_sizes,
+    list_values,
+    to_bytes,
+    to_lists,
+    to_matrix,
+)
 
-EQUATIONS_SCHEMA = "id bigint, equations array<double>"
-SOLVED_SCHEMA = "id bigint, n_ratings bigint, features array<double>"
+EQUATIONS_SCHEMA = "id bigint, equations binary"
+# The gain is how much lower an id's objective is with its vector than with a zero vector.
+SOLVED_SCHEMA = "id bigint, n_ratings bigint, features array<double>, gain double"
+
+# So many cells' vectors stay in the processor's cache between being gathered and multiplied.
+_CELLS_PER_STRIP = 1_024
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -47,19 +60,23 @@ class Objective:
         if self.implicit:
             weights = np.maximum(totals / counts, 0)
             targets, penalties = weights + (weights > 0), np.ones(len(counts))
-        upper = np.triu_indices(self.rank)
-        starts = np.cumsum(sizes) - sizes
+        rank, upper = self.rank, np.triu_indices(self.rank)
+        kept = np.append(upper[0] * rank + upper[1], rank * rank + np.arange(rank))
+        bounds = np.append(0, np.cumsum(sizes))
         result = np.empty((len(sizes), self.width))
-        for size in np.unique(sizes):
-            owners = np.flatnonzero(sizes == size)
-            cells = starts[owners, None] + np.arange(size)
-            stack = vectors[partners[cells]]
-            gram = (stack * weights[cells, None]).swapaxes(1, 2) @ stack
-            result[owners, : -self.rank - 1] = gram[:, upper[0], upper[1]]
-            result[owners, -self.rank - 1 : -1] = (targets[cells][:, None] @ stack)[:, 0]
+        strips = np.flatnonzero(np.diff(bounds[:-1] // _CELLS_PER_STRIP, prepend=-1))
+        for first, end in pairwise([*strips, len(sizes)]):
+            cells = slice(bounds[first], bounds[end])
+            stack = vectors.take(partners[cells], axis=0)
+            weighted = np.column_stack([stack * weights[cells, None], targets[cells]]).T
+            products = np.empty((end - first, rank + 1, rank))
+            runs = pairwise((bounds[first : end + 1] - cells.start).tolist())
+            for product, (low, high) in zip(products, runs):
+                np.matmul(weighted[:, low:high], stack[low:high], out=product)
+            result[first:end, :-1] = products.reshape(end - first, -1).take(kept, axis=1)
         diagonal = np.flatnonzero(upper[0] == upper[1])
-        result[:, diagonal] += self.reg_param * np.add.reduceat(penalties, starts)[:, None]
-        result[:, -1] = np.add.reduceat(counts, starts)
+        result[:, diagonal] += self.reg_param * np.add.reduceat(penalties, bounds[:-1])[:, None]
+        result[:, -1] = np.add.reduceat(counts, bounds[:-1])
         return result
 
     def background(self, vectors: np.ndarray) -> np.ndarray:
@@ -108,7 +125,10 @@ def _solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 def _solved(ids, equations: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
     n_ratings = equations[:, -1].astype(np.int64)
-    return pa.record_batch({"id": ids, "n_ratings": n_ratings, "features": to_lists(vectors)})
+    gain = (equations[:, -vectors.shape[1] - 1 : -1] * vectors).sum(axis=1)
+    return pa.record_batch(
+        {"id": ids, "n_ratings": n_ratings, "features": to_lists(vectors), "gain": gain}
+    )
 
 
 def partial_equations(cells: Batches, objective: Objective) -> Iterator[pa.RecordBatch]:
@@ -118,7 +138,7 @@ def partial_equations(cells: Batches, objective: Objective) -> Iterator[pa.Recor
         counts, totals = np.asarray(batch["n"]), np.asarray(batch["total"])
         vectors = to_matrix(batch["features"], objective.rank)
         equations = objective.equations(sizes, np.arange(len(batch)), counts, totals, vectors)
-        yield pa.record_batch({"id": ids, "equations": to_lists(equations)})
+        yield pa.record_batch({"id": ids, "equations": to_bytes(equations)})
 
 
 def solve_equations(
@@ -128,7 +148,7 @@ def solve_equations(
     ids, equations = np.empty(0, dtype=np.int64), np.empty((0, objective.width))
     for batch in partials:
         ids = np.concatenate([ids, batch["id"]])
-        equations = np.concatenate([equations, to_matrix(batch["equations"], objective.width)])
+        equations = np.concatenate([equations, from_bytes(batch["equations"], objective.width)])
         ids, starts = np.unique(ids, return_index=True)
         equations = np.add.reduceat(equations, starts)
         yield _solved(ids[:-1], equations[:-1], objective.solve(equations[:-1] + background))
@@ -141,7 +161,7 @@ def _fit_histories(histories: Batches, item_ids, items, objective: Objective) ->
     background = objective.background(items)
     for batch in histories:
         sizes = list_sizes(batch["item_id"])
-        partners = np.searchsorted(item_ids, list_values(batch["item_id"]))
+        partners = np.asarray(pc.index_in(batch["item_id"].flatten(), pa.array(item_ids)))
         cells = (sizes, partners, list_values(batch["n"]), list_values(batch["total"]))
         equations = objective.equations(*cells, items) + background
         yield batch, cells, equations, objective.solve(equations)
@@ -150,7 +170,7 @@ def _fit_histories(histories: Batches, item_ids, items, objective: Objective) ->
 def solve_users(
     histories: Batches, item_ids: np.ndarray, items: np.ndarray, objective: Objective
 ) -> Iterator[pa.RecordBatch]:
-    """Each user's best vector for the given item vectors, which are sorted by id."""
+    """Each user's best vector for the given item vectors."""
     for batch, _, equations, users in _fit_histories(histories, item_ids, items, objective):
         yield _solved(batch["user_id"], equations, users)
 
@@ -158,7 +178,7 @@ def solve_users(
 def item_equations(
     histories: Batches, item_ids: np.ndarray, items: np.ndarray, objective: Objective
 ) -> Iterator[pa.RecordBatch]:
-    """Solve a partition's users and return, in the same pass, their part of the items' equations."""
+    """Solve a partition's users and, in the same pass, sum their part of the items' equations."""
     result = np.zeros((len(item_ids), objective.width))
     for _, cells, _, users in _fit_histories(histories, item_ids, items, objective):
         sizes, rated, counts, totals = cells
@@ -170,4 +190,4 @@ def item_equations(
             audience[touched], raters, counts[order], totals[order], users
         )
         result += objective.background(users)
-    yield pa.record_batch({"id": item_ids, "equations": to_lists(result)})
+    yield pa.record_batch({"id": item_ids, "equations": to_bytes(result)})

@@ -9,31 +9,22 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.draws import uniform
 from ratewright.kernels.least_squares import Objective
+from ratewright.models import mllib
 from ratewright.models.alternation import Step, first_step
 from ratewright.models.base import Trainer
 from ratewright.models.factors import FactorModel
 from ratewright.models.matrix import RatingMatrix
-from ratewright.operators.id_index import number_ids
 from ratewright.operators.nearest import Vectors
 from ratewright.operators.ordering import require_positive
-from ratewright.operators.ratings import PAIR
-from ratewright.operators.skew import lookup, table_size
 from ratewright.operators.splits import DEFAULT_SEED
-from ratewright.runtime.limits import pieces
-from ratewright.runtime.workspace import checkpoint
 
 SOLVERS = ("auto", "mllib", "weighted")
 
-# MLlib holds all ratings of an id in one block, so it is chosen only if no id would swamp one.
-_MLLIB_BLOCK_RATINGS = 4_000_000
-_MLLIB_MIN_BLOCKS = 10
-
 
 @dataclass(frozen=True)
 class AlsParams:
@@ -60,6 +51,11 @@ class AlsParams:
         if self.solver not in SOLVERS:
             raise ValueError(f"solver must be one of {SOLVERS}, not {self.solver!r}")
 
+    @property
+    def objective(self) -> Objective:
+        """What the fit minimises."""
+        return Objective(self.rank, self.reg_param, self.nonnegative, self.implicit)
+
 
 class Als(Trainer):
     """Fits a ``FactorModel`` with single-precision vectors under the original 64-bit ids."""
@@ -85,12 +81,12 @@ def fit_in_stages(
     The weighted solver reaches them all in one run. MLlib has to start again for each.
     """
     if choose_solver(matrix, params) == "mllib":
-        yield from (_fit_with_mllib(matrix, replace(params, max_iter=stop)) for stop in stops)
+        yield from (mllib.fit(matrix, params.objective, stop, params.seed) for stop in stops)
         return
     for iteration, step in enumerate(iterate(matrix, replace(params, max_iter=stops[-1])), 1):
         if iteration in stops:
-            users, items = _single_precision(step.users()), _single_precision(step.items())
-            yield FactorModel(replace(users, table=checkpoint(users.table)), items)
+            users, items = _finished(step.users(), "float"), _finished(step.items(), "float")
+            yield FactorModel(users.checkpointed(), items)
 
 
 def choose_solver(matrix: RatingMatrix, params: AlsParams) -> str:
@@ -99,9 +95,7 @@ def choose_solver(matrix: RatingMatrix, params: AlsParams) -> str:
         return "weighted"
     if params.solver != "auto":
         return params.solver
-    busiest = max(size.busiest for size in matrix.sizes.values())
-    half_a_block = matrix.n_ratings / _mllib_blocks(matrix) / 2
-    return "mllib" if busiest <= half_a_block else "weighted"
+    return "mllib" if mllib.suits(matrix) else "weighted"
 
 
 def iterate(matrix: RatingMatrix, params: AlsParams) -> Iterator[Step]:
@@ -111,8 +105,7 @@ def iterate(matrix: RatingMatrix, params: AlsParams) -> Iterator[Step]:
     """
     elements = F.sequence(F.lit(1), F.lit(params.rank))
     drawn = F.transform(elements, lambda j: uniform("start", params.seed, "item_id", j) - 0.5)
-    objective = Objective(params.rank, params.reg_param, params.nonnegative, params.implicit)
-    step = first_step(matrix, matrix.ids_of("item").withColumn("features", drawn), objective)
+    step = first_step(matrix, matrix.ids_of("item").withColumn("features", drawn), params.objective)
     for _ in range(params.max_iter):
         step = step.advance()
         yield step
@@ -129,12 +122,12 @@ def warm_start(
     step = _start_from(ratings, items, reg_param)
     for _ in range(n_iterations - 1):
         step = step.advance()
-    return FactorModel(step.users(), step.advance().items())
+    return FactorModel(_finished(step.users()), _finished(step.advance().items()))
 
 
 def fold_in(ratings: DataFrame, items: Vectors, reg_param: float = 0.1) -> Vectors:
     """The best vector for each user of ``ratings``, with the item vectors held as they are."""
-    return _start_from(ratings, items, reg_param).users()
+    return _finished(_start_from(ratings, items, reg_param).users())
 
 
 def _start_from(ratings: DataFrame, items: Vectors, reg_param: float) -> Step:
@@ -143,44 +136,6 @@ def _start_from(ratings: DataFrame, items: Vectors, reg_param: float) -> Step:
     return first_step(matrix, items.table, Objective(items.rank, reg_param))
 
 
-def _single_precision(vectors: Vectors) -> Vectors:
-    features = F.col("features").cast("array<float>")
-    return replace(vectors, table=vectors.table.withColumn("features", features))
-
-
-def _mllib_blocks(matrix: RatingMatrix) -> int:
-    """MLlib's random start depends on this number, so it follows the data and not the cluster."""
-    return max(_MLLIB_MIN_BLOCKS, pieces(matrix.n_ratings, _MLLIB_BLOCK_RATINGS))
-
-
-def _fit_with_mllib(matrix: RatingMatrix, params: AlsParams) -> FactorModel:
-    """Number the ids compactly, since MLlib takes only 32 bits; fit; and restore the ids."""
-    index = checkpoint(number_ids(matrix.ids).join(matrix.ids, ["side", "id"]))
-    codes = {
-        side: index.where(f"side = '{side}'").selectExpr(
-            f"id AS {side}_id", f"dense_id AS {side}", "n_ratings"
-        )
-        for side in matrix.sizes
-    }
-    rows = matrix.ratings
-    if params.implicit:
-        rows = matrix.cells().selectExpr(*PAIR, "greatest(total / n, 0) AS rating")
-    for side, size in matrix.sizes.items():
-        numbers = codes[side].drop("n_ratings")
-        rows = lookup(rows, numbers, [f"{side}_id"], table_bytes=table_size(size.n_ids, 1))
-    fitted = ALS(
-        rank=params.rank,
-        maxIter=params.max_iter,
-        regParam=params.reg_param,
-        seed=params.seed,
-        nonnegative=params.nonnegative,
-        implicitPrefs=params.implicit,
-        numUserBlocks=_mllib_blocks(matrix),
-        numItemBlocks=_mllib_blocks(matrix),
-    ).fit(rows)
-
-    def restored(side: str, factors: DataFrame) -> Vectors:
-        table = codes[side].join(factors.withColumnRenamed("id", side), side).drop(side)
-        return Vectors(checkpoint(table), f"{side}_id", matrix.sizes[side].n_ids, params.rank)
-
-    return FactorModel(restored("user", fitted.userFactors), restored("item", fitted.itemFactors))
+def _finished(vectors: Vectors, precision: str = "double") -> Vectors:
+    features = f"CAST(features AS array<{precision}>) AS features"
+    return replace(vectors, table=vectors.table.selectExpr(vectors.key, "n_ratings", features))

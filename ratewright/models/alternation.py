@@ -24,17 +24,19 @@ from pyspark.sql import functions as F
 from ratewright.kernels import least_squares
 from ratewright.kernels.arrays import to_matrix
 from ratewright.kernels.least_squares import EQUATIONS_SCHEMA, SOLVED_SCHEMA, Objective
-from ratewright.models.matrix import OTHER_SIDE, RatingMatrix
+from ratewright.models.matrix import OTHER_SIDE, RatingMatrix, cells, histories
 from ratewright.operators.nearest import Vectors
 from ratewright.operators.skew import HotKeys, table_size
-from ratewright.runtime.limits import Limits
+from ratewright.runtime.limits import Limits, pieces
 from ratewright.runtime.workspace import checkpoint
 
+_PARTS_PER_TASK = 50_000
+
 
 class Step(ABC):
     """Item vectors, together with the user vectors that are best for them.
 
-    Both tables have their side's id, ``n_ratings`` and ``features`` in double precision.
+    Both tables have their side's id and the other columns of ``SOLVED_SCHEMA``.
     """
 
     @abstractmethod
@@ -53,12 +55,13 @@ class Step(ABC):
 def first_step(matrix: RatingMatrix, item_vectors: DataFrame, objective: Objective) -> Step:
     """Start from ``item_vectors``, which has ``features`` for at least every rated item."""
     items = matrix.ids_of("item").join(item_vectors.select("item_id", "features"), "item_id")
-    items = items.withColumn("features", F.col("features").cast("array<double>"))
+    features = F.col("features").cast("array<double>")
+    items = items.withColumns({"features": features, "gain": F.lit(0.0)})
     # Each task of the one-pass plan holds the equations of the whole catalogue.
     equations_size = table_size(matrix.sizes["item"].n_ids, objective.width)
     if equations_size <= Limits.of(matrix.spark).broadcast_bytes:
         return _BroadcastStep(matrix, objective, items.withColumnRenamed("item_id", "id").toArrow())
-    return _JoinStep(matrix, objective, checkpoint(items), matrix.hot_ids(matrix.cells()))
+    return _JoinStep(matrix, objective, checkpoint(items), matrix.hot_ids(matrix.layout(cells)))
 
 
 def solve_side(
@@ -79,19 +82,19 @@ def solve_side(
     def solve(batches):
         return least_squares.solve_equations(batches, objective, background)
 
-    cells = hot.repartition(evidence.select(key, "n", "total", "features"))
-    cells = cells.withColumnRenamed(key, "id").sortWithinPartitions("id")
+    rows = hot.repartition(evidence.select(key, "n", "total", "features"))
+    rows = rows.withColumnRenamed(key, "id").sortWithinPartitions("id")
     if hot:
-        parts = cells.mapInArrow(build, EQUATIONS_SCHEMA).repartition("id")
+        parts = rows.mapInArrow(build, EQUATIONS_SCHEMA).repartition("id")
         solved = parts.sortWithinPartitions("id").mapInArrow(solve, SOLVED_SCHEMA)
     else:
-        solved = cells.mapInArrow(lambda batches: solve(build(batches)), SOLVED_SCHEMA)
+        solved = rows.mapInArrow(lambda batches: solve(build(batches)), SOLVED_SCHEMA)
     return solved.withColumnRenamed("id", key)
 
 
 def _vectors(table: DataFrame, side: str, matrix: RatingMatrix, objective: Objective) -> Vectors:
-    key = f"{side}_id"
-    return Vectors(table.withColumnRenamed("id", key), key, matrix.sizes[side].n_ids, objective.rank)
+    key, count = f"{side}_id", matrix.sizes[side].n_ids
+    return Vectors(table.withColumnRenamed("id", key), key, count, objective.rank)
 
 
 @dataclass
@@ -109,9 +112,9 @@ class _BroadcastStep(Step):
         return _vectors(table, "user", self.matrix, self.objective)
 
     def advance(self) -> Step:
-        objective = self.objective
+        objective, n_parts = self.objective, self.matrix.n_tasks * self.catalogue.num_rows
         parts = self._over_histories(least_squares.item_equations, EQUATIONS_SCHEMA)
-        parts = parts.repartition(self.matrix.n_tasks, "id").sortWithinPartitions("id")
+        parts = parts.repartition(pieces(n_parts, _PARTS_PER_TASK), "id").sortWithinPartitions("id")
         solved = parts.mapInArrow(
             lambda batches: least_squares.solve_equations(batches, objective), SOLVED_SCHEMA
         )
@@ -119,14 +122,14 @@ class _BroadcastStep(Step):
 
     @cached_property
     def _shared(self) -> Broadcast:
-        items = self.catalogue.sort_by("id")
-        vectors = to_matrix(items["features"], self.objective.rank)
-        return self.matrix.spark.sparkContext.broadcast((np.asarray(items["id"]), vectors))
+        ids = np.asarray(self.catalogue["id"])
+        vectors = to_matrix(self.catalogue["features"], self.objective.rank)
+        return self.matrix.spark.sparkContext.broadcast((ids, vectors))
 
     def _over_histories(self, kernel, schema: str) -> DataFrame:
         shared, objective = self._shared, self.objective
-        histories = self.matrix.histories()
-        return histories.mapInArrow(lambda users: kernel(users, *shared.value, objective), schema)
+        users = self.matrix.layout(histories)
+        return users.mapInArrow(lambda batches: kernel(batches, *shared.value, objective), schema)
 
 
 @dataclass
@@ -150,7 +153,8 @@ class _JoinStep(Step):
         return self._solve("user", self.items())
 
     def _solve(self, side: str, partners: Vectors) -> DataFrame:
-        evidence = partners.attach(self.matrix.cells(), "features", hot=self.hot[OTHER_SIDE[side]])
+        hot_partners = self.hot[OTHER_SIDE[side]]
+        evidence = partners.attach(self.matrix.layout(cells), "features", hot=hot_partners)
         background = _background(partners.table, self.objective)
         return checkpoint(solve_side(evidence, self.hot[side], self.objective, background))
 

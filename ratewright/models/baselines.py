@@ -27,7 +27,8 @@ class ItemScoreModel(Recommender):
         """Find the best ``k`` items once, and hand that one list to every user."""
         require_positive(k=k)
         best = self.scores.orderBy(F.desc("prediction"), "item_id").limit(k)
-        entries = best.selectExpr("sort_array(collect_list(struct(-prediction, item_id, prediction)))")
+        entry = F.expr("struct(-prediction, item_id, prediction)")
+        entries = best.agg(F.sort_array(F.collect_list(entry)))
         lists = users.select("user_id").distinct().withColumn("entries", entries.scalar())
         return lists.selectExpr("user_id", "posexplode(entries) AS (index, entry)").selectExpr(
             "user_id", "index + 1 AS position", "entry.item_id", "entry.prediction"

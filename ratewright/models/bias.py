@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.models.matrix import OTHER_SIDE, RatingMatrix, to_cells
+from ratewright.models.matrix import OTHER_SIDE, RatingMatrix, cells
 from ratewright.operators.frames import union_all
 from ratewright.operators.nearest import Vectors
 from ratewright.operators.ordering import require_positive
@@ -46,19 +46,19 @@ def fit_biases(ratings: DataFrame, n_iterations: int = 10, damping: float = 10.0
     require_positive(n_iterations=n_iterations)
     matrix = RatingMatrix(ratings)
     centred = F.col("total") - F.col("n") * (matrix.mean_rating or 0.0)
-    cells = to_cells(matrix.ratings).withColumn("total", centred).persist()
-    hot = matrix.hot_ids(cells)
+    pairs = cells(matrix).withColumn("total", centred).persist()
+    hot = matrix.hot_ids(pairs)
     offset = F.expr(f"sum(total - n * offset) / (sum(n) + {float(damping)!r}D) AS offset")
     found: dict[str, list[DataFrame]] = {"item": [], "user": []}
     try:
-        evidence = cells.withColumn("offset", F.lit(0.0))
+        evidence = pairs.withColumn("offset", F.lit(0.0))
         for side in list(found) * n_iterations:
             offsets = checkpoint(evidence.groupBy(f"{side}_id").agg(offset))
             found[side].append(offsets)
             size = table_size(matrix.sizes[side].n_ids, 1)
-            evidence = lookup(cells, offsets, [f"{side}_id"], table_bytes=size, hot=hot[side])
+            evidence = lookup(pairs, offsets, [f"{side}_id"], table_bytes=size, hot=hot[side])
     finally:
-        cells.unpersist()
+        pairs.unpersist()
 
     def trail(side: str) -> Vectors:
         steps = union_all(t.withColumn("step", F.lit(i)) for i, t in enumerate(found[side]))

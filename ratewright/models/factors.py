@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import dot
 from ratewright.models.base import Recommender
@@ -15,7 +14,7 @@ from ratewright.operators.nearest import Vectors, best_partners, partner_positio
 from ratewright.operators.ratings import PAIR
 from ratewright.operators.scores import DEFAULT_K
 from ratewright.runtime.threads import map_concurrently, run_concurrently
-from ratewright.sources.tables import table_path
+from ratewright.sources.tables import table_path, write_table
 
 
 class FactorModel(Recommender):
@@ -54,8 +53,7 @@ class FactorModel(Recommender):
 
         def write(side: str) -> Vectors:
             vectors, path = self.sides[side], table_path(folder, f"{side}_factors")
-            vectors.table.write.parquet(path)
-            return replace(vectors, table=self.spark.read.schema(vectors.table.schema).parquet(path))
+            return replace(vectors, table=write_table(vectors.table, path))
 
         return FactorModel(*map_concurrently(self.spark, write, self.sides))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from threading import Lock
+from collections.abc import Callable
+from threading import RLock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from ratewright.runtime.workspace import checkpoint
 
 OTHER_SIDE = {"user": "item", "item": "user"}
 
-_MIN_TASK_RATINGS = 60_000
+_MIN_TASK_RATINGS = 100_000
 _MAX_TASK_RATINGS = 4_000_000
 
 
@@ -26,15 +27,6 @@ class SideSize(NamedTuple):
     busiest: int = 0
 
 
-def to_cells(ratings: DataFrame) -> DataFrame:
-    """Fold each pair's ratings into their number ``n`` and their ``total``.
-
-    Least squares needs no more than that, so repeats count in full while a user who rates the
-    same items again and again shrinks to one cell for each item.
-    """
-    return ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-
-
 class RatingMatrix:
     """Clean ratings with the sizes that decide how they are fitted. Threads may share one.
 
@@ -61,9 +53,8 @@ class RatingMatrix:
         for side, n_ids, busiest, n_ratings, total in sorted(per_side.collect()):
             self.sizes[side] = SideSize(n_ids, busiest)
             self.n_ratings, self.mean_rating = n_ratings, total / n_ratings
-        self._lock = Lock()
-        self._cells: DataFrame | None = None
-        self._histories: DataFrame | None = None
+        self._lock = RLock()
+        self._layouts: dict[Callable, DataFrame] = {}
 
     @property
     def n_tasks(self) -> int:
@@ -76,28 +67,37 @@ class RatingMatrix:
         """One side's ids, as ``user_id`` or ``item_id``, with ``n_ratings``."""
         return self.ids.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", "n_ratings")
 
-    def cells(self) -> DataFrame:
-        """The checkpointed cells; see ``to_cells``."""
-        with self._lock:
-            if self._cells is None:
-                self._cells = checkpoint(to_cells(self.ratings))
-            return self._cells
-
-    def hot_ids(self, cells: DataFrame) -> dict[str, HotKeys]:
-        """For each side, the ids with too many of these cells for one task."""
+    def hot_ids(self, pairs: DataFrame) -> dict[str, HotKeys]:
+        """For each side, the ids with too many of the matrix's distinct ``pairs`` for one task."""
+        sizes = self.sizes
         return {
-            side: HotKeys(cells, [f"{side}_id"], min(size.busiest, self.sizes[other].n_ids))
-            for (side, size), other in zip(self.sizes.items(), OTHER_SIDE.values())
+            side: HotKeys(pairs, [f"{side}_id"], min(sizes[side].busiest, sizes[other].n_ids))
+            for side, other in OTHER_SIDE.items()
         }
 
-    def histories(self) -> DataFrame:
-        """One checkpointed row for each user, with their cells as parallel arrays.
-
-        A row can be as long as the catalogue, so callers check the catalogue's size first.
-        """
+    def layout(self, build: Callable[[RatingMatrix], DataFrame]) -> DataFrame:
+        """The table that ``build`` derives from this matrix, checkpointed on first use."""
         with self._lock:
-            if self._histories is None:
-                users = to_cells(self.ratings).repartition(self.n_tasks, "user_id")
-                lists = [F.collect_list(name).alias(name) for name in ("item_id", "n", "total")]
-                self._histories = checkpoint(users.groupBy("user_id").agg(*lists))
-            return self._histories
+            if build not in self._layouts:
+                self._layouts[build] = checkpoint(build(self))
+            return self._layouts[build]
+
+
+def cells(matrix: RatingMatrix) -> DataFrame:
+    """Each pair's ratings, folded into their number ``n`` and their ``total``.
+
+    Least squares needs no more than that, so repeats count in full while a user who rates the
+    same items again and again shrinks to one cell for each item.
+    """
+    pairs = matrix.ratings.groupBy(*PAIR)
+    return pairs.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+
+
+def histories(matrix: RatingMatrix) -> DataFrame:
+    """One row for each user, with their cells as parallel arrays.
+
+    A row can be as long as the catalogue, so callers check the catalogue's size first.
+    """
+    users = cells(matrix).repartition(matrix.n_tasks, "user_id").groupBy("user_id")
+    rows = users.agg(F.collect_list(F.struct("item_id", "n", "total")).alias("cells"))
+    return rows.select("user_id", "cells.item_id", "cells.n", "cells.total")

@@ -1,0 +1,74 @@
+"""Fitting with Spark's own ALS, which takes only 32-bit ids, under the original 64-bit ones."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+
+from ratewright.kernels.least_squares import Objective
+from ratewright.models.factors import FactorModel
+from ratewright.models.matrix import RatingMatrix, cells
+from ratewright.operators.id_index import number_ids
+from ratewright.operators.nearest import Vectors
+from ratewright.operators.ratings import PAIR
+from ratewright.operators.skew import lookup, table_size
+from ratewright.runtime.limits import Limits, pieces
+from ratewright.runtime.threads import map_concurrently
+from ratewright.runtime.workspace import checkpoint
+
+_MIN_BLOCK_RATINGS = 32_000
+_MAX_BLOCK_RATINGS = 4_000_000
+
+
+def n_blocks(matrix: RatingMatrix) -> int:
+    """MLlib's random start depends on this number, so it follows the data and not the cluster.
+
+    Every user block talks to every item block, so blocks grow in size as well as in number.
+    """
+    balanced = math.ceil(math.sqrt(matrix.n_ratings / _MIN_BLOCK_RATINGS))
+    return max(balanced, pieces(matrix.n_ratings, _MAX_BLOCK_RATINGS))
+
+
+def suits(matrix: RatingMatrix) -> bool:
+    """Whether no id is too busy for MLlib, which keeps all ratings of an id in one block."""
+    half_a_block = matrix.n_ratings / n_blocks(matrix) / 2
+    busiest = max(size.busiest for size in matrix.sizes.values())
+    return busiest <= max(half_a_block, Limits.of(matrix.spark).group_rows)
+
+
+def fit(matrix: RatingMatrix, objective: Objective, max_iter: int, seed: int) -> FactorModel:
+    """Number the ids compactly, fit, and put the ids back."""
+    index = matrix.layout(_index)
+    rows = matrix.ratings
+    if objective.implicit:
+        rows = cells(matrix).selectExpr(*PAIR, "greatest(total / n, 0) AS rating")
+    codes = {}
+    for side, size in matrix.sizes.items():
+        codes[side] = index.where(f"side = '{side}'").selectExpr(
+            f"id AS {side}_id", f"dense_id AS {side}", "n_ratings"
+        )
+        numbers = codes[side].drop("n_ratings")
+        rows = lookup(rows, numbers, [f"{side}_id"], table_bytes=table_size(size.n_ids, 1))
+    fitted = ALS(
+        rank=objective.rank,
+        maxIter=max_iter,
+        regParam=objective.reg_param,
+        seed=seed,
+        nonnegative=objective.nonnegative,
+        implicitPrefs=objective.implicit,
+        numUserBlocks=n_blocks(matrix),
+        numItemBlocks=n_blocks(matrix),
+    ).fit(rows)
+    factors = {"user": fitted.userFactors, "item": fitted.itemFactors}
+
+    def restored(side: str) -> Vectors:
+        table = codes[side].join(factors[side].withColumnRenamed("id", side), side).drop(side)
+        return Vectors(checkpoint(table), f"{side}_id", matrix.sizes[side].n_ids, objective.rank)
+
+    return FactorModel(*map_concurrently(matrix.spark, restored, factors))
+
+
+def _index(matrix: RatingMatrix) -> DataFrame:
+    return number_ids(matrix.ids)

@@ -12,7 +12,7 @@ from ratewright.models.base import Recommender, Trainer
 from ratewright.operators.nearest import SIMILARITY_DECIMALS
 from ratewright.operators.ordering import top_per_group
 from ratewright.operators.ratings import PAIR
-from ratewright.operators.skew import lookup, table_size
+from ratewright.operators.skew import HotKeys, lookup, table_size
 from ratewright.runtime.limits import Limits, pieces
 from ratewright.runtime.workspace import checkpoint
 
@@ -66,8 +66,8 @@ class ItemNeighbours(Trainer):
         n_items = audiences.count()
         pairs = common_users(history, n_items)
         for key in ("item_id", "neighbour_id"):
-            sizes = audiences.toDF(key, f"{key}_audience")
-            pairs = lookup(pairs, sizes, [key], table_bytes=table_size(n_items, 1))
+            sizes, hot = audiences.toDF(key, f"{key}_audience"), HotKeys(pairs, [key], n_items)
+            pairs = lookup(pairs, sizes, [key], table_bytes=table_size(n_items, 1), hot=hot)
         cosine = F.expr("n_common / sqrt(double(item_id_audience) * neighbour_id_audience)")
         order = [in_units("similarity", SIMILARITY_DECIMALS).desc(), "neighbour_id"]
         pairs = pairs.select("item_id", "neighbour_id", cosine.alias("similarity"))
@@ -94,8 +94,10 @@ def common_users(pairs: DataFrame, n_items: int) -> DataFrame:
     )
 
     def tiles(own: str, other: str):
-        copies = F.expr(f"explode(sequence(0, {n_blocks - 1})) AS {other}")
-        placed = baskets.select("user_id", "items", "shard", F.col("block").alias(own), copies)
+        # Both sides need columns of their own, or Spark prunes those of the second.
+        columns = [f"{name} AS {name}" for name in ("user_id", "items", "shard")]
+        copies = f"explode(sequence(0, {n_blocks - 1})) AS {other}"
+        placed = baskets.selectExpr(*columns, f"block AS {own}", copies)
         return placed.groupBy("shard", "row", "column")
 
     counts = tiles("row", "column").cogroup(tiles("column", "row"))

@@ -11,7 +11,7 @@ from ratewright.functions.vectors import add
 from ratewright.kernels.least_squares import Objective
 from ratewright.models.alternation import solve_side
 from ratewright.models.factors import FactorModel
-from ratewright.models.matrix import OTHER_SIDE, RatingMatrix
+from ratewright.models.matrix import OTHER_SIDE, RatingMatrix, cells
 from ratewright.operators.nearest import Vectors
 from ratewright.operators.ordering import require_positive
 from ratewright.runtime.workspace import checkpoint
@@ -27,13 +27,14 @@ def adjust(model: FactorModel, ratings: DataFrame, inertia: float = 10.0) -> Fac
     """
     require_positive(inertia=inertia)
     matrix = RatingMatrix(ratings)
-    cells = matrix.cells()
-    hot = matrix.hot_ids(cells)
+    pairs = matrix.layout(cells)
+    hot = matrix.hot_ids(pairs)
     objective = Objective(model.rank, reg_param=0.0, ridge=inertia)
     touched = {side: _starting_vectors(matrix, side, known) for side, known in model.sides.items()}
     for side, other in OTHER_SIDE.items():
         own = touched[side]
-        residuals = FactorModel(*touched.values()).with_vectors(cells).selectExpr(
+        scored = FactorModel(*touched.values()).with_vectors(pairs)
+        residuals = scored.selectExpr(
             own.key, "n", "total - n * prediction AS total", f"{other}_vector AS features"
         )
         steps = solve_side(residuals, hot[side], objective)

@@ -17,12 +17,11 @@ def distinct_ids(ratings: DataFrame) -> DataFrame:
 
 
 def number_ids(ids: DataFrame, index: DataFrame | None = None) -> DataFrame:
-    """Give each distinct ``side`` and ``id`` a ``dense_id``, in ascending order on each side.
+    """Add ``dense_id`` to rows with distinct ``side`` and ``id``, ascending on each side.
 
     With an existing ``index``, only the ids that it lacks are returned, and they continue its
     numbering. Running out of 32-bit numbers is an error rather than a collision.
     """
-    ids = ids.select("side", "id")
     if index is None:
         numbered = number_per_group(ids, ["side"], ["id"]).withColumn("taken", F.lit(0))
     else:
@@ -31,4 +30,4 @@ def number_ids(ids: DataFrame, index: DataFrame | None = None) -> DataFrame:
         numbered = number_per_group(new, ["side"], ["id"]).join(taken, "side", "left")
     dense_id = "try_cast(coalesce(taken, 0) + position - 1 AS int)"
     overflow = "raise_error('more ids than 32 bits can number')"
-    return numbered.selectExpr("side", "id", f"coalesce({dense_id}, {overflow}) AS dense_id")
+    return numbered.selectExpr(*ids.columns, f"coalesce({dense_id}, {overflow}) AS dense_id")

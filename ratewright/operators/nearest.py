@@ -13,6 +13,7 @@ from ratewright.kernels import scoring
 from ratewright.operators.ordering import require_positive, top_per_group
 from ratewright.operators.skew import HotKeys, lookup, table_size
 from ratewright.operators.tiles import Tiling
+from ratewright.runtime.workspace import checkpoint
 
 # Similarities that agree to this many decimals count as tied.
 SIMILARITY_DECIMALS = 9
@@ -40,6 +41,10 @@ class Vectors:
         """The ids and vectors alone, under the given column names."""
         return self.table.selectExpr(f"bigint({self.key}) AS {key}", f"features AS {features}")
 
+    def checkpointed(self) -> Vectors:
+        """The same vectors, computed once and kept in the shared folder."""
+        return replace(self, table=checkpoint(self.table))
+
     def only(self, rows: DataFrame) -> Vectors:
         """The vectors whose ids occur in ``rows``."""
         ids = rows.select(self.key).distinct()

@@ -181,7 +181,8 @@ def coverage(ranked: DataFrame, catalogue: DataFrame, history: DataFrame) -> Dat
     catalogue. Distinct counts add up to at most ``n_slots``, so the histogram has no more than
     about ``sqrt(2 * n_slots)`` bars.
     """
-    marks = union_all([ranked.selectExpr(*PAIR, "1 AS slot"), history.selectExpr(*PAIR, "1 AS seen")])
+    slots = ranked.selectExpr(*PAIR, "1 AS slot")
+    marks = union_all([slots, history.selectExpr(*PAIR, "1 AS seen")])
     pairs = marks.groupBy(*PAIR).agg(F.max("slot").alias("slot"), F.max("seen").alias("seen"))
     items = pairs.groupBy("item_id").agg(
         F.count("slot").alias("slots"),

@@ -41,12 +41,13 @@ def rmse_against_constant(scored: DataFrame, constant: float | None) -> DataFram
 def error_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """RMSE, MSE, MAE and R squared; the last is null where all ratings are equal."""
     mse = f"avg(pow({ERROR}, 2))"
+    variance = "if(min(rating) < max(rating), var_pop(rating), NULL)"
     return scored.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
         F.expr(f"sqrt({mse}) AS rmse"),
         F.expr(f"{mse} AS mse"),
         F.expr(f"avg(abs({ERROR})) AS mae"),
-        F.expr(f"if(min(rating) < max(rating), 1 - try_divide({mse}, var_pop(rating)), NULL) AS r2"),
+        F.expr(f"1 - try_divide({mse}, {variance}) AS r2"),
     )
 
 

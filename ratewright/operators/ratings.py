@@ -39,8 +39,8 @@ def expose(ratings: DataFrame, view: str = DATASET_VIEW) -> DataFrame:
 
 def by_side(ratings: DataFrame) -> DataFrame:
     """Each row twice, with ``side`` and ``id``: once for its user and once for its item."""
-    sides = "named_struct('side', 'user', 'id', user_id), named_struct('side', 'item', 'id', item_id)"
-    return ratings.selectExpr(f"inline(array({sides}))", "*").drop(*PAIR)
+    sides = "stack(2, 'user', user_id, 'item', item_id) AS (side, id)"
+    return ratings.selectExpr(sides, "*").drop(*PAIR)
 
 
 def best_per_pair(ratings: DataFrame) -> DataFrame:

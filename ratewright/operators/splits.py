@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.draws import uniform
-from ratewright.operators.ordering import number_per_group, require_positive
+from ratewright.operators.ordering import number_per_group, require_positive, top_per_group
 from ratewright.operators.ratings import PAIR
+from ratewright.sources.tables import write_table
 
 DEFAULT_SEED = 42
 DEFAULT_WEIGHTS = {"train": 0.8, "test": 0.2}
@@ -77,8 +78,7 @@ def sides(labelled: DataFrame) -> Sides:
 
 def store_split(labelled: DataFrame, path: str) -> DataFrame:
     """Write a split to a new folder in which each side can be read alone, and read it back."""
-    labelled.write.partitionBy("split").parquet(path)
-    return labelled.sparkSession.read.schema(labelled.schema).parquet(path)
+    return write_table(labelled, path, "split")
 
 
 def leave_one_out_sizes(ratings: DataFrame) -> DataFrame:

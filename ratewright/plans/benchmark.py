@@ -19,7 +19,13 @@ from ratewright.operators.ranking_metrics import hit_rate, mean_ndcg
 from ratewright.operators.rating_metrics import rmse
 from ratewright.operators.ratings import expose, narrow
 from ratewright.operators.scores import DEFAULT_K
-from ratewright.operators.splits import DEFAULT_SEED, leave_one_out, random_split, sides, store_split
+from ratewright.operators.splits import (
+    DEFAULT_SEED,
+    leave_one_out,
+    random_split,
+    sides,
+    store_split,
+)
 from ratewright.runtime.threads import map_concurrently, run_concurrently
 from ratewright.runtime.workspace import checkpoint, new_folder
 from ratewright.sources.store import AppendTable

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratewright.models.base import Recommender, Trainer
 from ratewright.models.factors import FactorModel
-from ratewright.operators.frames import local_frame, only_row, side_by_side
+from ratewright.operators.frames import union_all
 from ratewright.operators.grid import grid
 from ratewright.operators.ranking_metrics import hit_rate
 from ratewright.operators.ratings import PAIR, clean, narrow
@@ -20,11 +21,6 @@ from ratewright.operators.splits import Sides, leave_one_out, sides, store_split
 from ratewright.runtime.threads import map_concurrently
 from ratewright.runtime.workspace import new_folder
 
-RESULT_SCHEMA = """
-    estimator string, k int, n_users bigint, n_train bigint, n_scorable bigint, n_hits bigint,
-    hit_rate double
-"""
-
 
 @dataclass(frozen=True)
 class ColumnNames:
@@ -59,16 +55,21 @@ def evaluate_leave_one_out(
     ratings = clean(narrow(ratings, names.user, names.item, names.rating))
     split = sides(store_split(leave_one_out(ratings), new_folder(spark, "leave-one-out")))
 
-    def evaluate(name: str) -> dict:
+    def evaluate(name: str) -> DataFrame:
         model = _fit(estimators[name], split, names)
-        measures = side_by_side(
-            hit_rate(model.recommend(k, split.test), split.test, k),
-            model.transform(split.test.select(*PAIR)).selectExpr("count(*) AS n_scorable"),
-            split.train.selectExpr("count(*) AS n_train"),
+        # As subqueries, the two counts cost nothing for a caller who drops their columns.
+        scorable = model.transform(split.test.select(*PAIR))
+        return hit_rate(model.recommend(k, split.test), split.test, k).select(
+            F.lit(name).alias("estimator"),
+            "k",
+            "n_users",
+            split.train.agg(F.count("*")).scalar().alias("n_train"),
+            scorable.agg(F.count("*")).scalar().alias("n_scorable"),
+            "n_hits",
+            "hit_rate",
         )
-        return {"estimator": name, **only_row(measures)}
 
-    return local_frame(spark, map_concurrently(spark, evaluate, estimators), RESULT_SCHEMA)
+    return union_all(map_concurrently(spark, evaluate, estimators))
 
 
 def _fit(estimator: Estimator, split: Sides, names: ColumnNames) -> Recommender:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from math import sqrt
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from ratewright.models.matrix import RatingMatrix
 from ratewright.operators.frames import local_frame, only_row, side_by_side
 from ratewright.operators.ordering import exact_percentiles, require_positive
 from ratewright.operators.ranking_metrics import mean_ndcg
-from ratewright.operators.rating_metrics import ERROR, rmse, rmse_against_constant
+from ratewright.operators.rating_metrics import rmse, rmse_against_constant
 from ratewright.operators.ratings import PAIR, narrow
 from ratewright.operators.scores import DEFAULT_K
 from ratewright.operators.splits import random_split, sides, with_fold
@@ -210,28 +211,37 @@ def convergence(
 ) -> DataFrame:
     """The objective and both errors after each iteration of one explicit fit.
 
-    An iteration is measured while the next ones are already being solved.
+    The objective and the training error follow from the users' normal equations, so only the
+    holdout is scored. An iteration is measured while the next ones are already being solved.
     """
     if params.implicit:
         raise ValueError("convergence is measured on ratings, which an implicit model ignores")
     spark = ratings.sparkSession
-    rows = _train_and_holdout(ratings, holdout)
-    lengths = sum(dot(name, name, params.rank) for name in ("user_vector", "item_vector"))
-    loss = F.expr(f"pow({ERROR}, 2)") + params.reg_param * lengths
-    measures = [
-        F.expr("count_if(is_train) AS n_train"),
-        F.expr("count_if(NOT is_train) AS n_scored"),
-        F.coalesce(F.sum(F.when(F.col("is_train"), loss)), F.lit(0.0)).alias("objective"),
-        root_mean_square(f"if(is_train, {ERROR}, NULL)").alias("train_rmse"),
-        root_mean_square(f"if(is_train, NULL, {ERROR})").alias("holdout_rmse"),
-    ]
+    matrix = RatingMatrix(ratings)
+    n_train = matrix.n_ratings
+    (squares,) = only_row(matrix.ratings.selectExpr("coalesce(sum(rating * rating), 0)")).values()
+    penalty = params.reg_param * F.col("n_ratings") * dot("features", "features", params.rank)
 
     def measure(numbered: tuple[int, Step]) -> dict:
         iteration, step = numbered
-        scored = FactorModel(step.users(), step.items()).with_vectors(rows)
-        return only_row(scored.agg(*measures)) | {"iteration": iteration}
+        model = FactorModel(step.users().checkpointed(), step.items())
+        vectors = model.factors().withColumn("penalty", penalty)
+        sums = vectors.selectExpr(
+            "coalesce(sum(if(side = 'user', -gain, penalty)), 0) AS change",
+            "coalesce(sum(penalty), 0) AS penalty",
+        )
+        row = only_row(side_by_side(sums, rmse(model.score(holdout))))
+        objective = squares + row["change"]
+        squared_error = max(objective - row["penalty"], 0.0)
+        return row | {
+            "iteration": iteration,
+            "n_train": n_train,
+            "objective": objective,
+            "train_rmse": sqrt(squared_error / n_train) if n_train else None,
+            "holdout_rmse": row["rmse"],
+        }
 
-    steps = enumerate(als.iterate(RatingMatrix(ratings), params), 1)
+    steps = enumerate(als.iterate(matrix, params), 1)
     return local_frame(spark, map_concurrently(spark, measure, steps), CONVERGENCE_SCHEMA)
 
 
@@ -240,13 +250,14 @@ def bias_curve(
 ) -> DataFrame:
     """The errors of the mean-plus-offsets baseline after each iteration, all from one pass."""
     trail = fit_biases(ratings, n_iterations, damping)
+    errors = [f"rating - predictions[{index}]" for index in range(n_iterations)]
     points = [
         F.struct(
-            F.lit(i + 1).alias("iteration"),
-            root_mean_square(f"if(is_train, rating - predictions[{i}], NULL)").alias("train_rmse"),
-            root_mean_square(f"if(is_train, NULL, rating - predictions[{i}])").alias("holdout_rmse"),
+            F.lit(iteration).alias("iteration"),
+            root_mean_square(f"if(is_train, {error}, NULL)").alias("train_rmse"),
+            root_mean_square(f"if(is_train, NULL, {error})").alias("holdout_rmse"),
         )
-        for i in range(n_iterations)
+        for iteration, error in enumerate(errors, 1)
     ]
     totals = trail.score(_train_and_holdout(ratings, holdout)).agg(
         F.expr("count_if(is_train) AS n_train"),

@@ -14,7 +14,7 @@ from ratewright.operators.lists import to_lists
 from ratewright.operators.nearest import Vectors
 from ratewright.operators.ratings import narrow, of_users
 from ratewright.operators.scores import DEFAULT_K
-from ratewright.sources.tables import table_path
+from ratewright.sources.tables import table_path, write_table
 
 PARAMS_SCHEMA = """
     rank int, max_iter int, reg_param double, seed bigint, nonnegative boolean, implicit boolean,
@@ -59,6 +59,4 @@ def publish_recommendations(
     model: FactorModel, path: str, k: int = DEFAULT_K, exclude: DataFrame | None = None
 ) -> DataFrame:
     """Write one ordered list of ``k`` items for each user to a new folder, and read it back."""
-    lists = to_lists(model.recommend(k, exclude=exclude))
-    lists.write.parquet(path)
-    return model.spark.read.schema(lists.schema).parquet(path)
+    return write_table(to_lists(model.recommend(k, exclude=exclude)), path)

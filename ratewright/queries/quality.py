@@ -169,7 +169,7 @@ FROM users JOIN scored USING (user_id) GROUP BY band
 
 
 def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What accuracy hides: coverage, concentration, popularity bias and places spent on seen items."""
+    """What accuracy hides: coverage, concentration, popularity bias and items already rated."""
     model, history = inputs.stored_model(spark, data_dir), inputs.history(spark, data_dir)
     return ranking_metrics.coverage(model.recommend(), model.items.table, history)
 
@@ -203,7 +203,8 @@ STORED_MODEL_REPORT_SQL = f"WITH {sql.HISTORY}, {sql.HOLDOUT}, {sql.SCORED}, {sq
     " UNION ALL ".join(
         f"""
         (WITH ranked AS (
-            SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, item_id) AS p
+            SELECT *, row_number() OVER (
+                PARTITION BY user_id ORDER BY prediction DESC, item_id) AS p
             FROM {candidates} QUALIFY p <= 10),
         users AS (
             SELECT sum(if(rating IS NULL, 0, 1 / log2(p + 1) / ideal)) AS ndcg

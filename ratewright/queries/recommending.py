@@ -70,7 +70,8 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 RECOMMEND_UNSEEN_SQL = f"""
 WITH {sql.HISTORY}, {sql.GRID}
 SELECT user_id,
-       (row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, item_id))::INT AS position,
+       (row_number() OVER (PARTITION BY user_id
+                           ORDER BY prediction DESC, item_id))::INT AS position,
        item_id, prediction
 FROM grid ANTI JOIN history USING (user_id, item_id) QUALIFY position <= 10
 """
@@ -89,7 +90,8 @@ def item_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_TOP_USERS_SQL = f"""
 WITH {sql.HISTORY}, {sql.GRID}
 SELECT item_id,
-       (row_number() OVER (PARTITION BY item_id ORDER BY prediction DESC, user_id))::INT AS position,
+       (row_number() OVER (PARTITION BY item_id
+                           ORDER BY prediction DESC, user_id))::INT AS position,
        user_id, prediction
 FROM grid ANTI JOIN history USING (user_id, item_id) QUALIFY position <= 10
 """

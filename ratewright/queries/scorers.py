@@ -34,7 +34,9 @@ def top_k_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(best_scores(_scores(spark, data_dir), BY_SCORER), DEFAULT_K, BY_SCORER)
 
 
-TOP_K_ITEMS_SQL = f"WITH {sql.SCORES} SELECT scorer, user_id, position, item_id, prediction FROM top"
+TOP_K_ITEMS_SQL = f"""
+WITH {sql.SCORES} SELECT scorer, user_id, position, item_id, prediction FROM top
+"""
 
 
 def hit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ PREDICTION = "list_dot_product(u.features::DOUBLE[], i.features::DOUBLE[])"
 SCORED = f"""
 scored AS (
     SELECT holdout.*, {PREDICTION} AS prediction
-    FROM holdout LEFT JOIN user_factors u USING (user_id) LEFT JOIN item_factors i USING (item_id))"""
+    FROM holdout LEFT JOIN user_factors u USING (user_id)
+    LEFT JOIN item_factors i USING (item_id))"""
 
 GRID = f"""
 grid AS (SELECT user_id, item_id, {PREDICTION} AS prediction FROM user_factors u, item_factors i),

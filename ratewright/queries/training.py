@@ -78,7 +78,8 @@ similarities AS (
     GROUP BY a.item_id, b.item_id, a.audience, b.audience),
 neighbours AS (
     FROM similarities
-    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, other) <= 20),
+    QUALIFY row_number() OVER (
+        PARTITION BY item_id ORDER BY round(similarity, 9) DESC, other) <= 20),
 top AS (
     SELECT user_id, other AS item_id, round(sum(similarity), 9) AS score
     FROM pairs JOIN neighbours USING (item_id) GROUP BY user_id, other

@@ -29,3 +29,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``, exactly as it is stored."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write Parquet to a path that must not exist yet, and return the table as it was written."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -52,25 +52,20 @@ def _with_file_name(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
-def line_fields(rating_type: str = "double", separator: str = SEPARATOR) -> list[Column]:
-    """The typed fields of ``line``. One that is missing or damaged is null; extras are ignored."""
+def parse_lines(
+    lines: DataFrame, rating_type: str = "double", separator: str = SEPARATOR
+) -> DataFrame:
+    """Add the typed fields of each ``line``: null if missing or damaged. Extras are ignored."""
     if rating_type not in LINE_SCHEMAS:
         raise ValueError(f"rating_type must be one of {sorted(LINE_SCHEMAS)}, not {rating_type!r}")
     schema = StructType.fromDDL(LINE_SCHEMAS[rating_type])
-    texts = F.split("line", re.escape(separator), len(schema) + 1)
-    return [
-        parse_number(F.get(texts, index), field.dataType).alias(field.name)
+    fields = [
+        parse_number(F.get("_texts", index), field.dataType).alias(field.name)
         for index, field in enumerate(schema)
     ]
-
-
-def parse_lines(
-    lines: DataFrame, rating_type: str = "double", separator: str = SEPARATOR
-) -> DataFrame:
-    """Add ``user_id``, ``item_id``, ``rating`` and ``ts`` to a table of lines."""
-    # Filters are not pushed below inline, so they do not each split the line again.
-    fields = F.struct(*line_fields(rating_type, separator))
-    return lines.select("*", F.inline(F.array(fields)))
+    texts = lines.withColumn("_texts", F.split("line", re.escape(separator), len(schema) + 1))
+    # Filters are not pushed below inline, so they do not each split and parse the line again.
+    return texts.select(*lines.columns, F.inline(F.array(F.struct(*fields))))
 
 
 def classify_lines(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewright.operators.ratings import clean
+from ratewright.runtime.workspace import checkpoint
 from ratewright.sources.tables import FEED
 
 
@@ -35,6 +37,8 @@ class StreamJob(ABC):
     the same rows and the same number. Tables store each number once, so no row is lost or doubled.
     """
 
+    stateful: ClassVar[bool] = True
+
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark = spark
         self.output_path = output_path
@@ -57,7 +61,7 @@ class StreamJob(ABC):
         return (
             self.prepare(source)
             .writeStream.outputMode("update")
-            .foreachBatch(self.process)
+            .foreachBatch(self._deliver)
             .option("checkpointLocation", f"{self.output_path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -71,3 +75,8 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return self.result()
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark saves a stream's state only while its batch is computed in full. So it is computed
+        # here, once, even if ``process`` finds that an earlier attempt has stored it already.
+        self.process(checkpoint(batch) if self.stateful else batch, batch_id)

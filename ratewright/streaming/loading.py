@@ -11,6 +11,8 @@ from ratewright.streaming.job import StreamJob
 class LineLoader(StreamJob):
     """Turns ``sources.text.stream_lines`` into the same tables that the batch loader fills."""
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
         self.target = LoadTarget(spark, output_path)

@@ -52,7 +52,7 @@ def _kind(data_type: pa.DataType) -> str:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    order = [(field.name, "ascending") for field in table.schema if not pa.types.is_list(field.type)]
+    order = [(each.name, "ascending") for each in table.schema if not pa.types.is_list(each.type)]
     return list(zip(*(column.to_pylist() for column in table.sort_by(order).columns)))
 
 
