@@ -26,6 +26,7 @@ from ratewright.sources.text import LINE_SCHEMAS
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
 _SHOWN_ROWS = 50
+_SPLITS = ("random", "stratified", "leave-one-out", "leave-last-out")
 _PATHS = {
     "files": "headerless user::item::rating::ts text files",
     "ratings": "a Parquet table with user_id, item_id and rating",
@@ -41,13 +42,17 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def split(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Store a random or a leave-one-out split."""
+    """Store a split of the ratings into a training side and a test side."""
     ratings = _ratings(spark, args.ratings)
-    if args.leave_one_out:
+    if args.method == "random":
+        weights = {"train": 100 - args.test_percent, "test": args.test_percent}
+        labelled = splits.random_split(ratings, weights, args.seed)
+    elif args.method == "stratified":
+        labelled = splits.stratified_split(ratings, args.test_percent, args.seed)
+    elif args.method == "leave-one-out":
         labelled = splits.leave_one_out(ratings)
     else:
-        weights = {"train": 1 - args.test_share, "test": args.test_share}
-        labelled = splits.random_split(ratings, weights, args.seed)
+        labelled = splits.leave_last_out(ratings)
     return splits.store_split(labelled, args.output).groupBy("split").count()
 
 
@@ -109,9 +114,9 @@ def build_parser() -> ArgumentParser:
     add(load, "files", "output")
 
     command = add(split, "ratings", "output")
-    command.add_argument("--leave-one-out", action="store_true", help="hold out each favourite")
-    command.add_argument("--test-share", type=float, default=0.2, help="for a random split")
-    command.add_argument("--seed", type=int, default=splits.DEFAULT_SEED, help="for a random split")
+    command.add_argument("--method", choices=_SPLITS, default="random", help="what to hold out")
+    command.add_argument("--test-percent", type=int, default=20, help="if rows are drawn")
+    command.add_argument("--seed", type=int, default=splits.DEFAULT_SEED, help="if rows are drawn")
 
     command = add(benchmark, "files", "output")
     _add_fit_options(command)

@@ -36,8 +36,11 @@ def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
 
 
 def from_bytes(column: pa.Array, width: int) -> np.ndarray:
-    """The inverse of ``to_bytes``."""
-    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False))).reshape(-1, width)
+    """The inverse of ``to_bytes``, as a view of the column's memory."""
+    rows = column.cast(pa.large_binary())
+    _, offsets, data = rows.buffers()
+    start = np.frombuffer(offsets, np.int64)[rows.offset]
+    return np.frombuffer(data, count=len(rows) * width, offset=start).reshape(-1, width)
 
 
 def locate(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -39,7 +39,7 @@ class Objective:
     """Squared error plus ``reg_param`` per rating, plus ``ridge``, times the squared length.
 
     With ``implicit``, a pair whose mean rating r is positive has preference 1 and confidence
-    1 + r, every other pair has preference 0, and the regularisation counts pairs.
+    1 + r, every other pair has preference 0, and the regularisation counts positive pairs.
     """
 
     rank: int
@@ -59,7 +59,8 @@ class Objective:
         targets = totals
         if self.implicit:
             weights = np.maximum(totals / counts, 0)
-            targets, penalties = weights + (weights > 0), np.ones(len(counts))
+            penalties = np.sign(weights)
+            targets = weights + penalties
         rank, upper = self.rank, np.triu_indices(self.rank)
         kept = np.append(upper[0] * rank + upper[1], rank * rank + np.arange(rank))
         bounds = np.append(0, np.cumsum(sizes))
@@ -92,9 +93,12 @@ class Objective:
         places = np.empty((self.rank, self.rank), dtype=np.intp)
         places[upper] = places.T[upper] = np.arange(len(upper[0]))
         gram = equations.take(places, axis=1)
-        if self.ridge:
-            gram += self.ridge * np.eye(self.rank)
+        # The last few bits keep a system solvable where absurd ratings drown its regularisation.
+        diagonal = np.einsum("nii->ni", gram)
+        diagonal += self.ridge + 1e-14 * diagonal.sum(axis=1, keepdims=True)
         target = equations[:, -self.rank - 1 : -1, None]
+        # With nothing to fit the answer is zero, even where the Gram matrix is singular.
+        gram[~target.any(axis=(1, 2))] = np.eye(self.rank)
         return (_solve_nonnegative if self.nonnegative else np.linalg.solve)(gram, target)[..., 0]
 
 
@@ -131,6 +135,11 @@ def _solved(ids, equations: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def _sum_runs(sorted_ids, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ids, starts = np.unique(np.asarray(sorted_ids), return_index=True)
+    return ids, rows if len(ids) == len(rows) else np.add.reduceat(rows, starts)
+
+
 def partial_equations(cells: Batches, objective: Objective) -> Iterator[pa.RecordBatch]:
     """Reduce cells that are sorted by id, and carry their partner's vector, to equations."""
     for batch in cells:
@@ -147,10 +156,8 @@ def solve_equations(
     """Add up equations that are sorted by id and solve each id once its last part has come."""
     ids, equations = np.empty(0, dtype=np.int64), np.empty((0, objective.width))
     for batch in partials:
-        ids = np.concatenate([ids, batch["id"]])
-        equations = np.concatenate([equations, from_bytes(batch["equations"], objective.width)])
-        ids, starts = np.unique(ids, return_index=True)
-        equations = np.add.reduceat(equations, starts)
+        new_ids, sums = _sum_runs(batch["id"], from_bytes(batch["equations"], objective.width))
+        ids, equations = _sum_runs(np.append(ids, new_ids), np.vstack([equations, sums]))
         yield _solved(ids[:-1], equations[:-1], objective.solve(equations[:-1] + background))
         ids, equations = ids[-1:], equations[-1:]
     yield _solved(ids, equations, objective.solve(equations + background))

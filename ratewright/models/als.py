@@ -35,7 +35,7 @@ class AlsParams:
         implicit: Fit whether a pair was rated rather than how (Hu et al., 2008). A pair with a
             positive mean rating r has preference 1 and confidence 1 + r; all others have 0.
         solver: ``mllib`` is Spark's own ALS and ``weighted`` that of ``models.alternation``.
-            Both minimise the same objective. ``auto`` takes MLlib unless an id is too busy.
+            Both minimise the same objective. ``auto`` takes MLlib where ``mllib.suits`` the data.
     """
 
     rank: int = 20
@@ -91,7 +91,7 @@ def fit_in_stages(
 
 def choose_solver(matrix: RatingMatrix, params: AlsParams) -> str:
     """The solver that a fit will use. MLlib refuses empty input, so it is never given any."""
-    if matrix.n_ratings == 0:
+    if matrix.n_ratings == 0 or (params.implicit and matrix.mean_rating <= 0):
         return "weighted"
     if params.solver != "auto":
         return params.solver

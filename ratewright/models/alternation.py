@@ -30,7 +30,7 @@ from ratewright.operators.skew import HotKeys, table_size
 from ratewright.runtime.limits import Limits, pieces
 from ratewright.runtime.workspace import checkpoint
 
-_PARTS_PER_TASK = 50_000
+_MIN_ITEMS_PER_TASK = 8
 
 
 class Step(ABC):
@@ -65,7 +65,11 @@ def first_step(matrix: RatingMatrix, item_vectors: DataFrame, objective: Objecti
 
 
 def solve_side(
-    evidence: DataFrame, hot: HotKeys, objective: Objective, background: np.ndarray | float = 0.0
+    evidence: DataFrame,
+    hot: HotKeys,
+    n_tasks: int,
+    objective: Objective,
+    background: np.ndarray | float = 0.0,
 ) -> DataFrame:
     """Solve every id of one side from its cells.
 
@@ -82,7 +86,7 @@ def solve_side(
     def solve(batches):
         return least_squares.solve_equations(batches, objective, background)
 
-    rows = hot.repartition(evidence.select(key, "n", "total", "features"))
+    rows = hot.repartition(evidence.select(key, "n", "total", "features"), n_tasks)
     rows = rows.withColumnRenamed(key, "id").sortWithinPartitions("id")
     if hot:
         parts = rows.mapInArrow(build, EQUATIONS_SCHEMA).repartition("id")
@@ -112,9 +116,10 @@ class _BroadcastStep(Step):
         return _vectors(table, "user", self.matrix, self.objective)
 
     def advance(self) -> Step:
-        objective, n_parts = self.objective, self.matrix.n_tasks * self.catalogue.num_rows
+        objective = self.objective
+        n_tasks = min(self.matrix.n_tasks, pieces(self.catalogue.num_rows, _MIN_ITEMS_PER_TASK))
         parts = self._over_histories(least_squares.item_equations, EQUATIONS_SCHEMA)
-        parts = parts.repartition(pieces(n_parts, _PARTS_PER_TASK), "id").sortWithinPartitions("id")
+        parts = parts.repartition(n_tasks, "id").sortWithinPartitions("id")
         solved = parts.mapInArrow(
             lambda batches: least_squares.solve_equations(batches, objective), SOLVED_SCHEMA
         )
@@ -156,7 +161,8 @@ class _JoinStep(Step):
         hot_partners = self.hot[OTHER_SIDE[side]]
         evidence = partners.attach(self.matrix.layout(cells), "features", hot=hot_partners)
         background = _background(partners.table, self.objective)
-        return checkpoint(solve_side(evidence, self.hot[side], self.objective, background))
+        n_tasks = self.matrix.n_tasks
+        return checkpoint(solve_side(evidence, self.hot[side], n_tasks, self.objective, background))
 
 
 def _background(vectors: DataFrame, objective: Objective) -> np.ndarray:

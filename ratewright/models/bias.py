@@ -5,7 +5,7 @@ It knows who is generous and what is well liked, but nothing about tastes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,6 @@ from ratewright.models.matrix import OTHER_SIDE, RatingMatrix, cells
 from ratewright.operators.frames import union_all
 from ratewright.operators.nearest import Vectors
 from ratewright.operators.ordering import require_positive
-from ratewright.operators.skew import lookup, table_size
-from ratewright.runtime.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -42,28 +40,37 @@ def fit_biases(ratings: DataFrame, n_iterations: int = 10, damping: float = 10.0
     """Set the item offsets and then the user offsets to their mean residual, again and again.
 
     ``damping`` is added to each id's number of ratings, which draws rarely seen ids towards 0.
+    The cells are cached by user, so that an iteration moves offsets rather than ratings.
     """
     require_positive(n_iterations=n_iterations)
     matrix = RatingMatrix(ratings)
     centred = F.col("total") - F.col("n") * (matrix.mean_rating or 0.0)
-    pairs = cells(matrix).withColumn("total", centred).persist()
+    pairs = cells(matrix).withColumn("total", centred)
     hot = matrix.hot_ids(pairs)
-    offset = F.expr(f"sum(total - n * offset) / (sum(n) + {float(damping)!r}D) AS offset")
-    found: dict[str, list[DataFrame]] = {"item": [], "user": []}
+    pairs = hot["user"].repartition(pairs, matrix.n_tasks).persist()
+
+    def solve(side: str, partners: Vectors | None) -> Vectors:
+        """One side's offsets for each of the offsets that its partners have, or for zeros."""
+        if partners is None:
+            evidence, width = pairs.withColumn("other", F.expr("array(0D)")), 1
+        else:
+            evidence = partners.attach(pairs, "other", hot=hot[OTHER_SIDE[side]])
+            width = partners.rank
+        offsets = (f"sum(total - n * other[{i}]) / (sum(n) + {damping}D)" for i in range(width))
+        table = evidence.groupBy(f"{side}_id").agg(F.expr(f"array({', '.join(offsets)}) features"))
+        return Vectors(table, f"{side}_id", matrix.sizes[side].n_ids, width)
+
     try:
-        evidence = pairs.withColumn("offset", F.lit(0.0))
-        for side in list(found) * n_iterations:
-            offsets = checkpoint(evidence.groupBy(f"{side}_id").agg(offset))
-            found[side].append(offsets)
-            size = table_size(matrix.sizes[side].n_ids, 1)
-            evidence = lookup(pairs, offsets, [f"{side}_id"], table_bytes=size, hot=hot[side])
+        steps = [solve("item", None).checkpointed()]
+        while len(steps) < n_iterations:
+            steps.append(solve("item", solve("user", steps[-1])).checkpointed())
+        items = _concatenated(steps).checkpointed()
+        return BiasTrail(matrix.mean_rating, solve("user", items).checkpointed(), items)
     finally:
         pairs.unpersist()
 
-    def trail(side: str) -> Vectors:
-        steps = union_all(t.withColumn("step", F.lit(i)) for i, t in enumerate(found[side]))
-        in_order = ", ".join(f"max(offset) FILTER (WHERE step = {i})" for i in range(n_iterations))
-        table = steps.groupBy(f"{side}_id").agg(F.expr(f"array({in_order}) AS features"))
-        return Vectors(table, f"{side}_id", matrix.sizes[side].n_ids, n_iterations)
 
-    return BiasTrail(matrix.mean_rating, *map(trail, OTHER_SIDE))
+def _concatenated(steps: list[Vectors]) -> Vectors:
+    rows = union_all(each.table.withColumn("step", F.lit(i)) for i, each in enumerate(steps))
+    trail = F.expr("flatten(sort_array(collect_list(struct(step, features))).features) AS features")
+    return replace(steps[0], table=rows.groupBy(steps[0].key).agg(trail), rank=len(steps))

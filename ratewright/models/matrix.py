@@ -34,6 +34,7 @@ class RatingMatrix:
         ids: Each ``side`` and ``id`` with its ``n_ratings``.
         sizes: A ``SideSize`` for ``user`` and for ``item``.
         mean_rating: None without ratings.
+        magnitude: The largest absolute rating.
     """
 
     def __init__(self, ratings: DataFrame):
@@ -41,18 +42,22 @@ class RatingMatrix:
         self.ratings = ratings.selectExpr(
             "bigint(user_id) AS user_id", "bigint(item_id) AS item_id", "double(rating) AS rating"
         )
-        per_id = by_side(self.ratings).groupBy("side", "id")
+        ids = by_side(self.ratings).groupBy("side", "id")
         self.ids = checkpoint(
-            per_id.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
+            ids.agg(
+                F.count("*").alias("n_ratings"),
+                F.sum("rating").alias("total"),
+                F.max(F.abs("rating")).alias("magnitude"),
+            )
         )
         self.sizes = dict.fromkeys(OTHER_SIDE, SideSize())
-        self.n_ratings, self.mean_rating = 0, None
+        self.n_ratings, self.mean_rating, self.magnitude = 0, None, 0.0
         per_side = self.ids.groupBy("side").agg(
-            F.count("*"), F.max("n_ratings"), F.sum("n_ratings"), F.sum("total")
+            F.count("*"), F.max("n_ratings"), F.sum("n_ratings"), F.sum("total"), F.max("magnitude")
         )
-        for side, n_ids, busiest, n_ratings, total in sorted(per_side.collect()):
+        for side, n_ids, busiest, n, total, magnitude in sorted(per_side.collect()):
             self.sizes[side] = SideSize(n_ids, busiest)
-            self.n_ratings, self.mean_rating = n_ratings, total / n_ratings
+            self.n_ratings, self.mean_rating, self.magnitude = n, total / n, magnitude
         self._lock = RLock()
         self._layouts: dict[Callable, DataFrame] = {}
 

@@ -6,6 +6,7 @@ import math
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratewright.kernels.least_squares import Objective
 from ratewright.models.factors import FactorModel
@@ -13,13 +14,15 @@ from ratewright.models.matrix import RatingMatrix, cells
 from ratewright.operators.id_index import number_ids
 from ratewright.operators.nearest import Vectors
 from ratewright.operators.ratings import PAIR
-from ratewright.operators.skew import lookup, table_size
+from ratewright.operators.skew import HotKeys, lookup, table_size
 from ratewright.runtime.limits import Limits, pieces
 from ratewright.runtime.threads import map_concurrently
 from ratewright.runtime.workspace import checkpoint
 
 _MIN_BLOCK_RATINGS = 32_000
 _MAX_BLOCK_RATINGS = 4_000_000
+# Far beyond this, rounding swallows the regularisation and MLlib's Cholesky solver gives up.
+_MAX_MAGNITUDE = 1e5
 
 
 def n_blocks(matrix: RatingMatrix) -> int:
@@ -32,7 +35,9 @@ def n_blocks(matrix: RatingMatrix) -> int:
 
 
 def suits(matrix: RatingMatrix) -> bool:
-    """Whether no id is too busy for MLlib, which keeps all ratings of an id in one block."""
+    """Whether MLlib can cope: it keeps all ratings of an id in one block, however many."""
+    if matrix.magnitude > _MAX_MAGNITUDE:
+        return False
     half_a_block = matrix.n_ratings / n_blocks(matrix) / 2
     busiest = max(size.busiest for size in matrix.sizes.values())
     return busiest <= max(half_a_block, Limits.of(matrix.spark).group_rows)
@@ -43,14 +48,14 @@ def fit(matrix: RatingMatrix, objective: Objective, max_iter: int, seed: int) ->
     index = matrix.layout(_index)
     rows = matrix.ratings
     if objective.implicit:
-        rows = cells(matrix).selectExpr(*PAIR, "greatest(total / n, 0) AS rating")
+        rows = cells(matrix).selectExpr(*PAIR, "total / n AS rating").where("rating > 0")
     codes = {}
     for side, size in matrix.sizes.items():
         codes[side] = index.where(f"side = '{side}'").selectExpr(
             f"id AS {side}_id", f"dense_id AS {side}", "n_ratings"
         )
-        numbers = codes[side].drop("n_ratings")
-        rows = lookup(rows, numbers, [f"{side}_id"], table_bytes=table_size(size.n_ids, 1))
+        numbers, hot = codes[side].drop("n_ratings"), HotKeys(rows, [f"{side}_id"], size.busiest)
+        rows = lookup(rows, numbers, hot.key, table_bytes=table_size(size.n_ids, 1), hot=hot)
     fitted = ALS(
         rank=objective.rank,
         maxIter=max_iter,
@@ -64,11 +69,14 @@ def fit(matrix: RatingMatrix, objective: Objective, max_iter: int, seed: int) ->
     factors = {"user": fitted.userFactors, "item": fitted.itemFactors}
 
     def restored(side: str) -> Vectors:
-        table = codes[side].join(factors[side].withColumnRenamed("id", side), side).drop(side)
+        table = codes[side].join(factors[side].withColumnRenamed("id", side), side, "left")
+        # An implicit fit never sees an id without a positive rating; its best vector is zero.
+        features = F.expr(f"coalesce(features, array_repeat(0F, {objective.rank}))")
+        table = table.withColumn("features", features).drop(side)
         return Vectors(checkpoint(table), f"{side}_id", matrix.sizes[side].n_ids, objective.rank)
 
     return FactorModel(*map_concurrently(matrix.spark, restored, factors))
 
 
 def _index(matrix: RatingMatrix) -> DataFrame:
-    return number_ids(matrix.ids)
+    return number_ids(matrix.ids.select("side", "id", "n_ratings"))

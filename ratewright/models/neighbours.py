@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,16 @@ from ratewright.functions.draws import bucket
 from ratewright.functions.numeric import in_units
 from ratewright.kernels import cooccurrence
 from ratewright.models.base import Recommender, Trainer
+from ratewright.operators.frames import only_row
 from ratewright.operators.nearest import SIMILARITY_DECIMALS
 from ratewright.operators.ordering import top_per_group
+from ratewright.operators.profiles import approximate_size
 from ratewright.operators.ratings import PAIR
 from ratewright.operators.skew import HotKeys, lookup, table_size
-from ratewright.runtime.limits import Limits, pieces
+from ratewright.runtime.limits import Limits, pieces, shuffle_width
 from ratewright.runtime.workspace import checkpoint
 
-# With this many items on each side, a tile's counts stay below a hundred megabytes.
+# With this many items on each side, a tile's counts stay near a hundred megabytes.
 _MAX_BLOCK_ITEMS = 2_048
 
 
@@ -25,19 +29,24 @@ class NeighbourModel(Recommender):
 
     Attributes:
         history: The distinct training pairs.
-        neighbours: One row for each item, with a bounded list of ``neighbours``.
+        neighbours: At most ``n_items`` rows, each an item with up to ``n_neighbours`` in a list.
     """
 
-    def __init__(self, history: DataFrame, neighbours: DataFrame, neighbours_size: int):
+    def __init__(self, history: DataFrame, neighbours: DataFrame, n_items: int, n_neighbours: int):
         super().__init__()
         self.history = history
         self.neighbours = neighbours
-        self._neighbours_size = neighbours_size
+        self.n_items = n_items
+        self.n_neighbours = n_neighbours
 
     def scores(self) -> DataFrame:
         """Every pair that has a score."""
-        size = self._neighbours_size
-        votes = lookup(self.history, self.neighbours, ["item_id"], table_bytes=size)
+        history, spark = self.history, self.history.sparkSession
+        if self.n_items <= Limits.of(spark).group_rows:
+            # No user can be hot, so move the pairs now instead of their many votes later.
+            history = history.repartition(shuffle_width(spark), "user_id")
+        size = table_size(self.n_items, 4 * self.n_neighbours)
+        votes = lookup(history, self.neighbours, ["item_id"], table_bytes=size)
         votes = votes.select("user_id", F.inline("neighbours"))
         pairs = votes.groupBy("user_id", F.col("neighbour_id").alias("item_id"))
         return pairs.agg(F.sum("similarity").alias("prediction"))
@@ -61,10 +70,10 @@ class ItemNeighbours(Trainer):
         self.n_neighbours = n_neighbours
 
     def _fit(self, dataset: DataFrame) -> NeighbourModel:
-        history = checkpoint(dataset.select(*PAIR).distinct())
-        audiences = checkpoint(history.groupBy("item_id").count())
+        baskets = Baskets(dataset)
+        audiences = checkpoint(baskets.pairs().groupBy("item_id").count())
         n_items = audiences.count()
-        pairs = common_users(history, n_items)
+        pairs = baskets.common_users()
         for key in ("item_id", "neighbour_id"):
             sizes, hot = audiences.toDF(key, f"{key}_audience"), HotKeys(pairs, [key], n_items)
             pairs = lookup(pairs, sizes, [key], table_bytes=table_size(n_items, 1), hot=hot)
@@ -73,34 +82,49 @@ class ItemNeighbours(Trainer):
         pairs = pairs.select("item_id", "neighbour_id", cosine.alias("similarity"))
         kept = top_per_group(pairs, ["item_id"], order, self.n_neighbours).groupBy("item_id")
         lists = kept.agg(F.collect_list(F.struct("neighbour_id", "similarity")).alias("neighbours"))
-        size = table_size(n_items, 4 * self.n_neighbours)
-        return NeighbourModel(history, checkpoint(lists), size)
-
-
-def common_users(pairs: DataFrame, n_items: int) -> DataFrame:
-    """``n_common`` for every two different items that share a user, from distinct pairs.
-
-    This is a block matrix product. A task multiplies two blocks of items over one shard of users,
-    and Spark adds up the shards. A busy user is thus cut by item block and a popular item by user
-    shard, and no user's items are ever joined with each other.
-    """
-    side = Limits.of(pairs.sparkSession).tile_side
-    n_blocks = pieces(n_items, min(side, _MAX_BLOCK_ITEMS))
-    n_shards = pieces(pairs.select(F.approx_count_distinct("user_id")).first()[0], side)
-    baskets = (
-        pairs.groupBy("user_id", bucket("item_id", n_blocks).alias("block"))
-        .agg(F.collect_list("item_id").alias("items"))
-        .withColumn("shard", bucket("user_id", n_shards))
-    )
-
-    def tiles(own: str, other: str):
-        # Both sides need columns of their own, or Spark prunes those of the second.
-        columns = [f"{name} AS {name}" for name in ("user_id", "items", "shard")]
-        copies = f"explode(sequence(0, {n_blocks - 1})) AS {other}"
-        placed = baskets.selectExpr(*columns, f"block AS {own}", copies)
-        return placed.groupBy("shard", "row", "column")
-
-    counts = tiles("row", "column").cogroup(tiles("column", "row"))
-    counts = counts.applyInArrow(cooccurrence.common_users, cooccurrence.COMMON_SCHEMA)
-    different = counts.where("item_id != neighbour_id").groupBy("item_id", "neighbour_id")
-    return different.agg(F.sum("n_common").alias("n_common"))
+        return NeighbourModel(baskets.pairs(), checkpoint(lists), n_items, self.n_neighbours)
+
+
+class Baskets:
+    """Each user's distinct items, as one short list for each block of the catalogue."""
+
+    def __init__(self, ratings: DataFrame):
+        self.spark = ratings.sparkSession
+        size, side = only_row(approximate_size(ratings)), Limits.of(self.spark).tile_side
+        self.n_shards = pieces(size["n_users"], side)
+        idle_cores = self.spark.sparkContext.defaultParallelism // self.n_shards
+        needed = pieces(size["n_items"], min(side, _MAX_BLOCK_ITEMS))
+        self.n_blocks = max(needed, math.isqrt(idle_cores))
+        lists = ratings.groupBy("user_id", bucket("item_id", self.n_blocks).alias("block"))
+        self.table = checkpoint(lists.agg(F.collect_set("item_id").alias("items")))
+
+    def pairs(self) -> DataFrame:
+        """The distinct pairs of user and item."""
+        return self.table.select("user_id", F.explode("items").alias("item_id"))
+
+    def common_users(self) -> DataFrame:
+        """``n_common`` for every two different items that share a user.
+
+        This is a block matrix product. A task multiplies two blocks of items over one shard of
+        users, and Spark adds up the shards. A busy user is thus cut by item block and a popular
+        item by user shard, and no user's items are ever joined with each other.
+        """
+        tiles = self._sent_to_tiles("block", "other").cogroup(self._sent_to_tiles("other", "block"))
+        counts = tiles.applyInArrow(cooccurrence.common_users, cooccurrence.COMMON_SCHEMA)
+        counts = counts.where("item_id != neighbour_id")
+        if self.n_shards == 1:
+            return counts
+        return counts.groupBy("item_id", "neighbour_id").agg(F.sum("n_common").alias("n_common"))
+
+    def _sent_to_tiles(self, row: str, column: str):
+        n = self.n_blocks
+        copies = self.table.select(
+            "*",
+            bucket("user_id", self.n_shards).alias("shard"),
+            F.expr(f"explode(sequence(0, {n - 1})) AS other"),
+        )
+        tile = f"(shard * {n} + {row}) * {n} + {column} AS tile"
+        # Each side of a cogroup needs columns of its own, or Spark prunes those of the second.
+        placed = copies.selectExpr("user_id AS user_id", "items AS items", tile)
+        n_partitions = min(self.n_shards * n * n, shuffle_width(self.spark))
+        return placed.repartitionById(n_partitions, "tile").groupBy("tile")

@@ -37,7 +37,7 @@ def adjust(model: FactorModel, ratings: DataFrame, inertia: float = 10.0) -> Fac
         residuals = scored.selectExpr(
             own.key, "n", "total - n * prediction AS total", f"{other}_vector AS features"
         )
-        steps = solve_side(residuals, hot[side], objective)
+        steps = solve_side(residuals, hot[side], matrix.n_tasks, objective)
         moved = own.attach(steps, "start").withColumn("features", add("start", "features"))
         touched[side] = replace(own, table=checkpoint(moved.drop("start")))
     return FactorModel(*touched.values())

@@ -2,33 +2,31 @@
 
 Users whose vectors point the same way rank items alike. They are clustered by direction, each
 cluster gets a shortlist of its centre's best items, and a user is scored against that list only.
-How long the lists must be is measured on a pilot sample that is ranked exactly.
+A sample of fixed size supplies the centres, and a pilot that is ranked exactly to learn how long
+the shortlists must be.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.draws import uniform
-from ratewright.functions.vectors import is_nonzero, unit
+from ratewright.kernels.arrays import to_lists, to_matrix
+from ratewright.kernels.clusters import find_centres, nearest_centres
 from ratewright.models.factors import FactorModel
-from ratewright.operators.frames import local_frame
 from ratewright.operators.nearest import Vectors, best_in_tiles, best_partners
 from ratewright.operators.scores import DEFAULT_K
 from ratewright.operators.splits import DEFAULT_SEED
-from ratewright.runtime.limits import Limits
-from ratewright.runtime.workspace import checkpoint
-
-PILOT_USERS = 300
+from ratewright.runtime.limits import Limits, pieces
 
+_SAMPLED_USERS = 10_000
+_PILOT_USERS = 300
 _MAX_CLUSTERS = 256
-_SAMPLED_USERS_PER_CLUSTER = 40
 
 
 def approximate_recommend(
@@ -41,67 +39,66 @@ def approximate_recommend(
     """
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
-    longest = min(model.items.count // 2, Limits.of(model.spark).tile_side)
-    n_clusters = min(_MAX_CLUSTERS, 2 * math.isqrt(model.items.count))
-    wanted = PILOT_USERS + n_clusters * _SAMPLED_USERS_PER_CLUSTER
-    if longest < k or model.users.count < 2 * PILOT_USERS:
-        return model.recommend(k)
-
-    drawn = model.users.named("user_id").withColumn("draw", uniform("pilot", seed, "user_id"))
-    sample = drawn.where(is_nonzero("features")).orderBy("draw").limit(wanted).toArrow()
-    if sample.num_rows < PILOT_USERS + n_clusters:
+    drawn = model.users.named("user_id").orderBy(uniform("pilot", seed, "user_id"))
+    sample = to_matrix(drawn.limit(_SAMPLED_USERS).toArrow()["features"], model.rank)
+    pilot, others = np.split(sample[sample.any(axis=1)], [_PILOT_USERS])
+    if len(others) < _PILOT_USERS or model.items.count < 2 * k:
         return model.recommend(k)
-    pilot = model.spark.createDataFrame(sample[:PILOT_USERS])
-    others = model.spark.createDataFrame(sample[PILOT_USERS:]).coalesce(1)
-    kmeans = KMeans(featuresCol="direction", predictionCol="cluster", k=n_clusters, seed=seed)
-    clusters = kmeans.setInitMode("random").setMaxIter(5).fit(_with_direction(others, model.rank))
-
-    shortlists = checkpoint(best_partners(_centres(clusters, model), model.items, longest))
-    pilot = clusters.transform(_with_direction(pilot, model.rank))
-    length = _length_for(recall, shortlists, pilot, model, k)
+    centres = find_centres(others, min(_MAX_CLUSTERS, 2 * math.isqrt(model.items.count)))
+    length = _shortlist_length(model, centres, pilot, k, recall)
     if length is None:
         return model.recommend(k)
-    users = clusters.transform(_with_direction(model.users.named("user_id"), model.rank))
-    return _best_listed(users, shortlists.where(f"position <= {max(length, k)}"), model, k)
-
-
-def _with_direction(users: DataFrame, rank: int) -> DataFrame:
-    return users.withColumn("direction", array_to_vector(unit("features", rank)))
+    shares = np.bincount(nearest_centres(sample, centres), minlength=len(centres)) / len(sample)
+    return _best_listed(model, centres, shares, max(length, k), k)
 
 
-def _centres(clusters: KMeansModel, model: FactorModel) -> Vectors:
-    centres = enumerate(clusters.clusterCenters())
-    rows = [{"cluster": index, "features": centre.tolist()} for index, centre in centres]
-    table = local_frame(model.spark, rows, "cluster bigint, features array<double>")
-    return Vectors(table, "cluster", len(rows), model.rank)
+def _best_items(model: FactorModel, vectors: np.ndarray, key: str, k: int) -> DataFrame:
+    """The exact best items for a few vectors, which ``key`` numbers from 0."""
+    table = pa.table({key: np.arange(len(vectors)), "features": to_lists(vectors)})
+    askers = Vectors(model.spark.createDataFrame(table), key, len(vectors), model.rank)
+    return best_partners(askers, model.items, k)
 
 
-def _length_for(
-    recall: float, shortlists: DataFrame, pilot: DataFrame, model: FactorModel, k: int
+def _shortlist_length(
+    model: FactorModel, centres: np.ndarray, pilot: np.ndarray, k: int, recall: float
 ) -> int | None:
-    """The shortlist length that holds ``recall`` of the pilot's true best items, if any does."""
-    truth = best_partners(replace(model.users, table=pilot, count=PILOT_USERS), model.items, k)
-    wanted = truth.select("user_id", "item_id").join(pilot.select("user_id", "cluster"), "user_id")
+    """The length that holds ``recall`` of the pilot's true best items, if it is worth having."""
+    longest = min(model.items.count // 2, Limits.of(model.spark).tile_side)
+    shortlists = _best_items(model, centres, "cluster", longest)
+    cluster = _pick(nearest_centres(pilot, centres), "pilot")
+    wanted = _best_items(model, pilot, "pilot", k).selectExpr(f"{cluster} AS cluster", "item_id")
     found = wanted.join(shortlists, ["cluster", "item_id"]).select("position").collect()
-    needed = math.ceil(recall * PILOT_USERS * k)
+    needed = math.ceil(recall * len(pilot) * k)
     return sorted(found)[needed - 1].position if len(found) >= needed else None
 
 
-def _best_listed(users: DataFrame, shortlists: DataFrame, model: FactorModel, k: int) -> DataFrame:
+def _best_listed(
+    model: FactorModel, centres: np.ndarray, shares: np.ndarray, length: int, k: int
+) -> DataFrame:
     """Score users against their cluster's shortlist; a large cluster is cut into several tiles."""
+
+    @F.arrow_udf("bigint")
+    def cluster_of(features: pa.Array) -> pa.Array:
+        return pa.array(nearest_centres(to_matrix(features, centres.shape[1]), centres))
+
     side = Limits.of(model.spark).tile_side
-    shards = F.broadcast(users.groupBy("cluster").agg(F.expr(f"ceil(count(*) / {side}) AS shards")))
-    tile = f"bigint(shard * {_MAX_CLUSTERS} + cluster) AS tile"
+    shards = _pick([pieces(int(share * model.users.count), side) for share in shares], "cluster")
+    tile = f"shard * {len(centres)} + cluster AS tile"
     askers = (
-        users.join(shards, "cluster")
-        .withColumn("shard", F.expr("pmod(xxhash64(user_id), shards)"))
-        .selectExpr(tile, "user_id AS id", "features", "CAST(NULL AS array<bigint>) AS paired")
+        model.users.named("id")
+        .withColumn("cluster", cluster_of("features"))
+        .withColumn("shard", F.expr(f"pmod(xxhash64(id), {shards})"))
+        .selectExpr(tile, "id", "features", "CAST(NULL AS array<bigint>) AS paired")
     )
     partners = (
-        model.items.attach(shortlists, "features")
-        .join(shards, "cluster")
-        .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        model.items.attach(_best_items(model, centres, "cluster", length), "features")
+        .withColumn("shard", F.expr(f"explode(sequence(0, {shards} - 1))"))
         .selectExpr(tile, "item_id AS id", "features")
     )
     best = best_in_tiles(askers, partners, model.rank, k)
     return best.toDF("user_id", "position", "item_id", "prediction")
+
+
+def _pick(numbers, index: str) -> str:
+    """SQL for the one of a few whole numbers that a column points to."""
+    return f"array({', '.join(f'{number}L' for number in numbers)})[int({index})]"

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.operators.frames import only_row
-from ratewright.operators.profiles import matrix_size
-from ratewright.operators.tiles import Tiling
+from ratewright.operators.profiles import approximate_size
+from ratewright.operators.tiles import MIN_LISTED_CELLS, Tiling
 
 
 def grid(users: DataFrame, items: DataFrame, n_users: int, n_items: int) -> DataFrame:
     """Each row of ``users`` beside each row of ``items``; the counts only size the tiles."""
-    tiling = Tiling.plan(users.sparkSession, n_users, n_items)
+    tiling = Tiling.plan(users.sparkSession, n_users, n_items, MIN_LISTED_CELLS)
     # Spark underestimates the copied items and might broadcast them if it were left to choose.
     blocks = tiling.right(items, "item_id").hint("shuffle_hash")
     return tiling.left(users, "user_id").join(blocks, "tile").drop("tile", "paired")
@@ -26,8 +26,8 @@ def candidate_grid(ratings: DataFrame) -> DataFrame:
 
     The flags are set within each tile, so the grid itself is never shuffled.
     """
-    size = only_row(matrix_size(ratings))
-    tiling = Tiling.plan(ratings.sparkSession, size["n_users"], size["n_items"])
+    size = only_row(approximate_size(ratings))
+    tiling = Tiling.plan(ratings.sparkSession, size["n_users"], size["n_items"], MIN_LISTED_CELLS)
     pairs = ratings.select("user_id", "item_id")
     users = tiling.left(pairs.select("user_id").distinct(), "user_id", pairs)
     items = tiling.right(pairs.select("item_id").distinct(), "item_id")

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.ranking import as_doubles, listed_items
+from ratewright.operators.frames import union_all
 from ratewright.operators.scores import DEFAULT_K
 
 
+def including(ranked: DataFrame, users: DataFrame) -> DataFrame:
+    """Give ``users`` an empty place in a ranking, so that they count even with nothing to show."""
+    return union_all([ranked, users.select("user_id")])
+
+
 def to_lists(ranked: DataFrame) -> DataFrame:
     """Fold a top-k ranking into one ordered ``recommendations`` list for each user."""
-    entries = "sort_array(collect_list(struct(position, item_id, prediction)))"
+    entry = "if(item_id IS NULL, NULL, struct(position, item_id, prediction))"
+    entries = f"sort_array(collect_list({entry}))"
     ordered = f"transform({entries}, e -> struct(e.item_id AS item_id, e.prediction AS prediction))"
     return ranked.groupBy("user_id").agg(F.expr(ordered).alias("recommendations"))
 

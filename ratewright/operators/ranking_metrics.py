@@ -18,11 +18,6 @@ from ratewright.operators.ordering import top_per_group
 from ratewright.operators.ratings import PAIR, best_per_pair
 
 
-def including(ranked: DataFrame, users: DataFrame) -> DataFrame:
-    """Let ``users`` count in a ranking's metrics even if nothing is recommended to them."""
-    return union_all([ranked, users.select("user_id")])
-
-
 def hit_pairs(ranked: DataFrame, test: DataFrame) -> DataFrame:
     """The places of a ranking that came true, each with the pair's highest test ``rating``."""
     return ranked.join(best_per_pair(test), PAIR)

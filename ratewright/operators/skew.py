@@ -59,11 +59,11 @@ class HotKeys:
         hot = rows.join(self._shards, self.key, "left_semi")
         return hot, rows.join(self._shards, self.key, "left_anti")
 
-    def repartition(self, rows: DataFrame) -> DataFrame:
+    def repartition(self, rows: DataFrame, n_partitions: int) -> DataFrame:
         """Bring each key's rows together, but spread those of a hot key over its shards."""
         if not self:
-            return rows.repartition(*self.key)
-        return self._salted(rows).repartition(*self.key, "_shard").drop("_shard")
+            return rows.repartition(n_partitions, *self.key)
+        return self._salted(rows).repartition(n_partitions, *self.key, "_shard").drop("_shard")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Join on the key, with one copy of a hot key's ``table`` rows for each of its shards."""

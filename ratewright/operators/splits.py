@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ratewright.functions.draws import uniform
 from ratewright.operators.ordering import number_per_group, require_positive, top_per_group
 from ratewright.operators.ratings import PAIR
+from ratewright.operators.skew import lookup
+from ratewright.runtime.workspace import checkpoint
 from ratewright.sources.tables import write_table
 
 DEFAULT_SEED = 42
@@ -42,8 +44,21 @@ def held_out_rows(ratings: DataFrame) -> DataFrame:
 
 def leave_one_out(ratings: DataFrame) -> DataFrame:
     """Add ``split``: ``test`` for exactly one highest-rated row of each user, else ``train``."""
+    return _hold_out_first(rank_ratings(ratings))
+
+
+def leave_last_out(ratings: DataFrame) -> DataFrame:
+    """Add ``split``: ``test`` for each user's latest row, which need not be one that they liked.
+
+    A null ``ts`` is oldest. Ties go to the higher rating and then to the lower item.
+    """
+    latest_first = [F.desc_nulls_last("ts"), F.desc("rating"), "item_id"]
+    return _hold_out_first(number_per_group(ratings, ["user_id"], latest_first))
+
+
+def _hold_out_first(numbered: DataFrame) -> DataFrame:
     split = F.expr("if(position = 1, 'test', 'train')")
-    return rank_ratings(ratings).withColumn("split", split).drop("position")
+    return numbered.withColumn("split", split).drop("position")
 
 
 def random_split(
@@ -65,6 +80,25 @@ def random_split(
     return ratings.withColumn("split", F.coalesce(*choices, F.lit(last)))
 
 
+def stratified_split(
+    ratings: DataFrame, test_percent: int = 20, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add ``split``: ``test`` for a random ``test_percent`` of each user's pairs, rounded down.
+
+    Unlike in a plain random split, every user keeps a training row, so no test user is cold.
+    All rows of a pair stay together.
+    """
+    if not 0 < test_percent < 100:
+        raise ValueError(f"test_percent must lie between 0 and 100, not {test_percent}")
+    pairs = ratings.select(*PAIR).distinct().withColumn("draw", uniform("strata", seed, *PAIR))
+    shuffled = number_per_group(checkpoint(pairs), ["user_id"], ["draw", "item_id"])
+    # A pair is taken whenever the user's quota reaches the next whole number.
+    quota_grows = f"position * {test_percent} DIV 100 > (position - 1) * {test_percent} DIV 100"
+    test_pairs = shuffled.where(quota_grows).selectExpr(*PAIR, "'test' AS split")
+    labelled = lookup(ratings, test_pairs, PAIR, "left").fillna("train", ["split"])
+    return labelled.select(*ratings.columns, "split")
+
+
 def with_fold(ratings: DataFrame, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold``, from 1 to ``n_folds``: equally likely, and the same for all rows of a pair."""
     require_positive(n_folds=n_folds)

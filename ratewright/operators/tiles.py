@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.draws import bucket
-from ratewright.runtime.limits import Limits, pieces
+from ratewright.runtime.limits import Limits, pieces, shuffle_width
 
-# A tile with fewer cells than this is not worth a task of its own.
-_MIN_TILE_CELLS = 500_000
+# The fewest cells that are worth a task of their own, when they are multiplied or listed as rows.
+MIN_MULTIPLIED_CELLS = 4_000_000
+MIN_LISTED_CELLS = 500_000
 # A block with more copies than this is spread over the cluster before it is copied.
 _MAX_COPIES_IN_PLACE = 64
 
@@ -30,15 +31,16 @@ class Tiling:
     n_partitions: int
 
     @classmethod
-    def plan(cls, spark: SparkSession, n_left: int, n_right: int) -> Tiling:
+    def plan(
+        cls, spark: SparkSession, n_left: int, n_right: int, min_cells: int = MIN_MULTIPLIED_CELLS
+    ) -> Tiling:
         """Tiles within the size limit, and enough of them to occupy the cluster."""
         side = Limits.of(spark).tile_side
         cores = spark.sparkContext.defaultParallelism
         n_columns = pieces(n_right, side)
-        worthwhile = min(cores, pieces(n_left * n_right, _MIN_TILE_CELLS))
+        worthwhile = min(cores, pieces(n_left * n_right, min_cells))
         n_rows = max(pieces(n_left, side), pieces(worthwhile, n_columns))
-        most_partitions = max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return cls(n_rows, n_columns, min(n_rows * n_columns, most_partitions))
+        return cls(n_rows, n_columns, min(n_rows * n_columns, 4 * shuffle_width(spark)))
 
     def left(self, rows: DataFrame, key: str, pairs: DataFrame | None = None) -> DataFrame:
         """Send each left row to the tiles of its row of the grid, adding ``tile``.

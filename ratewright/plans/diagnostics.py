@@ -11,7 +11,7 @@ from ratewright.models.factors import FactorModel
 from ratewright.operators.frames import local_frame, only_row, side_by_side
 from ratewright.operators.ranking_metrics import hit_rate, mean_ndcg, with_hit
 from ratewright.operators.rating_metrics import ERROR, rmse
-from ratewright.operators.ratings import favourites
+from ratewright.operators.ratings import PAIR, favourites
 from ratewright.operators.scores import DEFAULT_K
 from ratewright.operators.splits import DEFAULT_SEED
 from ratewright.runtime.threads import run_concurrently
@@ -88,7 +88,7 @@ def error_by_item(model: FactorModel, history: DataFrame, test: DataFrame) -> Da
         F.avg("prediction").alias("mean_prediction"),
         root_mean_square(ERROR).alias("rmse"),
     )
-    known = history.groupBy("item_id").agg(F.count("*").alias("n_history"))
+    known = _history_sizes(history, "item_id")
     return known.join(errors, "item_id", "right").fillna(0, ["n_history"])
 
 
@@ -101,7 +101,7 @@ def metrics_by_activity(
     users = (
         with_hit(favourites(test), model.recommend(k, test), k)
         .join(errors, "user_id", "left")
-        .join(history.groupBy("user_id").agg(F.count("*").alias("n_history")), "user_id", "left")
+        .join(_history_sizes(history, "user_id"), "user_id", "left")
     )
     return users.groupBy(power_of_two_below("n_history").alias("band")).agg(
         F.expr("count(*) AS n_users"),
@@ -112,6 +112,24 @@ def metrics_by_activity(
     )
 
 
+def recall_by_popularity(
+    model: FactorModel, history: DataFrame, test: DataFrame, k: int = DEFAULT_K
+) -> DataFrame:
+    """The share of distinct test pairs that are recommended, from the long tail to the hits.
+
+    An item's ``band`` is the power of two at or below its number of ratings. Cold pairs are misses.
+    """
+    pairs = with_hit(test.select(*PAIR).distinct(), model.recommend(k, test), k)
+    items = pairs.groupBy("item_id").agg(F.count("*").alias("n"), F.count_if("hit").alias("hits"))
+    items = items.join(_history_sizes(history, "item_id"), "item_id", "left")
+    return items.groupBy(power_of_two_below("n_history").alias("band")).agg(
+        F.expr("count(*) AS n_items"),
+        F.expr("sum(n) AS n_pairs"),
+        F.expr("sum(hits) AS n_hits"),
+        F.expr("sum(hits) / sum(n) AS recall"),
+    )
+
+
 def sampled_hit_rate(
     model: FactorModel,
     test: DataFrame,
@@ -131,3 +149,7 @@ def sampled_hit_rate(
         "hit_rate",
         "sqrt(try_divide(hit_rate * (1 - hit_rate), n_sampled)) AS std_error",
     )
+
+
+def _history_sizes(history: DataFrame, key: str) -> DataFrame:
+    return history.groupBy(key).agg(F.count("*").alias("n_history"))

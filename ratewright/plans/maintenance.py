@@ -10,6 +10,7 @@ from ratewright.operators.id_index import INDEX_SCHEMA, distinct_ids, number_ids
 from ratewright.operators.lists import to_lists
 from ratewright.operators.ratings import PAIR, latest_per_pair, of_users
 from ratewright.operators.scores import DEFAULT_K
+from ratewright.runtime.workspace import checkpoint
 from ratewright.sources.store import AppendTable, KeyedTable
 from ratewright.sources.tables import RATINGS, SERVED_LISTS
 
@@ -94,7 +95,7 @@ class IdIndex:
     def extend(self, ratings: DataFrame) -> int:
         """Append the ids that are not yet numbered, and return the number of their batch."""
         batch = self._table.next_number()
-        numbered = number_ids(distinct_ids(ratings), self.read() if batch else None)
+        numbered = number_ids(checkpoint(distinct_ids(ratings)), self.read() if batch else None)
         self._table.add(batch, numbered.withColumn("batch", F.lit(batch)))
         return batch
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.operators import ranking_metrics, rating_metrics
+from ratewright.operators.lists import including
 from ratewright.operators.ratings import favourites
 from ratewright.operators.scores import DEFAULT_K
 from ratewright.plans import diagnostics
@@ -17,7 +18,7 @@ LIST_LENGTHS = (1, 5, 10, 20, 50, 100)
 def _ranking_for(test: DataFrame, data_dir: str) -> DataFrame:
     """The top ten of the test users, in which every user with a vector counts."""
     model = inputs.stored_model(test.sparkSession, data_dir)
-    return ranking_metrics.including(model.recommend(DEFAULT_K, test), model.users.table)
+    return including(model.recommend(DEFAULT_K, test), model.users.table)
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +169,21 @@ FROM users JOIN scored USING (user_id) GROUP BY band
 """
 
 
+def recall_by_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model finds only the hits: recall at ten for rarely to often rated items."""
+    model, test = inputs.stored_model(spark, data_dir), inputs.holdout(spark, data_dir)
+    return diagnostics.recall_by_popularity(model, inputs.history(spark, data_dir), test)
+
+
+RECALL_BY_ITEM_POPULARITY_SQL = f"""
+WITH {sql.HISTORY}, {sql.HOLDOUT}, {sql.GRID},
+bands AS (SELECT item_id, (2 ** floor(log2(count(*))))::BIGINT AS band FROM history GROUP BY 1)
+SELECT coalesce(band, 0) AS band, count(DISTINCT item_id) AS n_items, count(*) AS n_pairs,
+       count(position) AS n_hits, n_hits / n_pairs AS recall
+FROM relevant LEFT JOIN top USING (user_id, item_id) LEFT JOIN bands USING (item_id) GROUP BY 1
+"""
+
+
 def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What accuracy hides: coverage, concentration, popularity bias and items already rated."""
     model, history = inputs.stored_model(spark, data_dir), inputs.history(spark, data_dir)

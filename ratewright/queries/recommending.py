@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.ranking import listed_items
+from ratewright.models import fallback
 from ratewright.models.shortlists import approximate_recommend
 from ratewright.operators import grid, lists
+from ratewright.operators.frames import union_all
 from ratewright.operators.nearest import most_similar
 from ratewright.operators.scores import DEFAULT_K
 from ratewright.plans.maintenance import ServedLists
@@ -77,6 +79,29 @@ FROM grid ANTI JOIN history USING (user_id, item_id) QUALIFY position <= 10
 """
 
 
+def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated items for everyone; users without a vector get the most popular ones."""
+    ratings = union_all([inputs.history(spark, data_dir), inputs.deliveries(spark, data_dir)])
+    return fallback.recommend_with_fallback(inputs.stored_model(spark, data_dir), ratings)
+
+
+RECOMMEND_WITH_FALLBACK_SQL = f"""
+WITH {sql.HISTORY}, {sql.MESSAGES}, {sql.GRID},
+seen AS (SELECT user_id, item_id FROM history UNION SELECT user_id, item_id FROM messages),
+candidates AS (
+    SELECT *, 'model' AS source FROM grid
+    UNION ALL
+    SELECT *, 'popularity'
+    FROM (SELECT user_id FROM seen EXCEPT SELECT user_id FROM user_factors),
+         (SELECT item_id, count(*) FROM seen GROUP BY item_id))
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id
+                           ORDER BY prediction DESC, item_id))::INT AS position,
+       item_id, source
+FROM candidates ANTI JOIN seen USING (user_id, item_id) QUALIFY position <= 10
+"""
+
+
 def approx_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A near-best top ten for every user, from shortlists instead of the whole catalogue."""
     return approximate_recommend(inputs.stored_model(spark, data_dir))
@@ -148,7 +173,8 @@ FROM served_lists FULL JOIN due USING (user_id)
 
 def list_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user's top ten would change if the stored model replaced the served lists."""
-    new = lists.to_lists(inputs.stored_model(spark, data_dir).recommend())
+    model = inputs.stored_model(spark, data_dir)
+    new = lists.to_lists(lists.including(model.recommend(), model.users.table))
     return lists.turnover(read_table(spark, data_dir, "served_lists"), new)
 
 

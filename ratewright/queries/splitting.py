@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.operators import splits
+from ratewright.operators.core import dense_core
 from ratewright.queries import inputs, sql
 from ratewright.runtime.workspace import new_folder
 
@@ -67,3 +68,27 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable 80/20 split in which no pair leaks from training into test."""
     labelled = splits.random_split(inputs.history(spark, data_dir), {"train": 0.8, "test": 0.2})
     return splits.store_split(labelled, new_folder(spark, "random-split"))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a split that tests on a fifth of every user's items, so that no test user is cold."""
+    labelled = splits.stratified_split(inputs.history(spark, data_dir), test_percent=20)
+    return splits.store_split(labelled, new_folder(spark, "stratified-split"))
+
+
+def leave_last_out_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a split that holds out what each user rated last, instead of what they liked best."""
+    labelled = splits.leave_last_out(inputs.history(spark, data_dir))
+    return splits.store_split(labelled, new_folder(spark, "leave-last-out"))
+
+
+LEAVE_LAST_OUT_SPLIT_SQL = f"""
+WITH {sql.HISTORY}
+SELECT *, if(row_number() OVER latest_first = 1, 'test', 'train') AS split FROM history
+WINDOW latest_first AS (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, rating DESC, item_id)
+"""
+
+
+def core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense core to benchmark on, where each user has 20 items and each item 5 users."""
+    return dense_core(inputs.history(spark, data_dir), min_items=20, min_users=5)

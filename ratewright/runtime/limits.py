@@ -36,3 +36,9 @@ class Limits:
 def pieces(total: int, size: int) -> int:
     """How many pieces of at most ``size`` hold ``total``; at least one."""
     return max(1, -(-total // size))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for each core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)

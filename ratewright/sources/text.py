@@ -84,7 +84,7 @@ def read_ratings(
 
 def restored_folder(file_name: str) -> Column:
     """A folder name for an archived file that is legal everywhere and never shared by two."""
-    readable = F.regexp_replace(F.substring(file_name, 1, 64), "[^A-Za-z0-9._-]", "_")
+    readable = F.when(F.col(file_name).rlike(r"\A[\w.-]{1,128}\z"), F.col(file_name))
     return F.concat_ws("-", readable, F.sha2(file_name, 256))
 
 

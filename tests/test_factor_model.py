@@ -6,9 +6,11 @@ from pyspark.errors import AnalysisException
 
 from ratewright import FactorModel
 from ratewright.operators.tiles import Tiling
-from ratewright.queries import recommending
+from ratewright.queries import quality, recommending
+from ratewright.queries.catalog import sql_of
 from ratewright.runtime.limits import Limits
-from tests import brute_force
+from tests import brute_force, samples
+from tests.compare import assert_same_rows, sql_table
 from tests.helpers import factor_model, plan_of, tuples
 
 
@@ -54,3 +56,17 @@ def test_cleaning_reaches_the_scan_and_unused_columns_are_not_read(spark, small_
     plan = plan_of(recommending.recommend_unseen(spark, small_dir))
     assert "IsNotNull(user_id)" in plan and "LessThan(rating,Infinity)" in plan
     assert "ts:bigint" not in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        recommending.list_turnover,
+        recommending.served_lists_refresh,
+        quality.ndcg_per_user,
+        quality.graded_ndcg_at_k,
+    ],
+)
+def test_users_still_count_when_no_item_has_a_vector(spark, tmp_path, query):
+    data_dir = samples.write_tables(tmp_path, samples.odd_tables() | {"item_factors": []})
+    assert_same_rows(query(spark, data_dir).toArrow(), sql_table(data_dir, sql_of(query)))

@@ -69,6 +69,15 @@ def test_an_implicit_fit_weighs_all_pairs(matrix, solver):
     np.testing.assert_allclose(vectors_of(model.users)[user], expected, atol=1e-4)
 
 
+@either_solver
+@pytest.mark.parametrize("best", [5.0, 0.0])
+def test_an_id_without_positive_ratings_gets_a_zero_implicit_vector(spark, solver, best):
+    ratings = frame(spark, [(1, 1, best, 0), (2, 1, 0.0, 0), (1, 2, -1.0, 0)], RATINGS)
+    model = Als(replace(SMALL, max_iter=1, implicit=True, solver=solver)).fit(ratings)
+    for side in map(vectors_of, model.sides.values()):
+        assert side[1].any() == (best > 0) and not side[2].any()
+
+
 @pytest.mark.parametrize("variant", experiments.VARIANTS)
 def test_both_plans_of_the_weighted_solver_give_one_model(spark, matrix, variant):
     params = replace(SMALL, max_iter=1, **experiments.VARIANTS[variant])
@@ -92,6 +101,14 @@ def test_a_hot_id_is_kept_away_from_mllib(spark, matrix):
         assert als.choose_solver(hot, AlsParams()) == "weighted"
 
 
+def test_a_timestamp_in_the_rating_field_does_not_stop_a_fit(spark, tastes):
+    slip = frame(spark, [(1, 10, 1_700_000_000.0, None)], RATINGS)
+    model = Als(AlsParams(max_iter=3)).fit(tastes.union(slip))
+    users, items = vectors_of(model.users), vectors_of(model.items)
+    assert np.isfinite([*users.values(), *items.values()]).all()
+    assert users[1] @ items[10] == pytest.approx(1.7e9, rel=0.5)
+
+
 @pytest.mark.parametrize("wrong", [{"rank": 0}, {"max_iter": 0}, {"reg_param": 0}, {"solver": "x"}])
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):

@@ -51,7 +51,7 @@ def test_commands_lead_from_text_files_to_lists_and_a_report(spark, tmp_path, sm
     lines = ("::".join(map(str, row)) for row in samples.taste_ratings())
     (tmp_path / "ratings.dat").write_text("\n".join(lines))
     assert run("load {}/ratings.dat {}/loaded").first().n_loaded == 1_500
-    sizes = run("split {}/loaded/ratings {}/split --leave-one-out")
+    sizes = run("split {}/loaded/ratings {}/split --method leave-one-out")
     assert tuples(sizes) == [("test", 60), ("train", 1_440)]
     fitted = run("train {}/split/split=train {}/model --rank 3 --max-iter 2")
     assert tuples(fitted) == [("item", 30), ("user", 60)]

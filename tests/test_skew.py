@@ -21,7 +21,7 @@ def skewed(spark):
 
 
 def test_copies_of_one_row_are_spread_over_tasks(skewed, large_table_plans):
-    spread = HotKeys(skewed, ["key"]).repartition(skewed)
+    spread = HotKeys(skewed, ["key"]).repartition(skewed, 3)
     placed = spread.withColumn("task", F.spark_partition_id()).where("key = 0")
     sizes = [size for _, size in placed.groupBy("task").count().collect()]
     assert len(sizes) == 3 and sum(sizes) == 1_500 and max(sizes) < 900

@@ -6,6 +6,7 @@ import pytest
 
 from ratewright import clean, narrow
 from ratewright.operators import splits
+from ratewright.operators.core import dense_core
 from ratewright.queries import splitting, sql
 from ratewright.sources.tables import RATINGS
 from tests.compare import assert_same_rows, sql_row, sql_table
@@ -68,3 +69,35 @@ def test_weights_need_not_add_up_to_one(spark):
 def test_senseless_weights_are_refused(tastes, weights):
     with pytest.raises(ValueError):
         splits.random_split(tastes, weights)
+
+
+def test_the_stratified_split_takes_a_fifth_of_every_user(spark, odd_dir, either_plan):
+    result = splitting.stratified_split(spark, odd_dir).toArrow()
+    history = sql_table(odd_dir, f"WITH {sql.HISTORY} FROM history")
+    assert_same_rows(result.drop_columns("split"), history)
+    wrong = """
+        SELECT user_id FROM (SELECT DISTINCT user_id, item_id, split FROM result) GROUP BY user_id
+        HAVING count(*) > count(DISTINCT item_id)
+            OR count(*) FILTER (split = 'test') != count(*) // 5
+    """
+    assert sql_table(odd_dir, wrong, result=result).num_rows == 0
+
+
+def test_trimming_to_the_core_follows_a_chain_to_its_end(spark, either_plan):
+    core = [(user, item, 3.0, None) for user in (1, 2) for item in (1, 2)] * 10
+    chain = [(3, 2, 3.0, 1), (3, 3, 3.0, 1), (4, 3, 3.0, 1), (4, 4, 3.0, 1), (4, 4, 5.0, 2)]
+    trimmed = dense_core(frame(spark, core + chain, RATINGS), min_items=2, min_users=2)
+    assert tuples(trimmed) == sorted(core)
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir", "empty_dir"])
+def test_core_ratings_match_brute_force(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    trim = """
+        FROM kept QUALIFY count(DISTINCT item_id) OVER (PARTITION BY user_id) >= 20
+                      AND count(DISTINCT user_id) OVER (PARTITION BY item_id) >= 5
+    """
+    kept = sql_table(data_dir, f"WITH {sql.HISTORY} FROM history")
+    while (trimmed := sql_table(data_dir, trim, kept=kept)).num_rows < kept.num_rows:
+        kept = trimmed
+    assert_same_rows(splitting.core_ratings(spark, data_dir).toArrow(), kept)
