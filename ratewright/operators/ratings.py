@@ -31,10 +31,9 @@ def clean(ratings: DataFrame) -> DataFrame:
     return ratings.where("user_id IS NOT NULL AND item_id IS NOT NULL").where(is_finite("rating"))
 
 
-def expose(ratings: DataFrame, view: str = DATASET_VIEW) -> DataFrame:
-    """Make ratings available to SQL under the name ``view``, and return that view."""
+def expose(ratings: DataFrame, view: str = DATASET_VIEW) -> None:
+    """Make ratings available to this session's SQL under the name ``view``."""
     ratings.createOrReplaceTempView(view)
-    return ratings.sparkSession.table(view)
 
 
 def by_side(ratings: DataFrame) -> DataFrame:

@@ -154,7 +154,9 @@ def run_sweep(
     reading = f"{rating_type}-{'with' if require_ts else 'without'}-ts"
     part_for = partial(_part_name, reading, k)
     dataset = read_ratings(spark, input_path, rating_type)
-    dataset = expose(dataset if require_ts else dataset.drop("ts"))
+    if not require_ts:
+        dataset = dataset.drop("ts")
+    expose(dataset)
 
     pending = [params for params in grid.configurations() if part_for(params) not in results]
     if pending:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
 from ratewright import build_session
 from ratewright.sources.tables import RATINGS
 from tests import samples
-from tests.helpers import LARGE_TABLE_SETTINGS, frame, settings
+from tests.helpers import LARGE_TABLE_SETTINGS, Outcome, frame, settings
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +22,11 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -68,3 +75,26 @@ def empty_dir(spark, tmp_path_factory):
 def tastes(spark):
     """Clean ratings that follow tastes which a model of rank 3 can learn."""
     return frame(spark, samples.taste_ratings(), RATINGS)
+
+
+@pytest.fixture
+def outcome(outcomes_on, tables, query):
+    """The ``Outcome`` for a test that is parametrised with ``query`` and ``tables``."""
+    return outcomes_on(tables)[query].result()
+
+
+@pytest.fixture(scope="session")
+def outcomes_on(request, spark):
+    """Runs all selected queries on the named tables at once, since small jobs mostly wait."""
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if "outcome" in test.fixturenames]
+
+    @cache
+    def run(tables):
+        folder, _, large = tables.partition(" with ")
+        data_dir = request.getfixturevalue(f"{folder}_dir")
+        queries = dict.fromkeys(case["query"] for case in cases if case["tables"] == tables)
+        with settings(spark, LARGE_TABLE_SETTINGS if large else {}), ThreadPoolExecutor(6) as pool:
+            return {query: pool.submit(Outcome.of, query, spark, data_dir) for query in queries}
+
+    return run

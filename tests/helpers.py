@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import contextlib
-import io
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratewright import FactorModel
 from ratewright.operators.nearest import Vectors
+from ratewright.queries.catalog import Query
 from ratewright.sources.store import AppendTable
 
 LARGE_TABLE_SETTINGS = {
@@ -27,6 +28,24 @@ LARGE_TABLE_SETTINGS = {
 }
 
 
+class Outcome(NamedTuple):
+    """What a query returned for a data folder, and by which plan."""
+
+    data_dir: str
+    plan: str
+    table: pa.Table
+
+    @classmethod
+    def of(cls, query: Query, spark: SparkSession, data_dir: str) -> Outcome:
+        result = query(spark, data_dir)
+        return cls(data_dir, plan_of(result), result.toArrow())
+
+    @property
+    def rows(self) -> list[Row]:
+        """The rows in ascending order."""
+        return sorted(Row(**row) for row in self.table.to_pylist())
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 
@@ -94,7 +113,6 @@ def vectors_of(vectors: Vectors) -> dict[int, np.ndarray]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan, as ``explain`` prints it."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")

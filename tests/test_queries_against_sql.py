@@ -4,28 +4,13 @@ import pytest
 
 from ratewright.queries.catalog import all_queries, sql_of
 from tests.compare import assert_same_rows, sql_table
-from tests.helpers import plan_of
 
-WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
+WITH_SQL = [query for query in all_queries().values() if sql_of(query)]
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-pytestmark = pytest.mark.parametrize("query", WITH_SQL.values(), ids=WITH_SQL)
 
-
-def check(spark, query, data_dir):
-    result = query(spark, data_dir)
-    plan = plan_of(result)
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
-    assert_same_rows(result.toArrow(), sql_table(data_dir, sql_of(query)))
-
-
-def test_sample_tables(spark, query, small_dir):
-    check(spark, query, small_dir)
-
-
-def test_odd_rows_with_large_table_plans(spark, query, odd_dir, large_table_plans):
-    check(spark, query, odd_dir)
-
-
-def test_empty_tables(spark, query, empty_dir):
-    check(spark, query, empty_dir)
+@pytest.mark.parametrize("query", WITH_SQL)
+@pytest.mark.parametrize("tables", ["small", "odd", "odd with large-table plans", "empty"])
+def test_query_matches_its_sql(query, tables, outcome):
+    assert not [node for node in UNSCALABLE_NODES if node in outcome.plan]
+    assert_same_rows(outcome.table, sql_table(outcome.data_dir, sql_of(query)))

@@ -14,6 +14,10 @@ WITH {sql.HISTORY}, {sql.HOLDOUT}, warm AS (FROM holdout WHERE {WARM.format("his
 """
 
 
+def runs(query):
+    return pytest.mark.parametrize(("query", "tables"), [(query, "medium")], ids=["medium"])
+
+
 @pytest.fixture(scope="module")
 def facts(medium_dir):
     return sql_row(
@@ -44,15 +48,17 @@ def assert_beats_chance(row, lines):
     assert min(row.ndcg, row.hit_rate) > 30 / row.n_items
 
 
-def test_als_evaluate(spark, medium_dir):
-    (row,) = training.als_evaluate(spark, medium_dir).collect()
+@runs(training.als_evaluate)
+def test_als_evaluate(outcome, medium_dir):
+    (row,) = outcome.rows
     assert_beats_chance(row, line_facts(medium_dir))
     assert row[:3] == (20, 15, 0.1) and row.hit_rate == row.n_hits / row.n_users
     assert row.n_train / row.n_ratings == pytest.approx(0.8, abs=0.03)
 
 
-def test_als_grid_search(spark, medium_dir):
-    rows = sorted(training.als_grid_search(spark, medium_dir).collect())
+@runs(training.als_grid_search)
+def test_als_grid_search(outcome, medium_dir):
+    rows = outcome.rows
     assert [row[:3] for row in rows] == list(product([15, 20], [10, 15], [0.05, 0.1]))
     assert len({row.rmse for row in rows}) == 8
     lines = line_facts(medium_dir, "ts IS NOT NULL")
@@ -60,16 +66,18 @@ def test_als_grid_search(spark, medium_dir):
         assert_beats_chance(row, lines)
 
 
-def test_als_hit_rate(spark, medium_dir, facts):
-    (row,) = training.als_hit_rate(spark, medium_dir).collect()
+@runs(training.als_hit_rate)
+def test_als_hit_rate(outcome, medium_dir, facts):
+    (row,) = outcome.rows
     scorable = f"WITH {sql.LEAVE_ONE_OUT} FROM test WHERE {WARM.format('train')}"
     assert (row.n_users, row.n_train) == (facts["n_users"], facts["n_ratings"] - facts["n_users"])
     assert row.n_hits <= row.n_scorable == sql_table(medium_dir, scorable).num_rows
     assert row.hit_rate > 50 / facts["n_items"]
 
 
-def test_als_factors(spark, medium_dir, facts):
-    factors = training.als_factors(spark, medium_dir).toArrow()
+@runs(training.als_factors)
+def test_als_factors(outcome, medium_dir, facts):
+    factors = outcome.table
     fit = sql_row(
         medium_dir,
         f"""WITH {sql.HISTORY}
@@ -82,15 +90,17 @@ def test_als_factors(spark, medium_dir, facts):
     assert fit["n"] == facts["n_ratings"] and fit["rmse"] < 0.75 * facts["spread"]
 
 
-def test_als_cold_start(spark, medium_dir, facts):
-    result = training.als_cold_start(spark, medium_dir).toArrow()
+@runs(training.als_cold_start)
+def test_als_cold_start(outcome, medium_dir, facts):
+    result = outcome.table
     warm = sql_table(medium_dir, f"{WARM_HOLDOUT} SELECT user_id, item_id, rating FROM warm")
     assert_same_rows(result.drop_columns("prediction"), warm)
     error = "SELECT sqrt(avg((rating - prediction) ** 2)) AS rmse FROM result"
     assert sql_row(medium_dir, error, result=result)["rmse"] < 0.85 * facts["baseline_rmse"]
 
 
-def test_als_recommend(spark, medium_dir, facts):
+@runs(training.als_recommend)
+def test_als_recommend(outcome, medium_dir, facts):
     found = sql_row(
         medium_dir,
         f"""WITH {sql.HISTORY}
@@ -99,14 +109,15 @@ def test_als_recommend(spark, medium_dir, facts):
                (SELECT avg(rating) FROM history SEMI JOIN result USING (user_id, item_id)) AS liked
         FROM (SELECT *, prediction - lag(prediction) OVER (PARTITION BY user_id ORDER BY position)
                   AS rise FROM result)""",
-        result=training.als_recommend(spark, medium_dir).toArrow(),
+        result=outcome.table,
     )
     assert (found["n_pairs"], found["last"]) == (10 * facts["n_users"], 10)
     assert found["rise"] <= 0 and found["liked"] > facts["mean"] + 0.5
 
 
-def test_als_cross_validation(spark, medium_dir, facts):
-    rows = sorted(training.als_cross_validation(spark, medium_dir).collect())
+@runs(training.als_cross_validation)
+def test_als_cross_validation(outcome, facts):
+    rows = outcome.rows
     assert [row.fold for row in rows] == [1, 2, 3, 4, 5]
     assert sum(row.n_test for row in rows) == facts["n_ratings"]
     for row in rows:
@@ -114,16 +125,18 @@ def test_als_cross_validation(spark, medium_dir, facts):
         assert row.mean_rmse == pytest.approx(fmean(each.rmse for each in rows))
 
 
-def test_als_select_and_refit(spark, medium_dir, facts):
-    rows = training.als_select_and_refit(spark, medium_dir).collect()
+@runs(training.als_select_and_refit)
+def test_als_select_and_refit(outcome, facts):
+    rows = outcome.rows
     best, *others = sorted(rows, key=lambda row: row.validation_rmse)
     assert best.selected and best.holdout_rmse < facts["spread"]
     assert [(row.selected, row.holdout_rmse) for row in others] == [(False, None)] * 7
     assert {(r.n_ratings, r.n_holdout) for r in rows} == {(facts["n_ratings"], facts["n_scored"])}
 
 
-def test_als_repeat_spread(spark, medium_dir, facts):
-    rows = sorted(training.als_repeat_spread(spark, medium_dir).collect())
+@runs(training.als_repeat_spread)
+def test_als_repeat_spread(outcome, facts):
+    rows = outcome.rows
     assert len({row.rmse for row in rows}) == 5
     assert rows[0].overlap == 1 and all(0.5 < row.overlap < 1 for row in rows[1:])
     for row in rows:
@@ -131,24 +144,27 @@ def test_als_repeat_spread(spark, medium_dir, facts):
         assert row.rmse / 0.85 < row.baseline_rmse == pytest.approx(facts["baseline_rmse"])
 
 
-def test_als_variant_comparison(spark, medium_dir, facts):
-    rows = training.als_variant_comparison(spark, medium_dir).collect()
-    explicit, implicit, nonnegative = sorted(rows)
+@runs(training.als_variant_comparison)
+def test_als_variant_comparison(outcome, facts):
+    rows = outcome.rows
+    explicit, implicit, nonnegative = rows
     assert explicit.min_factor < 0 <= nonnegative.min_factor
     assert implicit.rmse is None and max(explicit.rmse, nonnegative.rmse) < facts["spread"]
     assert all(row.ndcg > 0.02 and row.n_scored == facts["n_scored"] for row in rows)
 
 
-def test_als_convergence(spark, medium_dir, facts):
-    rows = sorted(training.als_convergence(spark, medium_dir).collect())
+@runs(training.als_convergence)
+def test_als_convergence(outcome, facts):
+    rows = outcome.rows
     expected = [(n, facts["n_ratings"], facts["n_scored"]) for n in range(1, 16)]
     assert [row[:3] for row in rows] == expected
     assert all(before.objective > after.objective for before, after in pairwise(rows))
     assert rows[-1].train_rmse < rows[-1].holdout_rmse < facts["spread"]
 
 
-def test_als_time_backtest(spark, medium_dir):
-    result = training.als_time_backtest(spark, medium_dir).toArrow()
+@runs(training.als_time_backtest)
+def test_als_time_backtest(outcome, medium_dir):
+    result = outcome.table
     periods = " UNION ALL ".join(
         f"""(
         WITH {sql.HISTORY},
@@ -170,8 +186,9 @@ def test_als_time_backtest(spark, medium_dir):
     assert all(row["rmse"] < row["baseline_rmse"] for row in result.to_pylist())
 
 
-def test_stream_weekly_retrain(spark, medium_dir):
-    result = streams.stream_weekly_retrain(spark, medium_dir).toArrow()
+@runs(streams.stream_weekly_retrain)
+def test_stream_weekly_retrain(outcome, medium_dir):
+    result = outcome.table
     weeks = f"""
         WITH {sql.HISTORY}, {sql.MESSAGES},
         dated AS (SELECT *, date_trunc('week', received_at)::DATE AS week_start FROM messages),
@@ -208,5 +225,6 @@ def test_stream_weekly_retrain(spark, medium_dir):
         (streams.stream_online_factor_updates, []),
     ],
 )
-def test_nothing_to_train_on_gives_zero_counts_and_null_metrics(spark, empty_dir, query, expected):
-    assert sorted(map(tuple, query(spark, empty_dir).collect())) == expected
+@pytest.mark.parametrize("tables", ["empty"])
+def test_nothing_to_train_on_gives_zero_counts_and_null_metrics(outcome, expected):
+    assert outcome.rows == expected
