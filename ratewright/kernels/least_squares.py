@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,31 @@ _CELLS_PER_STRIP = 1_024
 Batches = Iterable[pa.RecordBatch]
 
 
+class Cells(NamedTuple):
+    """The rated pairs of several ids, one id after another.
+
+    Attributes:
+        sizes: For each id, how many cells it has.
+        partners: For each cell, the row of its partner in the other side's vectors.
+        counts: For each cell, its number of ratings.
+        totals: For each cell, the sum of its ratings.
+    """
+
+    sizes: np.ndarray
+    partners: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+    def transposed(self) -> tuple[np.ndarray, Cells]:
+        """The partners that occur, and the same cells as seen from their side."""
+        sizes = np.bincount(self.partners)
+        # NumPy sorts narrow integers in linear time.
+        order = np.argsort(self.partners.astype(np.min_scalar_type(len(sizes))), kind="stable")
+        owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        present = np.flatnonzero(sizes)
+        return present, Cells(sizes[present], owners[order], self.counts[order], self.totals[order])
+
+
 @dataclass(frozen=True)
 class Objective:
     """Squared error plus ``reg_param`` per rating, plus ``ridge``, times the squared length.
@@ -53,31 +79,23 @@ class Objective:
         """The length of one id's row of equations."""
         return self.rank * (self.rank + 3) // 2 + 1
 
-    def equations(self, sizes, partners, counts, totals, vectors) -> np.ndarray:
-        """One row for each run of ``sizes`` cells; ``partners`` index the cells' ``vectors``."""
-        weights = penalties = counts.astype(np.float64)
-        targets = totals
+    def equations(self, cells: Cells, vectors: np.ndarray) -> np.ndarray:
+        """One row of equations for each id of ``cells``, given its partners' ``vectors``."""
+        weights = penalties = cells.counts.astype(np.float64)
+        targets = cells.totals
         if self.implicit:
-            weights = np.maximum(totals / counts, 0)
+            weights = np.maximum(cells.totals / cells.counts, 0)
             penalties = np.sign(weights)
             targets = weights + penalties
-        rank, upper = self.rank, np.triu_indices(self.rank)
-        kept = np.append(upper[0] * rank + upper[1], rank * rank + np.arange(rank))
-        bounds = np.append(0, np.cumsum(sizes))
-        result = np.empty((len(sizes), self.width))
-        strips = np.flatnonzero(np.diff(bounds[:-1] // _CELLS_PER_STRIP, prepend=-1))
-        for first, end in pairwise([*strips, len(sizes)]):
-            cells = slice(bounds[first], bounds[end])
-            stack = vectors.take(partners[cells], axis=0)
-            weighted = np.column_stack([stack * weights[cells, None], targets[cells]]).T
-            products = np.empty((end - first, rank + 1, rank))
-            runs = pairwise((bounds[first : end + 1] - cells.start).tolist())
-            for product, (low, high) in zip(products, runs):
-                np.matmul(weighted[:, low:high], stack[low:high], out=product)
-            result[first:end, :-1] = products.reshape(end - first, -1).take(kept, axis=1)
-        diagonal = np.flatnonzero(upper[0] == upper[1])
-        result[:, diagonal] += self.reg_param * np.add.reduceat(penalties, bounds[:-1])[:, None]
-        result[:, -1] = np.add.reduceat(counts, bounds[:-1])
+        starts = np.cumsum(cells.sizes) - cells.sizes
+        rows, columns = np.triu_indices(self.rank)
+        kept = np.append(rows * self.rank + columns, self.rank**2 + np.arange(self.rank))
+        result = np.empty((len(starts), self.width))
+        for ids, products in _weighted_products(cells, vectors, weights, targets):
+            result[ids, :-1] = products.reshape(len(products), -1).take(kept, axis=1)
+        diagonal = np.flatnonzero(rows == columns)
+        result[:, diagonal] += self.reg_param * np.add.reduceat(penalties, starts)[:, None]
+        result[:, -1] = np.add.reduceat(cells.counts, starts)
         return result
 
     def background(self, vectors: np.ndarray) -> np.ndarray:
@@ -102,11 +120,30 @@ class Objective:
         return (_solve_nonnegative if self.nonnegative else np.linalg.solve)(gram, target)[..., 0]
 
 
+def _weighted_products(
+    cells: Cells, vectors: np.ndarray, weights: np.ndarray, targets: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For a few ids at a time: each one's Gram matrix, with its right-hand side as a last row."""
+    rank = vectors.shape[1]
+    bounds = np.append(0, np.cumsum(cells.sizes))
+    strips = np.flatnonzero(np.diff(bounds[:-1] // _CELLS_PER_STRIP, prepend=-1))
+    for first, end in pairwise([*strips, len(cells.sizes)]):
+        strip = slice(bounds[first], bounds[end])
+        stack = vectors.take(cells.partners[strip], axis=0)
+        weighted = np.column_stack([stack * weights[strip, None], targets[strip]]).T
+        products = np.empty((end - first, rank + 1, rank))
+        runs = pairwise((bounds[first : end + 1] - strip.start).tolist())
+        for product, (low, high) in zip(products, runs):
+            np.matmul(weighted[:, low:high], stack[low:high], out=product)
+        yield slice(first, end), products
+
+
 def _solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Solve many systems without negative elements, by block principal pivoting.
 
     All elements on the wrong side of zero change sides at once. Systems that have not settled
     after ``rank`` steps change one element at a time, which cannot cycle (Kim and Park, 2011).
+    The tolerance slowly widens, so that rounding errors cannot keep a system moving either.
     """
     rank = gram.shape[1]
     result = np.zeros_like(target)
@@ -116,15 +153,16 @@ def _solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     while len(pending):
         system = np.where(free & free.swapaxes(1, 2), gram, np.eye(rank))
         guess = result[pending] = np.linalg.solve(system, target * free)
-        tolerance = 1e-10 * np.abs(target).max(axis=1, keepdims=True)
-        wrong = np.where(free, guess < 0, gram @ guess - target < -tolerance)
+        margins = np.where(free, guess * gram.diagonal(0, 1, 2)[..., None], gram @ guess - target)
+        tolerance = 1e-10 * 2 ** (step / rank) * np.abs(target).max(axis=1, keepdims=True)
+        wrong = margins < -tolerance
         step += 1
         if step > rank:
             wrong &= wrong.cumsum(axis=1) == 1
         again = wrong.any(axis=(1, 2))
         pending, gram, target = pending[again], gram[again], target[again]
         free = (free ^ wrong)[again]
-    return np.abs(result)
+    return np.where(result > 0, result, 0.0)
 
 
 def _solved(ids, equations: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
@@ -140,13 +178,13 @@ def _sum_runs(sorted_ids, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids, rows if len(ids) == len(rows) else np.add.reduceat(rows, starts)
 
 
-def partial_equations(cells: Batches, objective: Objective) -> Iterator[pa.RecordBatch]:
+def partial_equations(batches: Batches, objective: Objective) -> Iterator[pa.RecordBatch]:
     """Reduce cells that are sorted by id, and carry their partner's vector, to equations."""
-    for batch in cells:
+    for batch in batches:
         ids, sizes = np.unique(np.asarray(batch["id"]), return_counts=True)
         counts, totals = np.asarray(batch["n"]), np.asarray(batch["total"])
-        vectors = to_matrix(batch["features"], objective.rank)
-        equations = objective.equations(sizes, np.arange(len(batch)), counts, totals, vectors)
+        cells = Cells(sizes, np.arange(len(batch)), counts, totals)
+        equations = objective.equations(cells, to_matrix(batch["features"], objective.rank))
         yield pa.record_batch({"id": ids, "equations": to_bytes(equations)})
 
 
@@ -163,14 +201,16 @@ def solve_equations(
     yield _solved(ids, equations, objective.solve(equations + background))
 
 
-def _fit_histories(histories: Batches, item_ids, items, objective: Objective) -> Iterator[tuple]:
+def _fit_histories(
+    histories: Batches, item_ids: np.ndarray, items: np.ndarray, objective: Objective
+) -> Iterator[tuple[pa.RecordBatch, Cells, np.ndarray, np.ndarray]]:
     """For each batch of whole user histories: the batch, its cells, equations and vectors."""
     background = objective.background(items)
     for batch in histories:
         sizes = list_sizes(batch["item_id"])
         partners = np.asarray(pc.index_in(batch["item_id"].flatten(), pa.array(item_ids)))
-        cells = (sizes, partners, list_values(batch["n"]), list_values(batch["total"]))
-        equations = objective.equations(*cells, items) + background
+        cells = Cells(sizes, partners, list_values(batch["n"]), list_values(batch["total"]))
+        equations = objective.equations(cells, items) + background
         yield batch, cells, equations, objective.solve(equations)
 
 
@@ -188,13 +228,7 @@ def item_equations(
     """Solve a partition's users and, in the same pass, sum their part of the items' equations."""
     result = np.zeros((len(item_ids), objective.width))
     for _, cells, _, users in _fit_histories(histories, item_ids, items, objective):
-        sizes, rated, counts, totals = cells
-        order = np.argsort(rated.astype(np.min_scalar_type(len(item_ids))), kind="stable")
-        raters = np.repeat(np.arange(len(sizes)), sizes)[order]
-        audience = np.bincount(rated)
-        touched = np.flatnonzero(audience)
-        result[touched] += objective.equations(
-            audience[touched], raters, counts[order], totals[order], users
-        )
+        rated, by_item = cells.transposed()
+        result[rated] += objective.equations(by_item, users)
         result += objective.background(users)
     yield pa.record_batch({"id": item_ids, "equations": to_bytes(result)})

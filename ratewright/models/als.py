@@ -20,8 +20,8 @@ from ratewright.models.base import Trainer
 from ratewright.models.factors import FactorModel
 from ratewright.models.matrix import RatingMatrix
 from ratewright.operators.nearest import Vectors
-from ratewright.operators.ordering import require_positive
 from ratewright.operators.splits import DEFAULT_SEED
+from ratewright.runtime.arguments import require_positive
 
 SOLVERS = ("auto", "mllib", "weighted")
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.models.base import Recommender, Trainer
-from ratewright.operators.ordering import require_positive
 from ratewright.operators.skew import lookup, table_size
+from ratewright.runtime.arguments import require_positive
 from ratewright.runtime.workspace import checkpoint
 
 

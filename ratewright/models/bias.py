@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.models.matrix import OTHER_SIDE, RatingMatrix, cells
-from ratewright.operators.frames import union_all
 from ratewright.operators.nearest import Vectors
-from ratewright.operators.ordering import require_positive
+from ratewright.runtime.arguments import require_positive
+from ratewright.runtime.frames import union_all
 
 
 @dataclass(frozen=True)

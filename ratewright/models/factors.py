@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.vectors import dot
 from ratewright.models.base import Recommender
-from ratewright.operators.frames import union_all
 from ratewright.operators.grid import grid
 from ratewright.operators.nearest import Vectors, best_partners, partner_positions
 from ratewright.operators.ratings import PAIR
 from ratewright.operators.scores import DEFAULT_K
+from ratewright.runtime.frames import union_all
 from ratewright.runtime.threads import map_concurrently, run_concurrently
 from ratewright.sources.tables import table_path, write_table
 

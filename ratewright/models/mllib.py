@@ -21,6 +21,8 @@ from ratewright.runtime.workspace import checkpoint
 
 _MIN_BLOCK_RATINGS = 32_000
 _MAX_BLOCK_RATINGS = 4_000_000
+# MLlib packs the block of an id and its place there into 32 bits.
+_MAX_IDS = 2**30
 # Far beyond this, rounding swallows the regularisation and MLlib's Cholesky solver gives up.
 _MAX_MAGNITUDE = 1e5
 
@@ -36,7 +38,8 @@ def n_blocks(matrix: RatingMatrix) -> int:
 
 def suits(matrix: RatingMatrix) -> bool:
     """Whether MLlib can cope: it keeps all ratings of an id in one block, however many."""
-    if matrix.magnitude > _MAX_MAGNITUDE:
+    most_ids = max(size.n_ids for size in matrix.sizes.values())
+    if most_ids > _MAX_IDS or matrix.magnitude > _MAX_MAGNITUDE:
         return False
     half_a_block = matrix.n_ratings / n_blocks(matrix) / 2
     busiest = max(size.busiest for size in matrix.sizes.values())

@@ -11,12 +11,12 @@ from ratewright.functions.draws import bucket
 from ratewright.functions.numeric import in_units
 from ratewright.kernels import cooccurrence
 from ratewright.models.base import Recommender, Trainer
-from ratewright.operators.frames import only_row
 from ratewright.operators.nearest import SIMILARITY_DECIMALS
 from ratewright.operators.ordering import top_per_group
 from ratewright.operators.profiles import approximate_size
 from ratewright.operators.ratings import PAIR
 from ratewright.operators.skew import HotKeys, lookup, table_size
+from ratewright.runtime.frames import only_row
 from ratewright.runtime.limits import Limits, pieces, shuffle_width
 from ratewright.runtime.workspace import checkpoint
 
@@ -95,8 +95,9 @@ class Baskets:
         idle_cores = self.spark.sparkContext.defaultParallelism // self.n_shards
         needed = pieces(size["n_items"], min(side, _MAX_BLOCK_ITEMS))
         self.n_blocks = max(needed, math.isqrt(idle_cores))
-        lists = ratings.groupBy("user_id", bucket("item_id", self.n_blocks).alias("block"))
-        self.table = checkpoint(lists.agg(F.collect_set("item_id").alias("items")))
+        pairs = ratings.select(*PAIR).distinct()
+        lists = pairs.groupBy("user_id", bucket("item_id", self.n_blocks).alias("block"))
+        self.table = checkpoint(lists.agg(F.collect_list("item_id").alias("items")))
 
     def pairs(self) -> DataFrame:
         """The distinct pairs of user and item."""

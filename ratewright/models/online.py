@@ -13,7 +13,7 @@ from ratewright.models.alternation import solve_side
 from ratewright.models.factors import FactorModel
 from ratewright.models.matrix import OTHER_SIDE, RatingMatrix, cells
 from ratewright.operators.nearest import Vectors
-from ratewright.operators.ordering import require_positive
+from ratewright.runtime.arguments import require_positive
 from ratewright.runtime.workspace import checkpoint
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ratewright.operators.ordering import require_positive
 from ratewright.operators.ratings import PAIR, by_side
 from ratewright.operators.skew import lookup, table_size
+from ratewright.runtime.arguments import require_positive
 from ratewright.runtime.workspace import checkpoint, new_folder
 from ratewright.sources.tables import write_table
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.operators.frames import only_row
 from ratewright.operators.profiles import approximate_size
 from ratewright.operators.tiles import MIN_LISTED_CELLS, Tiling
+from ratewright.runtime.frames import only_row
 
 
 def grid(users: DataFrame, items: DataFrame, n_users: int, n_items: int) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.ranking import as_doubles, listed_items
-from ratewright.operators.frames import union_all
 from ratewright.operators.scores import DEFAULT_K
+from ratewright.runtime.frames import union_all
 
 
 def including(ranked: DataFrame, users: DataFrame) -> DataFrame:
@@ -52,10 +52,11 @@ def recommended_ids(lists: DataFrame) -> DataFrame:
 def relevant_ids(test: DataFrame) -> DataFrame:
     """Each user's distinct test items as ascending doubles, the labels for ``RankingEvaluator``.
 
-    Repeats are dropped before the shuffle, so a task holds no more for a user than their row of
+    Repeats are dropped first, spread by pair, so a task gets no more for a user than their row of
     the result. The library's own metrics join on pairs and never build these lists.
     """
-    lists = test.groupBy("user_id").agg(F.sort_array(F.collect_set("item_id")).alias("ids"))
+    pairs = test.select("user_id", "item_id").distinct()
+    lists = pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("item_id")).alias("ids"))
     return lists.select(
         "user_id",
         as_doubles(F.col("ids")).alias("item_ids"),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ratewright.functions.numeric import in_units
 from ratewright.functions.vectors import is_nonzero, unit
 from ratewright.kernels import scoring
-from ratewright.operators.ordering import require_positive, top_per_group
+from ratewright.operators.ordering import top_per_group
 from ratewright.operators.skew import HotKeys, lookup, table_size
 from ratewright.operators.tiles import Tiling
+from ratewright.runtime.arguments import require_positive
 from ratewright.runtime.workspace import checkpoint
 
 # Similarities that agree to this many decimals count as tied.

@@ -9,21 +9,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.operators.frames import only_row
 from ratewright.operators.skew import HotKeys
+from ratewright.runtime.arguments import require_positive
+from ratewright.runtime.frames import only_row
 from ratewright.runtime.limits import pieces
 from ratewright.runtime.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
 
-def require_positive(**values: float) -> None:
-    """Raise a ``ValueError`` that names the first argument which is not above zero."""
-    for name, value in values.items():
-        if not value > 0:
-            raise ValueError(f"{name} must be positive, not {value}")
-
-
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position`` from 1.
 

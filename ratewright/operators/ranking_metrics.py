@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.ranking import discount, ideal_dcg
-from ratewright.operators.frames import union_all
 from ratewright.operators.ordering import top_per_group
 from ratewright.operators.ratings import PAIR, best_per_pair
+from ratewright.runtime.frames import union_all
 
 
 def hit_pairs(ranked: DataFrame, test: DataFrame) -> DataFrame:

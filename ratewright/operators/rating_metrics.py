@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.draws import poisson, uniform
 from ratewright.functions.numeric import half_star_below, root_mean_square
-from ratewright.operators.ordering import require_positive
 from ratewright.operators.splits import DEFAULT_SEED
+from ratewright.runtime.arguments import require_positive
 
 ERROR = "rating - double(prediction)"
 

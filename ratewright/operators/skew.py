@@ -55,7 +55,7 @@ class HotKeys:
         return self._shards is not None
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the hot keys, and all others."""
+        """The rows of the hot keys, of which there must be some, and all other rows."""
         hot = rows.join(self._shards, self.key, "left_semi")
         return hot, rows.join(self._shards, self.key, "left_anti")
 

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.draws import uniform
-from ratewright.operators.ordering import number_per_group, require_positive, top_per_group
+from ratewright.operators.ordering import number_per_group, top_per_group
 from ratewright.operators.ratings import PAIR
 from ratewright.operators.skew import lookup
+from ratewright.runtime.arguments import require_positive
 from ratewright.runtime.workspace import checkpoint
 from ratewright.sources.tables import write_table
 

@@ -47,16 +47,18 @@ class Tiling:
 
         Args:
             pairs: Marked cells as two columns, ``key`` and a right id, repeats allowed. Each copy
-                of a row gets the right ids that are marked in its own tile, as ``paired``. That
-                list is no longer than the tile's side, however busy the id is.
+                of a row gets the right ids that are marked in its own tile, as ``paired``.
+                Repeats are dropped first, spread by pair, so even a hot id's lists are built from
+                no more rows than a tile is wide.
         """
         copies = self._copied(rows, key, "_column", self.n_columns)
         if pairs is None:
             copies = copies.withColumn("paired", F.lit(None).cast("array<bigint>"))
         else:
             (partner,) = (name for name in pairs.columns if name != key)
-            marked = pairs.groupBy(key, bucket(partner, self.n_columns).alias("_column"))
-            marked = marked.agg(F.collect_set(partner).alias("paired"))
+            column = bucket(partner, self.n_columns).alias("_column")
+            marked = pairs.distinct().groupBy(key, column)
+            marked = marked.agg(F.collect_list(partner).alias("paired"))
             copies = copies.join(marked.hint("merge"), [key, "_column"], "left")
         return self._placed(copies.withColumn("_row", bucket(key, self.n_rows)))
 

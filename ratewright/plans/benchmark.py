@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.models.als import AlsParams, fit_in_stages
 from ratewright.models.factors import FactorModel
 from ratewright.models.matrix import RatingMatrix
-from ratewright.operators.frames import local_frame, only_row, side_by_side
 from ratewright.operators.profiles import matrix_size
 from ratewright.operators.ranking_metrics import hit_rate, mean_ndcg
 from ratewright.operators.rating_metrics import rmse
@@ -26,6 +25,7 @@ from ratewright.operators.splits import (
     sides,
     store_split,
 )
+from ratewright.runtime.frames import local_frame, only_row, side_by_side
 from ratewright.runtime.threads import map_concurrently, run_concurrently
 from ratewright.runtime.workspace import checkpoint, new_folder
 from ratewright.sources.store import AppendTable
@@ -178,8 +178,11 @@ def _part_name(reading: str, k: int, params: AlsParams) -> str:
 
 
 def _report_split(benchmark: Benchmark, path: str, part: str) -> None:
+    """Store the split's sizes. A resumed run must find the same, or its rows would not compare."""
     sizes = benchmark.split_sizes()
     log.info("leave-one-out split: %(train)d training rows, %(test)d held out", sizes)
-    rows = [{"split": side, "n_rows": n_rows} for side, n_rows in sizes.items()]
     table = AppendTable(benchmark.spark, path, SPLIT_SIZES_SCHEMA)
+    if part in table and dict(table.read([part]).collect()) != sizes:
+        raise ValueError("the input has changed since this sweep began; use a new output folder")
+    rows = [{"split": side, "n_rows": n_rows} for side, n_rows in sizes.items()]
     table.add(part, local_frame(benchmark.spark, rows, SPLIT_SIZES_SCHEMA))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ratewright.functions.draws import uniform
 from ratewright.functions.numeric import power_of_two_below, root_mean_square
 from ratewright.models.factors import FactorModel
-from ratewright.operators.frames import local_frame, only_row, side_by_side
 from ratewright.operators.ranking_metrics import hit_rate, mean_ndcg, with_hit
 from ratewright.operators.rating_metrics import ERROR, rmse
 from ratewright.operators.ratings import PAIR, favourites
 from ratewright.operators.scores import DEFAULT_K
 from ratewright.operators.splits import DEFAULT_SEED
+from ratewright.runtime.frames import local_frame, only_row, side_by_side
 from ratewright.runtime.threads import run_concurrently
 from ratewright.runtime.workspace import checkpoint
 from ratewright.sources.store import KeyedTable

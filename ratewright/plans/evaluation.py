@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ratewright.models.base import Recommender, Trainer
 from ratewright.models.factors import FactorModel
-from ratewright.operators.frames import union_all
 from ratewright.operators.grid import grid
 from ratewright.operators.ranking_metrics import hit_rate
 from ratewright.operators.ratings import PAIR, clean, narrow
 from ratewright.operators.scores import DEFAULT_K, top_k, usable
 from ratewright.operators.splits import Sides, leave_one_out, sides, store_split
+from ratewright.runtime.frames import union_all
 from ratewright.runtime.threads import map_concurrently
 from ratewright.runtime.workspace import new_folder
 

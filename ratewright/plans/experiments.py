@@ -21,8 +21,7 @@ from ratewright.models.alternation import Step
 from ratewright.models.bias import fit_biases
 from ratewright.models.factors import FactorModel
 from ratewright.models.matrix import RatingMatrix
-from ratewright.operators.frames import local_frame, only_row, side_by_side
-from ratewright.operators.ordering import exact_percentiles, require_positive
+from ratewright.operators.ordering import exact_percentiles
 from ratewright.operators.ranking_metrics import mean_ndcg
 from ratewright.operators.rating_metrics import rmse, rmse_against_constant
 from ratewright.operators.ratings import PAIR, narrow
@@ -30,6 +29,8 @@ from ratewright.operators.scores import DEFAULT_K
 from ratewright.operators.splits import random_split, sides, with_fold
 from ratewright.plans.benchmark import ParamGrid, shared_runs
 from ratewright.plans.training import save_with_params
+from ratewright.runtime.arguments import require_positive
+from ratewright.runtime.frames import local_frame, only_row, side_by_side
 from ratewright.runtime.threads import map_concurrently
 from ratewright.runtime.workspace import checkpoint
 

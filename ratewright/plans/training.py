@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from ratewright.models import als
 from ratewright.models.als import Als, AlsParams
 from ratewright.models.factors import FactorModel
-from ratewright.operators.frames import local_frame
 from ratewright.operators.lists import to_lists
 from ratewright.operators.nearest import Vectors
 from ratewright.operators.ratings import narrow, of_users
 from ratewright.operators.scores import DEFAULT_K
+from ratewright.runtime.frames import local_frame
 from ratewright.sources.tables import table_path, write_table
 
 PARAMS_SCHEMA = """

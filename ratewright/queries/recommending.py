@@ -8,12 +8,12 @@ from ratewright.functions.ranking import listed_items
 from ratewright.models import fallback
 from ratewright.models.shortlists import approximate_recommend
 from ratewright.operators import grid, lists
-from ratewright.operators.frames import union_all
 from ratewright.operators.nearest import most_similar
 from ratewright.operators.scores import DEFAULT_K
 from ratewright.plans.maintenance import ServedLists
 from ratewright.plans.training import publish_recommendations
 from ratewright.queries import inputs, sql
+from ratewright.runtime.frames import union_all
 from ratewright.runtime.workspace import new_folder
 from ratewright.sources.tables import read_table
 

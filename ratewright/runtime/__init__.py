@@ -1 +1 @@
-"""What every job needs from its session: size limits, a shared folder and threads."""
+"""What every job needs around it: size limits, a shared folder, threads and small helpers."""

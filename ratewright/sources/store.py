@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratewright.operators.frames import local_frame
+from ratewright.runtime.frames import local_frame
 
 
 class AppendTable:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ratewright.functions.dates import day_start, utc_date
 from ratewright.functions.ranking import listed_items
 from ratewright.models.factors import FactorModel
-from ratewright.operators.frames import only_row, union_all
 from ratewright.operators.rating_metrics import ERROR
 from ratewright.operators.scores import DEFAULT_K
 from ratewright.operators.skew import lookup, table_size
+from ratewright.runtime.frames import only_row, union_all
 from ratewright.sources.store import AppendTable, KeyedTable
 from ratewright.streaming.state import KeyedJob
 
@@ -47,7 +47,10 @@ class ServedHitRate(KeyedJob):
     A message counts only if the user's list was already being served when it was received.
     """
 
-    schema = "received_date date, n_messages bigint, n_users bigint, n_hits bigint, hit_rate double"
+    schema = """
+        received_date date, n_messages bigint, n_users bigint, n_hits bigint, hit_rate double,
+        first_batch bigint
+    """
     key = ["received_date"]
 
     def __init__(self, spark: SparkSession, output_path: str, lists: DataFrame, k: int = DEFAULT_K):
@@ -58,7 +61,7 @@ class ServedHitRate(KeyedJob):
         self._visits = AppendTable(
             spark,
             f"{output_path}/visits",
-            "received_date date, user_id bigint, n_messages bigint, hit boolean",
+            "received_date date, user_id bigint, n_messages bigint, hit boolean, batch bigint",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,24 +75,33 @@ class ServedHitRate(KeyedJob):
                 F.expr("count_if(array_contains(shown, item_id)) > 0 AS hit"),
             )
         )
-        self._visits.add(batch_id, visits)
-        dates = ["min(received_date) AS first", "max(received_date) AS last"]
-        span = only_row(self._visits.read([batch_id]).selectExpr(*dates))
-        days = (
-            self._visits.read()
-            .where(F.col("received_date").between(span["first"], span["last"]))
-            .groupBy("received_date", "user_id")
-            .agg(F.sum("n_messages").alias("n_messages"), F.bool_or("hit").alias("hit"))
-            .groupBy("received_date")
-            .agg(
-                F.expr("sum(n_messages) AS n_messages"),
-                F.expr("count(*) AS n_users"),
-                F.expr("count_if(hit) AS n_hits"),
-                F.expr("count_if(hit) / count(*) AS hit_rate"),
-            )
+        self._visits.add(batch_id, visits.withColumn("batch", F.lit(batch_id)))
+        users = self._visits_on_days_of(batch_id).groupBy("received_date", "user_id")
+        users = users.agg(
+            F.sum("n_messages").alias("n_messages"),
+            F.bool_or("hit").alias("hit"),
+            F.min("batch").alias("batch"),
+        )
+        days = users.groupBy("received_date").agg(
+            F.expr("sum(n_messages) AS n_messages"),
+            F.expr("count(*) AS n_users"),
+            F.expr("count_if(hit) AS n_hits"),
+            F.expr("count_if(hit) / count(*) AS hit_rate"),
+            F.expr("min(batch) AS first_batch"),
         )
         self.table.upsert(days, batch_id)
 
+    def result(self) -> DataFrame:
+        return super().result().drop("first_batch")
+
+    def _visits_on_days_of(self, batch_id: int) -> DataFrame:
+        """All visits on the days that a batch spans, read from the first batch that had any."""
+        dates = ["min(received_date) AS first", "max(received_date) AS last"]
+        span = only_row(self._visits.read([batch_id]).selectExpr(*dates))
+        in_span = F.col("received_date").between(span["first"], span["last"])
+        begun = [day.first_batch for day in self.table.read().where(in_span).collect()]
+        return self._visits.read(range(min(begun, default=batch_id), batch_id + 1)).where(in_span)
+
 
 def _added_to(table: KeyedTable, increments: DataFrame, batch_id: int) -> DataFrame:
     """The table's totals before a batch plus that batch's increments, for the keys it touches."""

@@ -28,6 +28,8 @@ class OnlineFactors(KeyedJob):
         self.inertia = inertia
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id in self.table:
+            return
         moved = adjust(self.model(), batch, self.inertia).factors()
         counted = moved.join(self.table.read().select(*self.key, "n_messages"), self.key, "left")
         n_messages = F.expr("coalesce(n_messages, 0) + n_ratings")

@@ -13,10 +13,10 @@ from ratewright.models import als
 from ratewright.models.als import AlsParams
 from ratewright.models.factors import FactorModel
 from ratewright.models.matrix import RatingMatrix
-from ratewright.operators.frames import local_frame
 from ratewright.operators.ratings import narrow
 from ratewright.plans.experiments import errors_on
 from ratewright.plans.training import save_with_params
+from ratewright.runtime.frames import local_frame
 from ratewright.runtime.threads import map_concurrently
 from ratewright.sources.store import AppendTable
 from ratewright.sources.tables import FEED
@@ -53,7 +53,7 @@ class WeeklyRetraining(KeyedJob):
         self.messages.add(batch_id, batch.withColumn("week_start", utc_monday("received_at")))
         arrived = self.messages.read([batch_id]).select("week_start").distinct()
         touched = {row.week_start for row in arrived.collect()}
-        if not touched:
+        if not touched or batch_id in self.table:
             return
         known = {row.week_start: row for row in self.table.read().collect()}
         still_valid = {week: row for week, row in known.items() if week <= min(touched)}

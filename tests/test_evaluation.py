@@ -102,6 +102,11 @@ def test_a_stopped_sweep_fits_only_what_is_missing(spark, files, tmp_path, monke
         assert tuples(run_sweep(spark, files, output, grid), "max_iter") == [(1,), (2,)]
     assert fitted == [2]
 
+    with open(files, "a") as lines:
+        lines.write("\n1::2::3::4")
+    with pytest.raises(ValueError, match="input has changed"):
+        run_sweep(spark, files, output, ParamGrid([2], [3], [0.1]))
+
 
 def test_selection_saves_the_winner_with_its_settings(spark, tastes, tmp_path):
     holdout = frame(spark, samples.taste_ratings(seed=1), RATINGS)

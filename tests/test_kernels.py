@@ -94,7 +94,7 @@ def test_nonnegative_solutions_meet_the_optimality_conditions():
     ratings = rng.normal(size=len(vectors))
     objective = least_squares.Objective(rank, reg_param, nonnegative=True)
     cells = (np.full(n_ids, n_cells), np.arange(len(vectors)), np.ones(len(vectors)), ratings)
-    solved = objective.solve(objective.equations(*cells, vectors))
+    solved = objective.solve(objective.equations(least_squares.Cells(*cells), vectors))
     design = vectors.reshape(n_ids, n_cells, rank)
     errors = np.einsum("icr,ir->ic", design, solved) - ratings.reshape(n_ids, n_cells)
     gradient = np.einsum("icr,ic->ir", design, errors) + reg_param * n_cells * solved
