@@ -12,6 +12,7 @@ from ratewright.operators.grid import grid
 from ratewright.operators.nearest import Vectors, best_partners, partner_positions
 from ratewright.operators.ratings import PAIR
 from ratewright.operators.scores import DEFAULT_K
+from ratewright.operators.skew import HotKeys
 from ratewright.runtime.frames import union_all
 from ratewright.runtime.threads import map_concurrently, run_concurrently
 from ratewright.sources.tables import table_path, write_table
@@ -82,7 +83,9 @@ class FactorModel(Recommender):
     def with_vectors(self, pairs: DataFrame, keep_cold: bool = False) -> DataFrame:
         """Add ``user_vector``, ``item_vector`` and ``prediction`` to each row."""
         how = "left" if keep_cold else "inner"
-        rows = self.items.attach(self.users.attach(pairs, "user_vector", how), "item_vector", how)
+        rows = pairs
+        for side, vectors in self.sides.items():
+            rows = vectors.attach(rows, f"{side}_vector", how, HotKeys(pairs, [vectors.key]))
         prediction = dot("user_vector", "item_vector", self.rank).alias("prediction")
         return rows.select(*pairs.columns, "user_vector", "item_vector", prediction)
 

@@ -38,8 +38,7 @@ def n_blocks(matrix: RatingMatrix) -> int:
 
 def suits(matrix: RatingMatrix) -> bool:
     """Whether MLlib can cope: it keeps all ratings of an id in one block, however many."""
-    most_ids = max(size.n_ids for size in matrix.sizes.values())
-    if most_ids > _MAX_IDS or matrix.magnitude > _MAX_MAGNITUDE:
+    if _most_ids(matrix) > _MAX_IDS or matrix.magnitude > _MAX_MAGNITUDE:
         return False
     half_a_block = matrix.n_ratings / n_blocks(matrix) / 2
     busiest = max(size.busiest for size in matrix.sizes.values())
@@ -49,15 +48,15 @@ def suits(matrix: RatingMatrix) -> bool:
 def fit(matrix: RatingMatrix, objective: Objective, max_iter: int, seed: int) -> FactorModel:
     """Number the ids compactly, fit, and put the ids back."""
     index = matrix.layout(_index)
-    rows = matrix.ratings
+    ratings = matrix.ratings
     if objective.implicit:
-        rows = cells(matrix).selectExpr(*PAIR, "total / n AS rating").where("rating > 0")
-    codes = {}
+        ratings = cells(matrix).selectExpr(*PAIR, "total / n AS rating").where("rating > 0")
+    rows, codes = ratings, {}
     for side, size in matrix.sizes.items():
         codes[side] = index.where(f"side = '{side}'").selectExpr(
             f"id AS {side}_id", f"dense_id AS {side}", "n_ratings"
         )
-        numbers, hot = codes[side].drop("n_ratings"), HotKeys(rows, [f"{side}_id"], size.busiest)
+        numbers, hot = codes[side].drop("n_ratings"), HotKeys(ratings, [f"{side}_id"], size.busiest)
         rows = lookup(rows, numbers, hot.key, table_bytes=table_size(size.n_ids, 1), hot=hot)
     fitted = ALS(
         rank=objective.rank,
@@ -82,4 +81,8 @@ def fit(matrix: RatingMatrix, objective: Objective, max_iter: int, seed: int) ->
 
 
 def _index(matrix: RatingMatrix) -> DataFrame:
-    return number_ids(matrix.ids.select("side", "id", "n_ratings"))
+    return number_ids(matrix.ids.select("side", "id", "n_ratings"), largest_side=_most_ids(matrix))
+
+
+def _most_ids(matrix: RatingMatrix) -> int:
+    return max(size.n_ids for size in matrix.sizes.values())

@@ -16,18 +16,21 @@ def distinct_ids(ratings: DataFrame) -> DataFrame:
     return by_side(ratings.select(*PAIR)).distinct()
 
 
-def number_ids(ids: DataFrame, index: DataFrame | None = None) -> DataFrame:
+def number_ids(
+    ids: DataFrame, index: DataFrame | None = None, largest_side: int | None = None
+) -> DataFrame:
     """Add ``dense_id`` to rows with distinct ``side`` and ``id``, ascending on each side.
 
     With an existing ``index``, only the ids that it lacks are returned, and they continue its
     numbering. Running out of 32-bit numbers is an error rather than a collision.
     """
+    new = ids if index is None else ids.join(index, ["side", "id"], "left_anti")
+    numbered = number_per_group(new, ["side"], ["id"], largest_side)
     if index is None:
-        numbered = number_per_group(ids, ["side"], ["id"]).withColumn("taken", F.lit(0))
+        numbered = numbered.withColumn("taken", F.lit(0))
     else:
-        new = ids.join(index, ["side", "id"], "left_anti")
-        taken = F.broadcast(index.groupBy("side").agg(F.count("*").alias("taken")))
-        numbered = number_per_group(new, ["side"], ["id"]).join(taken, "side", "left")
+        taken = index.groupBy("side").agg(F.count("*").alias("taken"))
+        numbered = numbered.join(F.broadcast(taken), "side", "left")
     dense_id = "try_cast(coalesce(taken, 0) + position - 1 AS int)"
     overflow = "raise_error('more ids than 32 bits can number')"
     return numbered.selectExpr(*ids.columns, f"coalesce({dense_id}, {overflow}) AS dense_id")

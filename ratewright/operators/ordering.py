@@ -32,12 +32,15 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -
     return numbered.where(f"position <= {k}").withColumn("position", F.expr("int(position)"))
 
 
-def number_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+def number_per_group(
+    rows: DataFrame, group: Sequence[str], order: Order, largest: int | None = None
+) -> DataFrame:
     """Add each row's ``position`` in its group, from 1 and without gaps.
 
-    Ordinary groups go through a window. Hot groups are sorted across many tasks.
+    Ordinary groups go through a window. Hot groups are sorted across many tasks. ``largest`` is
+    the size of the largest group, if known, and may save the search for hot ones.
     """
-    hot_keys = HotKeys(rows, group)
+    hot_keys = HotKeys(rows, group, largest)
     if hot_keys:
         hot, ordinary = hot_keys.separate(rows)
         hot = number_rows(hot, [*group, *order])

@@ -59,6 +59,7 @@ class Tiling:
             column = bucket(partner, self.n_columns).alias("_column")
             marked = pairs.distinct().groupBy(key, column)
             marked = marked.agg(F.collect_list(partner).alias("paired"))
+            # Spark cannot tell how long the lists are, and must not broadcast them.
             copies = copies.join(marked.hint("merge"), [key, "_column"], "left")
         return self._placed(copies.withColumn("_row", bucket(key, self.n_rows)))
 

@@ -8,9 +8,9 @@ from ratewright.models.factors import FactorModel
 from ratewright.operators.nearest import Vectors
 from ratewright.operators.ratings import clean
 from ratewright.runtime.workspace import new_folder
+from ratewright.sources.streams import stream_feed
 from ratewright.sources.tables import read_table, table_path
 from ratewright.sources.text import restore_files
-from ratewright.streaming.job import stream_feed
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.queries import inputs, sql
 from ratewright.runtime.workspace import new_folder
+from ratewright.sources.streams import stream_lines
 from ratewright.sources.tables import read_table
-from ratewright.sources.text import stream_lines
 from ratewright.streaming.loading import LineLoader
 from ratewright.streaming.monitoring import DailyRmse, ServedHitRate
 from ratewright.streaming.online import OnlineFactors

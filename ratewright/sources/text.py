@@ -37,18 +37,11 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_name`` (a full URI) and ``line`` for all files at or below ``paths``."""
-    return _with_file_name(spark.read.text(paths, recursiveFileLookup=True))
+    return with_file_name(spark.read.text(paths, recursiveFileLookup=True))
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The same as a stream of the files that land in ``folder``, ``max_files`` at a time."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_file_name(reader.text(folder))
-
-
-def _with_file_name(text: DataFrame) -> DataFrame:
+def with_file_name(text: DataFrame) -> DataFrame:
+    """A text scan as ``file_name`` and ``line``."""
     return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the feed, and exactly-once delivery into stored tables."""
+"""What all streaming jobs share: exactly-once delivery into stored tables."""
 
 from __future__ import annotations
 
@@ -6,28 +6,29 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewright.operators.ratings import clean
 from ratewright.runtime.workspace import checkpoint
-from ratewright.sources.tables import FEED
+from ratewright.sources.store import KeyedTable
 
 
-def stream_feed(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The rating messages in the Parquet files at ``path``, ``max_files`` at a time."""
-    reader = spark.readStream.schema(FEED).option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+def clean_messages(feed: DataFrame, remember: str | None = None) -> DataFrame:
+    """Each clean message once, from a stream or a table. No message is too late to count.
 
+    A stream keeps the ids in its state store, which should be RocksDB on a long feed.
 
-def clean_messages(feed: DataFrame) -> DataFrame:
-    """Each clean message once, from a stream or a table.
-
-    There is no watermark, because no message is too late to count. A stream therefore keeps one
-    id for each message in its state store, which should be RocksDB on a long feed.
+    Args:
+        remember: For a queue that promises to redeliver only within some time, such as "7 days":
+            forget an id that long after it was first read. By default, ids are kept for good.
     """
-    return clean(feed).dropDuplicates(["message_id"])
+    if remember is None:
+        return clean(feed).dropDuplicates(["message_id"])
+    # The watermark follows the time of reading, so it expires ids but never rejects a message.
+    stamped = clean(feed).withColumn("read_at", F.current_timestamp())
+    fresh = stamped.withWatermark("read_at", remember).dropDuplicatesWithinWatermark(["message_id"])
+    return fresh.drop("read_at")
 
 
 class StreamJob(ABC):
@@ -37,19 +38,13 @@ class StreamJob(ABC):
     the same rows and the same number. Tables store each number once, so no row is lost or doubled.
     """
 
-    stateful: ClassVar[bool] = True
-
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark = spark
         self.output_path = output_path
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """The streaming part of the job. By default, each clean message once."""
-        return clean_messages(source)
-
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of what ``prepare`` emits. A repeated call must change nothing."""
+        """Store one batch. A repeated call must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -59,7 +54,7 @@ class StreamJob(ABC):
         """Start the job: every ``interval``, such as "1 minute", or else until it has caught up."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
-            self.prepare(source)
+            self._stream(source)
             .writeStream.outputMode("update")
             .foreachBatch(self._deliver)
             .option("checkpointLocation", f"{self.output_path}/checkpoint")
@@ -76,7 +71,40 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def _stream(self, source: DataFrame) -> DataFrame:
+        return source
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+
+
+class FeedJob(StreamJob):
+    """A job that keeps one keyed table from the feed's ``clean_messages``."""
+
+    schema: ClassVar[str]
+    key: ClassVar[list[str]]
+
+    def __init__(self, spark: SparkSession, output_path: str, *, remember: str | None = None):
+        super().__init__(spark, output_path)
+        self.remember = remember
+        self.table = KeyedTable(spark, f"{output_path}/table", self.schema, self.key)
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        """What ``process`` receives: the updates of a streaming aggregation, or the messages."""
+        return messages
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("version")
+
+    def _stream(self, source: DataFrame) -> DataFrame:
+        return self.aggregate(clean_messages(source, self.remember))
+
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves a stream's state only while its batch is computed in full. So it is computed
-        # here, once, even if ``process`` finds that an earlier attempt has stored it already.
-        self.process(checkpoint(batch) if self.stateful else batch, batch_id)
+        # here, once, even if an earlier attempt has stored it already.
+        batch = checkpoint(batch)
+        if batch_id not in self.table:
+            self.process(batch, batch_id)

@@ -9,18 +9,15 @@ from ratewright.streaming.job import StreamJob
 
 
 class LineLoader(StreamJob):
-    """Turns ``sources.text.stream_lines`` into the same tables that the batch loader fills."""
+    """Turns ``sources.streams.stream_lines`` into the same tables that the batch loader fills.
 
-    stateful = False
+    Every file is read once. A line that the files repeat is loaded as often as it occurs.
+    """
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
         self.target = LoadTarget(spark, output_path)
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """Lines pass as they are: one that a file repeats is meant to be loaded again."""
-        return source
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.target.add(batch, batch_id)
 

@@ -13,17 +13,17 @@ from ratewright.operators.scores import DEFAULT_K
 from ratewright.operators.skew import lookup, table_size
 from ratewright.runtime.frames import only_row, union_all
 from ratewright.sources.store import AppendTable, KeyedTable
-from ratewright.streaming.state import KeyedJob
+from ratewright.streaming.job import FeedJob
 
 
-class DailyRmse(KeyedJob):
+class DailyRmse(FeedJob):
     """A model's RMSE and its number of cold messages, for each day of the sender's clock."""
 
     schema = "day_start bigint, n_scored bigint, n_cold bigint, rmse double, squares double"
     key = ["day_start"]
 
-    def __init__(self, spark: SparkSession, output_path: str, model: FactorModel):
-        super().__init__(spark, output_path)
+    def __init__(self, spark: SparkSession, output_path: str, model: FactorModel, **options):
+        super().__init__(spark, output_path, **options)
         self.model = model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +41,7 @@ class DailyRmse(KeyedJob):
         return super().result().drop("squares")
 
 
-class ServedHitRate(KeyedJob):
+class ServedHitRate(FeedJob):
     """Each UTC day's share of active users who rated one of the first ``k`` items shown to them.
 
     A message counts only if the user's list was already being served when it was received.
@@ -53,8 +53,10 @@ class ServedHitRate(KeyedJob):
     """
     key = ["received_date"]
 
-    def __init__(self, spark: SparkSession, output_path: str, lists: DataFrame, k: int = DEFAULT_K):
-        super().__init__(spark, output_path)
+    def __init__(
+        self, spark: SparkSession, output_path: str, lists: DataFrame, k: int = DEFAULT_K, **options
+    ):
+        super().__init__(spark, output_path, **options)
         shown = listed_items("recommendations", k).alias("shown")
         self._lists = lists.select("user_id", "served_at", shown)
         self._lists_size = table_size(lists.count(), k + 1)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ratewright.models.factors import FactorModel
 from ratewright.models.online import adjust
-from ratewright.streaming.state import KeyedJob
+from ratewright.streaming.job import FeedJob
 
 
-class OnlineFactors(KeyedJob):
+class OnlineFactors(FeedJob):
     """Adjusts the vectors of each batch's users and items; see ``models.online.adjust``.
 
     The table holds only the vectors that have moved, with the number of messages behind each.
@@ -21,15 +21,18 @@ class OnlineFactors(KeyedJob):
     key = ["side", "id"]
 
     def __init__(
-        self, spark: SparkSession, output_path: str, base: FactorModel, inertia: float = 10.0
+        self,
+        spark: SparkSession,
+        output_path: str,
+        base: FactorModel,
+        inertia: float = 10.0,
+        **options,
     ):
-        super().__init__(spark, output_path)
+        super().__init__(spark, output_path, **options)
         self.base = base
         self.inertia = inertia
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.table:
-            return
         moved = adjust(self.model(), batch, self.inertia).factors()
         counted = moved.join(self.table.read().select(*self.key, "n_messages"), self.key, "left")
         n_messages = F.expr("coalesce(n_messages, 0) + n_ratings")

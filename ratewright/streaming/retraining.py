@@ -20,10 +20,10 @@ from ratewright.runtime.frames import local_frame
 from ratewright.runtime.threads import map_concurrently
 from ratewright.sources.store import AppendTable
 from ratewright.sources.tables import FEED
-from ratewright.streaming.state import KeyedJob
+from ratewright.streaming.job import FeedJob
 
 
-class WeeklyRetraining(KeyedJob):
+class WeeklyRetraining(FeedJob):
     """Fits each week's model on the clean ``history`` plus the messages of all earlier weeks.
 
     Weeks start on Monday, by the UTC date of ``received_at``. A week's model is fitted when its
@@ -43,8 +43,9 @@ class WeeklyRetraining(KeyedJob):
         output_path: str,
         history: DataFrame,
         params: AlsParams = AlsParams(),
+        **options,
     ):
-        super().__init__(spark, output_path)
+        super().__init__(spark, output_path, **options)
         self.history = narrow(history)
         self.params = params
         self.messages = AppendTable(spark, f"{output_path}/messages", f"{FEED}, week_start date")
@@ -53,7 +54,7 @@ class WeeklyRetraining(KeyedJob):
         self.messages.add(batch_id, batch.withColumn("week_start", utc_monday("received_at")))
         arrived = self.messages.read([batch_id]).select("week_start").distinct()
         touched = {row.week_start for row in arrived.collect()}
-        if not touched or batch_id in self.table:
+        if not touched:
             return
         known = {row.week_start: row for row in self.table.read().collect()}
         still_valid = {week: row for week, row in known.items() if week <= min(touched)}

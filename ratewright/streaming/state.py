@@ -6,56 +6,36 @@ or item costs no more than any other. Only the keys that a batch touches are wri
 
 from __future__ import annotations
 
-from typing import ClassVar
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.models.factors import FactorModel
 from ratewright.operators.ratings import PAIR, by_side, favourites, latest_per_pair
-from ratewright.sources.store import KeyedTable
 from ratewright.sources.tables import RATINGS
-from ratewright.streaming.job import StreamJob, clean_messages
-
-
-class KeyedJob(StreamJob):
-    """A job whose result is one keyed table; by default each batch is upserted as it comes."""
-
-    schema: ClassVar[str]
-    key: ClassVar[list[str]]
-
-    def __init__(self, spark: SparkSession, output_path: str):
-        super().__init__(spark, output_path)
-        self.table = KeyedTable(spark, f"{output_path}/table", self.schema, self.key)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("version")
+from ratewright.streaming.job import FeedJob
 
 
-class LatestRatings(KeyedJob):
+class LatestRatings(FeedJob):
     """Each user's current rating of each item. A late message counts but replaces nothing."""
 
     schema = f"{RATINGS}, n_messages bigint"
     key = PAIR
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return latest_per_pair(clean_messages(source)).withColumnRenamed("n_ratings", "n_messages")
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        return latest_per_pair(messages).withColumnRenamed("n_ratings", "n_messages")
 
 
-class HeldOut(KeyedJob):
+class HeldOut(FeedJob):
     """The leave-one-out test set: each user's favourite so far, and how many rows remain."""
 
     schema = "user_id bigint, item_id bigint, rating double, n_train bigint"
     key = ["user_id"]
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return favourites(clean_messages(source)).withColumn("n_train", F.expr("n_ratings - 1"))
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        return favourites(messages).withColumn("n_train", F.expr("n_ratings - 1"))
 
 
-class ColdIds(KeyedJob):
+class ColdIds(FeedJob):
     """The users and items that a model does not know, as the signal to retrain it."""
 
     schema = """
@@ -63,12 +43,12 @@ class ColdIds(KeyedJob):
     """
     key = ["side", "id"]
 
-    def __init__(self, spark: SparkSession, output_path: str, model: FactorModel):
-        super().__init__(spark, output_path)
+    def __init__(self, spark: SparkSession, output_path: str, model: FactorModel, **options):
+        super().__init__(spark, output_path, **options)
         self.model = model
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        ids = by_side(clean_messages(source)).groupBy(*self.key)
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        ids = by_side(messages).groupBy(*self.key)
         return ids.agg(
             F.count("*").alias("n_messages"),
             F.min("received_at").alias("first_received"),
@@ -76,4 +56,11 @@ class ColdIds(KeyedJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch.join(self.model.factors(), self.key, "left_anti"), batch_id)
+        super().process(self._unknown(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        """The backlog. Once the job is given a retrained model, the ids that it learned leave."""
+        return self._unknown(super().result())
+
+    def _unknown(self, ids: DataFrame) -> DataFrame:
+        return ids.join(self.model.factors(), self.key, "left_anti")

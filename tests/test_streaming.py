@@ -11,9 +11,8 @@ from pyspark.errors import StreamingQueryException
 from ratewright import AlsParams, FactorModel, clean
 from ratewright.operators.rating_metrics import rmse
 from ratewright.queries import inputs, streams
+from ratewright.sources.streams import stream_feed, stream_lines
 from ratewright.sources.tables import FEED, read_table
-from ratewright.sources.text import stream_lines
-from ratewright.streaming.job import stream_feed
 from ratewright.streaming.loading import LineLoader
 from ratewright.streaming.monitoring import DailyRmse, ServedHitRate
 from ratewright.streaming.online import OnlineFactors
@@ -22,7 +21,7 @@ from ratewright.streaming.state import ColdIds, HeldOut, LatestRatings
 from tests import brute_force, samples
 from tests.brute_force import ITEM, USER
 from tests.compare import assert_same_rows, sql_table
-from tests.helpers import arrow_table, stopping_after, tuples, vectors_of
+from tests.helpers import arrow_table, factor_model, stopping_after, tuples, vectors_of
 
 MESSAGES = samples.odd_tables()["rating_feed"]
 
@@ -80,6 +79,25 @@ def test_a_stop_loses_and_doubles_nothing(
     assert_same_rows(result.toArrow(), sql_table(odd_dir, expected))
 
 
+def test_a_limited_memory_still_counts_late_messages_and_drops_redeliveries(
+    spark, odd_dir, queue, tmp_path
+):
+    newest_first = sorted(MESSAGES, key=lambda message: message[-1], reverse=True)
+    job = HeldOut(spark, f"{tmp_path}/out", remember="1 hour")
+    job.catch_up(queue.deliver(newest_first[:100]))
+    result = job.catch_up(queue.deliver(newest_first[60:]))
+    assert_same_rows(result.toArrow(), sql_table(odd_dir, streams.STREAM_HELD_OUT_SQL))
+
+
+def test_a_retrained_model_clears_its_ids_from_the_backlog(spark, queue, tmp_path):
+    def job(known_user):
+        return ColdIds(spark, f"{tmp_path}/out", factor_model(spark, {known_user: [1.0]}, {}))
+
+    backlog = job(known_user=1).catch_up(queue.deliver([(1, 2, 3, 4.0, None, samples.APRIL)]))
+    assert tuples(backlog, "side", "id") == [("item", 3), ("user", 2)]
+    assert tuples(job(known_user=2).result(), "side", "id") == [("item", 3)]
+
+
 def test_each_line_is_loaded_once_across_a_stop(spark, tmp_path, monkeypatch):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
