@@ -98,6 +98,8 @@ def partners_ahead(left: pa.Table, right: pa.Table, rank: int) -> pa.Table:
         target, score = np.asarray(strip.left["partner"]), np.asarray(strip.left["score"])
         ahead = strip.scores > (score + noise)[:, None]
         close = ~ahead & (strip.scores >= (score - noise)[:, None])
+        zero = ~strip.vectors.any(axis=1)
+        ahead[zero], close[zero] = strip.partner_ids < target[zero, None], False
         rows, columns = np.divmod(np.flatnonzero(close), close.shape[1])
         exact = strip.exact(rows, columns)
         wins_tie = strip.partner_ids[columns] < target[rows]

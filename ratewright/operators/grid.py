@@ -16,8 +16,8 @@ from ratewright.runtime.frames import only_row
 def grid(users: DataFrame, items: DataFrame, n_users: int, n_items: int) -> DataFrame:
     """Each row of ``users`` beside each row of ``items``; the counts only size the tiles."""
     tiling = Tiling.plan(users.sparkSession, n_users, n_items, MIN_LISTED_CELLS)
-    # Spark underestimates the copied items and might broadcast them if it were left to choose.
-    blocks = tiling.right(items, "item_id").hint("shuffle_hash")
+    # A merge join holds one tile at a time. Left to choose, Spark might broadcast all the copies.
+    blocks = tiling.right(items, "item_id").hint("merge")
     return tiling.left(users, "user_id").join(blocks, "tile").drop("tile", "paired")
 
 
@@ -34,7 +34,7 @@ def candidate_grid(ratings: DataFrame) -> DataFrame:
     blocks = items.groupBy("tile").agg(F.collect_list("item_id").alias("block"))
     unseen = "array_except(block, coalesce(paired, array()))"
     return (
-        users.join(blocks.hint("shuffle_hash"), "tile")
+        users.join(blocks.hint("merge"), "tile")
         .selectExpr("user_id", f"stack(2, true, paired, false, {unseen}) AS (seen, item_ids)")
         .selectExpr("user_id", "explode(item_ids) AS item_id", "seen")
     )

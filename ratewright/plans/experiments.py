@@ -232,6 +232,7 @@ def convergence(
             "coalesce(sum(penalty), 0) AS penalty",
         )
         row = only_row(side_by_side(sums, rmse(model.score(holdout))))
+        # With zero user vectors the objective is the squared ratings plus the items' penalty.
         objective = squares + row["change"]
         squared_error = max(objective - row["penalty"], 0.0)
         return row | {
