@@ -17,9 +17,11 @@ def list_sizes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_value_length(column).fill_null(0)).astype(np.int64)
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of vectors of length ``width`` as the rows of a matrix of doubles."""
-    return list_values(column).astype(np.float64, copy=False).reshape(len(column), width)
+def to_matrix(
+    column: pa.Array | pa.ChunkedArray, width: int, dtype: type | None = np.float64
+) -> np.ndarray:
+    """A column of vectors of length ``width`` as matrix rows; ``dtype=None`` keeps their type."""
+    return np.asarray(list_values(column), dtype).reshape(len(column), width)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
