@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from string import ascii_lowercase
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -30,7 +31,8 @@ _MASKS = "@$!*#%"
 _STRETCHED = "|".join(3 * letter for letter in ascii_lowercase)
 _OBFUSCATED = rf"[0-9{_MASKS}]\pL|\pL[0-9]|{_STRETCHED}"
 
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = range(3, 8)
+_USES_PER_TEXT = 3
 _NEARBY_WORDS = 5
 _PASSAGE_WORDS = 100
 _VOTES_PER_TEXT = 3
@@ -40,8 +42,10 @@ class Lexicon:
     """Words, and stems that end in ``-``, each with a strength between 0 and 1."""
 
     def __init__(self, strengths: Mapping[str, float]):
-        ranked = sorted(strengths, key=lambda term: (-strengths[term], len(term), term))
+        # Among equally strong terms, the narrowest claims least about words that were never seen.
+        ranked = sorted(strengths, key=lambda t: (-strengths[t], t.endswith("-"), -len(t), t))
         self.terms = pa.array(ranked, pa.string())
+        self.beginnings = pc.utf8_slice_codeunits(self.terms, 0, _STEM_LENGTHS[0]).unique()
         self.strengths = np.array([*(strengths[term] for term in ranked), 0.0])
 
 
@@ -61,28 +65,28 @@ class Reading:
         ]
         self._plain = pc.replace_with_mask(written, self._disguised, pa.array(undone, written.type))
 
-    def _terms(self) -> list[pa.Array]:
-        """Each different word, and then its stem of each length; null if it is too short."""
-        terms, lengths = [self._plain], pc.utf8_length(self._plain)
-        for length in _STEM_LENGTHS:
-            stems = pc.utf8_replace_slice(self._plain, length, 2**31 - 1, "-")
-            terms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
-        return terms
-
     def term_counts(self) -> tuple[pa.Array, np.ndarray]:
-        """Every term, and the number of texts that hold it."""
-        encoded = pa.concat_arrays(self._terms()).dictionary_encode()
-        codes = np.asarray(encoded.indices.fill_null(-1)).reshape(1 + len(_STEM_LENGTHS), -1)
-        cells, _ = np.unique(self._rows << 32 | codes[:, self._words.codes], return_counts=True)
-        held = cells[cells >= 0] & 0xFFFFFFFF
-        terms = encoded.dictionary.cast(pa.string())
-        return terms, np.bincount(held, minlength=len(terms))
+        """Every term and its number of uses, of which one text contributes only a few."""
+        pairs, uses = np.unique(self._rows << 32 | self._words.codes, return_counts=True)
+        rows, words, counted = pairs >> 32, pairs & 0xFFFFFFFF, []
+        for terms in _terms(self._plain):
+            encoded = terms.dictionary_encode()
+            codes = np.asarray(encoded.indices.fill_null(-1))[words]
+            places, cells = pd.factorize((rows << 32 | codes)[codes >= 0])
+            per_text = np.bincount(places, uses[codes >= 0]).clip(max=_USES_PER_TEXT)
+            counted.append((encoded.dictionary, np.bincount(cells & 0xFFFFFFFF, per_text)))
+        terms, counts = zip(*counted)
+        return pa.concat_arrays(terms).cast(pa.string()), np.concatenate(counts).astype(np.int64)
 
     def _matches(self, lexicon: Lexicon) -> np.ndarray:
         """The strongest term that fits each word; one past the last if none does."""
-        missing = len(lexicon.terms)
-        places = [pc.index_in(terms, lexicon.terms).fill_null(missing) for terms in self._terms()]
-        return np.min([np.asarray(place) for place in places], axis=0)[self._words.codes]
+        beginnings = pc.utf8_slice_codeunits(self._plain, 0, _STEM_LENGTHS[0])
+        likely = np.flatnonzero(pc.is_in(beginnings, lexicon.beginnings))
+        best = np.full(len(self._plain), len(lexicon.terms))
+        for terms in _terms(self._plain.take(likely)):
+            places = pc.index_in(terms, lexicon.terms).fill_null(len(lexicon.terms))
+            best[likely] = np.minimum(best[likely], places)
+        return best[self._words.codes]
 
     def strongest_terms(self, lexicon: Lexicon) -> pa.Array:
         """The few strongest different terms of each text, one text after another."""
@@ -103,9 +107,6 @@ class Reading:
         def rate(values: np.ndarray) -> np.ndarray:
             return reduce_rows(np.add, values, words.bounds, float) / n_words.clip(min=1)
 
-        def largest(values: np.ndarray) -> np.ndarray:
-            return reduce_rows(np.maximum, values, words.bounds)
-
         def char_rate(kind: int) -> np.ndarray:
             return count_rows(kinds == kind, chars.bounds) / np.diff(chars.bounds).clip(min=1)
 
@@ -114,14 +115,14 @@ class Reading:
         hits = insults | (strength > 0)
         disguised = np.asarray(self._disguised)[words.codes]
         aimed = self._around(hits, addressing, _NEARBY_WORDS) > 0
+        nearby_hits = self._around(hits, hits, _PASSAGE_WORDS)
         kinds = chars.classify(_char_kind)
         return {
             "log_words": np.log1p(n_words),
             "insult_density": rate(insults),
             "lexicon_density": rate(hits),
-            "weighted_density": rate(strength**4),
-            "strongest_term": largest(strength),
-            "densest_passage": largest(self._around(hits, hits, _PASSAGE_WORDS)),
+            "weighted_density": rate(strength),
+            "densest_passage": reduce_rows(np.maximum, nearby_hits, words.bounds),
             "second_person_rate": rate(addressing),
             "second_person_proximity": rate(aimed) / rate(hits).clip(min=1e-12),
             "capital_rate": char_rate(1),
@@ -146,6 +147,15 @@ class Reading:
         return counts
 
 
+def _terms(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, and then their stems of each length; null where a word is no longer than that."""
+    yield words
+    lengths = pc.utf8_length(words)
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(words, length, 2**31 - 1, "-")
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
+
+
 def _char_kind(char: str) -> int:
     if char.isupper():
         return 1

@@ -30,7 +30,7 @@ from ratewright.runtime.limits import pieces
 from ratewright.runtime.workspace import checkpoint
 
 _N_FOLDS = 5
-# A term's strength is the toxic share of its texts, had it also been seen in so many clean ones.
+# A term's strength is the toxic share of its uses, had it so many more uses in clean texts.
 _DOUBT = 3
 _EXAMPLES_PER_TASK = 10_000
 
@@ -77,8 +77,16 @@ class ToxicityModel:
             .sortWithinPartitions("signals", "label", "fold")
             .select("fold", "label", array_to_vector("signals").alias("features"))
         )
-        boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=0)
-        trees = boosting.fit(examples.where("fold > 0"))
+        trees = GBTClassifier(
+            maxIter=n_trees,
+            maxDepth=depth,
+            stepSize=0.3,
+            maxBins=128,
+            minInstancesPerNode=min(5, n_toxic // 2),
+            # Each split sees half the signals, so that the trees do not all rest on the same one.
+            featureSubsetStrategy="0.5",
+            seed=0,
+        ).fit(examples.where("fold > 0"))
         isotonic = IsotonicRegression(
             featuresCol="rawPrediction", featureIndex=1, predictionCol="score"
         )
