@@ -50,8 +50,7 @@ FEATURES = (
     *TAGS,
     *("furniture", "in_landmark", "outside_landmark"),
     *(f"over_{n}_words" for n in _WORD_STEPS),
-    *("some_links", "all_links", "link_item", "sentence_end", "copyright"),
-    *("first", "last", "near_longest", "bias"),
+    *("some_links", "all_links", "link_item", "sentence_end", "copyright", "near_longest", "bias"),
 )
 COLUMN = {name: column for column, name in enumerate(FEATURES)}
 
@@ -179,12 +178,10 @@ def describe(pages: list[list[Block]]) -> np.ndarray:
                 link_share > 0.8 and context.block_tag == "li",
                 text[-1] in ".!?…。",
                 "©" in text,
-                place == 0,
-                place == len(blocks) - 1,
                 3 * len(text) > longest,
                 True,
             )
-            for place, (text, link_share, context) in enumerate(blocks)
+            for text, link_share, context in blocks
         ]
     if not rows:
         return np.zeros((0, len(FEATURES)), bool)
@@ -206,14 +203,17 @@ def restyle(
     if random.random() < 0.5:
         # The same article in other elements.
         flags[main, COLUMN["p"]] = False
-        choices = ("div", "section div", "ul li", "table tr td", "blockquote p", "pre", "h2")
+        choices = ("", "div", "section div", "ul li", "table tr td", "blockquote p", "pre", "h2")
         for block, choice in zip(main, random.choice(choices, len(main))):
             flags[block, [COLUMN[tag] for tag in choice.split()]] = True
     if random.random() < 0.4:
         hidden = ("article", "main", "in_landmark", "outside_landmark")
         flags[:, COLUMN["div"]] |= flags[:, COLUMN["in_landmark"]]
         flags[:, [COLUMN[name] for name in hidden]] = False
-    if random.random() < 0.4:
+    if len(main) and random.random() < 0.2:
+        # A print view has nothing but the article.
+        flags, labels = flags[main], labels[main]
+    elif random.random() < 0.5:
         flags[:, COLUMN["div"]] |= flags[:, COLUMN["furniture"]]
         flags[:, [COLUMN[name] for name in ("furniture", *_FURNITURE)]] = False
     elif len(main):
