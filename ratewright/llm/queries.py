@@ -26,12 +26,12 @@ KEY_SETTING = "spark.ratewright.pseudonym_secret"
 
 LARGEST_INNER_PRODUCTS_SQL = """
     WITH whole AS (
-        SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)::BIGINT) AS vector
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS vector
         FROM embeddings
-        WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+        WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
     ), scored AS (
         SELECT q.vec_id AS query_id, c.vec_id, coalesce(list_sum(
-            list_transform(list_zip(q.vector, c.vector), pair -> pair[1] * pair[2])), 0) AS score
+            list_transform(list_zip(q.vector, c.vector), lambda p: p[1] * p[2])), 0) AS score
         FROM whole q JOIN whole c ON q.vec_id != c.vec_id
         WHERE q.vec_id % 50 = 0
     )
