@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -88,15 +88,15 @@ class VectorIndex:
                 found = search(tree, ids, matrix, k)
             return pa.table(found, names=["query_id", "vec_id", "score"])
 
-        trees = self.entries.withColumn("vector", F.col("vector").cast(f"array<{number}>"))
-        trees = trees.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-        blocks = _deal(asked, width, "block", n_blocks)
-        blocks = blocks.selectExpr("*", f"explode(sequence(0L, {n_shards - 1})) AS shard")
-        n_tasks = max(n_shards * n_blocks, min(shuffle_width(spark), 4 * n_shards * n_blocks))
-        trees, blocks = (
-            side.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
-            for side in (trees, blocks)
-        )
+        def by_tile(rows: DataFrame, name: str, n_copies: int) -> GroupedData:
+            copies = rows.selectExpr("*", f"explode(sequence(0, {n_copies - 1})) AS {name}")
+            tiled = copies.withColumn("tile", F.expr(f"int(shard * {n_blocks} + block)"))
+            return tiled.repartitionById(n_tasks, "tile").groupBy("tile")
+
+        n_tasks = min(n_shards * n_blocks, 4 * shuffle_width(spark))
+        entries = self.entries.withColumn("vector", F.col("vector").cast(f"array<{number}>"))
+        trees = by_tile(entries, "block", n_blocks)
+        blocks = by_tile(_deal(asked, width, "block", n_blocks), "shard", n_shards)
         schema = f"query_id bigint, vec_id bigint, score {number}"
         found = trees.cogroup(blocks).applyInArrow(answer, schema)
         best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
@@ -111,7 +111,7 @@ def _number_type(*tables: DataFrame) -> str:
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
     finite = "forall(vector, x -> abs(double(x)) < double('inf'))"
     usable = vectors.where(f"vec_id IS NOT NULL AND {finite}")
-    return usable.selectExpr("bigint(vec_id) AS vec_id", f"cast(vector AS array<{number}>) AS vector")
+    return usable.select(F.col("vec_id").cast("bigint"), F.col("vector").cast(f"array<{number}>"))
 
 
 def _deal(vectors: DataFrame, width: int, name: str, n_parts: int) -> DataFrame:
