@@ -25,7 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         contracted = partial(contract, seed=len(levels))
         level = checkpoint(
-            links.mapInArrow(contracted, "node bigint, root bigint, least bigint")
+            # In a fixed order, a task that is run again makes the same stars.
+            links.sortWithinPartitions("source", "target")
+            .mapInArrow(contracted, "node bigint, root bigint, least bigint")
             .groupBy("node")
             .agg(
                 F.collect_set("root").alias("roots"),
