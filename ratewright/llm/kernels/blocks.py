@@ -56,13 +56,17 @@ COLUMN = {name: column for column, name in enumerate(FEATURES)}
 
 
 class Context(NamedTuple):
-    """What an open element and its ancestors pass on to the text inside them."""
+    """What an open element and its ancestors pass on to the text inside them.
+
+    ``landmark`` is 2 inside an article and 1 in another element that claims to hold the content.
+    ``furniture`` counts the menus, sidebars, forms and such around it.
+    """
 
     tag: str = ""
     block_tag: str = ""
     tag_bits: int = 0
     landmark: int = 0
-    furniture: bool = False
+    furniture: int = 0
     link: bool = False
     unseen: bool = False
 
@@ -136,7 +140,7 @@ def _enter(outer: Context, tag: str, attrs: dict[str, str | None]) -> Context:
         if tag in _BLOCKS or outer.block_tag not in ("p", "pre", "li", *_HEADINGS):
             named = " ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop"))
             names = set(map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", named))))
-    furniture = outer.furniture or tag in _FURNITURE or not names.isdisjoint(_FURNITURE_NAMES)
+    furniture = outer.furniture + (tag in _FURNITURE or not names.isdisjoint(_FURNITURE_NAMES))
     is_headline = tag == "h1" and outer.landmark == 2 and outer.block_tag == "header"
     is_main = tag == "main" or not (furniture or names.isdisjoint(_CONTENT_NAMES))
     return Context(
@@ -144,7 +148,7 @@ def _enter(outer: Context, tag: str, attrs: dict[str, str | None]) -> Context:
         tag if tag in _BLOCKS else outer.block_tag,
         outer.tag_bits | _TAG_BITS.get(tag, 0),
         2 if tag == "article" else max(outer.landmark, is_main),
-        furniture and not (is_headline or tag == "main"),
+        0 if tag == "main" else furniture - is_headline,
         outer.link or tag == "a",
         unseen,
     )
@@ -163,15 +167,16 @@ def describe(pages: list[list[Block]]) -> np.ndarray:
     """One row of ``FEATURES`` flags for each block of the pages."""
     rows = []
     for blocks in pages:
-        plain = (block for block in blocks if not block.context.furniture and block.link_share < 1)
-        landmark = max((block.context.landmark for block in plain), default=0)
+        wrappers = _wrappers([block.context for block in blocks])
+        plain = (c for _, link_share, c in blocks if c.furniture <= wrappers and link_share < 1)
+        landmark = max((context.landmark for context in plain), default=0)
         longest = max((len(block.text) for block in blocks), default=0)
         rows += [
             (
                 context.tag_bits,
                 text.count(" ") + 1,
-                context.furniture,
-                0 < landmark <= context.landmark and not context.furniture,
+                context.furniture != wrappers,
+                0 < landmark <= context.landmark and context.furniture == wrappers,
                 context.landmark < landmark,
                 link_share > 0.3,
                 link_share > 0.8,
@@ -190,6 +195,13 @@ def describe(pages: list[list[Block]]) -> np.ndarray:
     return np.hstack([tags > 0, structure > 0, n_words > _WORD_STEPS, rest > 0])
 
 
+def _wrappers(contexts: list[Context]) -> int:
+    """The furniture around the article of a page that has nothing else, as when it is one form."""
+    if not all(context.furniture for context in contexts):
+        return 0
+    return min((context.furniture for context in contexts if context.landmark), default=0)
+
+
 def marked_as_main(flags: np.ndarray) -> np.ndarray:
     """The blocks that a page's own markup declares to be its article."""
     return flags[:, COLUMN["in_landmark"]] & ~flags[:, COLUMN["link_item"]]

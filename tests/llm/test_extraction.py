@@ -33,6 +33,7 @@ LAYOUTS = {
     <div>&copy; Site</div>""": f"Flood {STORY} {STORY}",
     f"<p>{STORY}</p>": STORY,
     STORY: STORY,
+    f"<form><nav>{LINKS}</nav><article><p>{STORY}<aside>{COMMENT}</aside></article></form>": STORY,
     f"<nav>{LINKS}</nav><footer>Imprint</footer>": "",
     "": "",
     None: "",
