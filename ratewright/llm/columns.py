@@ -37,14 +37,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """
     fields = F.inline(F.array(record))
     kept = rows.drop(*rows.select(fields).columns).columns
-    return rows.select(*map(quoted, kept), fields)
-
-
-def quoted(name: str) -> str:
-    """A column name as it must be written if it holds dots or other signs."""
-    return "`" + name.replace("`", "``") + "`"
+    return rows.select(*map(_quoted, kept), fields)
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
     """Only ``text``, and the whole row in the struct ``row``, where no new column can clash."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+def _quoted(name: str) -> str:
+    """A column name as it must be written if it holds dots or other signs."""
+    return "`" + name.replace("`", "``") + "`"

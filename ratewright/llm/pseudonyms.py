@@ -8,7 +8,6 @@ pseudonym passes the same validation.
 
 from __future__ import annotations
 
-import calendar
 import hashlib
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -21,7 +20,7 @@ from ratewright.llm.columns import with_fields
 _FEISTEL_TURNS = 10
 # Dates are permuted within the 73,049 days of the years 1900 to 2099.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = "DATE'1900-01-01'", "DATE'2099-12-31'", (17, 4297)
-_MONTHS = "|".join(calendar.month_name[1:])
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 # Each character of a mailbox name stays within its alphabet.
 _ALPHABETS = "array('0123456789', 'abcdefghijklmnopqrstuvwxyz', 'àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ')"
 
@@ -122,7 +121,8 @@ _EMAIL = Format(
     r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
     parsed=f"""transform(split(substring_index(value, '@', 1), ''), sign -> named_struct(
         'sign', sign,
-        'alphabet', coalesce(get(filter({_ALPHABETS}, a -> contains(a, lower(sign))), 0), sign)))""",
+        'alphabet', coalesce(get(filter({_ALPHABETS}, a -> contains(a, lower(sign))), 0), sign)
+    ))""",
     valid="true",
     plain="transform(parsed, c -> greatest(instr(c.alphabet, lower(c.sign)) - 1, 0))",
     radices="transform(parsed, c -> length(c.alphabet))",
