@@ -74,7 +74,8 @@ def decontaminate(
     All other text and all other columns stay as they are. See ``find_overlaps`` for the arguments.
     """
     found = _scan(docs, benchmark, window, max_percent, shard_bytes).where("NOT contaminated")
-    found = found.withColumn("cuts", F.expr(f"filter(spans, s -> s.end_word - s.first_word >= {window})"))
+    long_spans = f"filter(spans, span -> span.end_word - span.first_word >= {window})"
+    found = found.withColumn("cuts", F.expr(long_spans))
     remainder = """
         array_join(zip_with(array_prepend(cuts.end, 0), array_append(cuts.start, length(text)),
             (first, last) -> substr(text, first + 1, last - first)), '')
@@ -92,8 +93,8 @@ def _scan(
 
     def matches(shard: int) -> Column:
         own = items.where(f"pmod(xxhash64(item_id, text), {n_shards}) = {shard}").toArrow()
-        automaton = SuffixAutomaton(own["item_id"].to_pylist(), own["text"].combine_chunks(), window)
-        return over_texts(automaton.scan, _FOUND)
+        ids, texts = own["item_id"].to_pylist(), own["text"].combine_chunks()
+        return over_texts(SuffixAutomaton(ids, texts, window).scan, _FOUND)
 
     rows = set_aside(docs).withColumn("text", valid_text())
     found = with_fields(rows, matches(0))

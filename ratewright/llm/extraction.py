@@ -98,7 +98,8 @@ class Extractor:
         def main_text(html: pa.Array) -> pa.Array:
             split = [blocks.split_blocks(page) for page in html.to_pylist()]
             labels = field.decode(blocks.describe(split), bounds_of(list(map(len, split))))
-            texts = [" ".join(block.text for block in kept) for kept in map(compress, split, labels)]
+            articles = map(compress, split, labels)
+            texts = [" ".join(block.text for block in article) for article in articles]
             return records(text=pa.array(texts, pa.string()))
 
         return with_fields(pages, over_texts(main_text, "text string", "html"))

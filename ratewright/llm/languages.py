@@ -51,8 +51,9 @@ class LanguageModel:
         counts = labelled.groupBy("lang").count().limit(most + 1).collect()
         if len(counts) > most:
             raise ValueError(f"lang has more than {most} different values")
+        sizes = F.broadcast(local_frame(spark, counts, "lang string, count bigint"))
         sample = (
-            labelled.join(F.broadcast(local_frame(spark, counts, "lang string, count long")), "lang")
+            labelled.join(sizes, "lang")
             .where(f"pmod(xxhash64(doc_id, text), count) < {per_language}")
             .select("lang", valid_text())
         )

@@ -86,7 +86,7 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 100_000) -> DataF
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """Each sequence's ``length``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each sequence's ``length`` and ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.expr("array_sort(collect_list(struct(offset, doc_id, ids))) AS parts")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
     return sequences.selectExpr(

@@ -1,4 +1,4 @@
-"""Each operator bound to a data folder with production settings, beside SQL where SQL can say it."""
+"""Each operator bound to a data folder with production settings, beside its DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -190,5 +190,5 @@ def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Co
 
 
 def _decisions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -124,9 +124,9 @@ def _into_folds(sample: DataFrame) -> DataFrame:
         return pa.array(reduce_rows(np.minimum, shingles.hashes.view(np.int64), shingles.bounds))
 
     sample = checkpoint(sample.withColumn("family", over_texts(lowest_shingle, "bigint")))
-    fold = f"(row_number() OVER (PARTITION BY label ORDER BY hash(family), family) - 1) % {_N_FOLDS}"
+    turn = "row_number() OVER (PARTITION BY label ORDER BY hash(family), family) - 1"
     chosen = sample.groupBy("label", "family").agg(F.min("doc_id").alias("doc_id"))
-    folds = F.broadcast(chosen.selectExpr("doc_id", f"{fold} AS fold"))
+    folds = F.broadcast(chosen.selectExpr("doc_id", f"({turn}) % {_N_FOLDS} AS fold"))
     return sample.join(folds, "doc_id").select("fold", "label", "text")
 
 
@@ -157,7 +157,8 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
     def vote(reading: Reading, fold: int) -> dict:
         others = [number for number in range(len(shortlists)) if number != fold]
         terms = [reading.strongest_terms(shortlists[number]) for number in others]
-        return {"term": pa.concat_arrays(terms), "lexicon": np.repeat(others, list(map(len, terms)))}
+        n_votes = list(map(len, terms))
+        return {"term": pa.concat_arrays(terms), "lexicon": np.repeat(others, n_votes)}
 
     votes = _by_fold(sample.where("label = 1"), vote, "term string, lexicon bigint")
     elected = [{} for _ in candidates]

@@ -25,7 +25,8 @@ LAYOUTS = {
     <article><header><h1>Flood</h1></header><p>{STORY}<div class="ad-slot">Buy boots now.</div>
     <ul><li>Sand<li>Bags</ul><table><tr><td>3<td>days</table><form><button>Send</button></form>
     <section class=comments><article><p>{COMMENT}</article></section></article>
-    <aside><p>{COMMENT}</aside></main><footer>Imprint</footer>""": f"Flood {STORY} Sand Bags 3 days",
+    <aside><p>{COMMENT}</aside></main>
+    <footer>Imprint</footer>""": f"Flood {STORY} Sand Bags 3 days",
     f"""<body class=nav-open><div class="page has-sidebar"><div class=menu>{LINKS}</div>
     <div class=post-body><h2>Flood</h2><div>{STORY}</div></div><div class=sidebar>{COMMENT}</div>
     <div id=comments><p>{COMMENT}</div></div>""": f"Flood {STORY}",
@@ -101,4 +102,5 @@ def test_labels_made_by_hand_overrule_the_prior(spark):
     pages = frame(spark, rows, PAGES)
     labels = "transform(blocks, block -> startswith(block, 'Story')) AS labels"
     fitted = Extractor.fit(list_blocks(pages).selectExpr("html", labels), max_pages=40)
-    assert tuples(fitted.extract(pages), "page_id", "text") == [(n, f"Story {n}.") for n in range(60)]
+    stories = [(n, f"Story {n}.") for n in range(60)]
+    assert tuples(fitted.extract(pages), "page_id", "text") == stories

@@ -82,11 +82,13 @@ def test_classes_match_all_pairs(spark, request, split):
         texts.append(edited(rng, texts[-1], 2))
     rng.shuffle(texts)
     counted, ids = list(map(counted_shingles, texts)), range(len(texts))
-    links = [p for p in combinations(ids, 2) if probability_jaccard(*(counted[n] for n in p)) >= 0.8]
+    pairs = combinations(ids, 2)
+    links = [(a, b) for a, b in pairs if probability_jaccard(counted[a], counted[b]) >= 0.8]
     if split:
         request.getfixturevalue("large_table_plans")
     params = MinHashParams(block_bytes=10_000) if split else MinHashParams()
-    assert tuples(duplicate_classes(documents(spark, texts), params)) == plain_components(ids, links)
+    classes = duplicate_classes(documents(spark, texts), params)
+    assert tuples(classes) == plain_components(ids, links)
 
 
 def test_odd_rows_and_the_threshold_itself(spark):

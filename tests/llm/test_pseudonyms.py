@@ -25,7 +25,7 @@ def passes_mod_97(iban):
 
 
 def layout(text):
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
+    return [(char.isdigit(), char.isupper()) if char.isalnum() else char for char in text]
 
 
 VALUES = [
