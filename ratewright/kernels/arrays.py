@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# So many cells' vectors stay in the processor's cache between being gathered and multiplied.
+_CELLS_PER_STRIP = 2_048
+
 
 def list_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of all lists in a column, one list after another."""
@@ -49,3 +54,18 @@ def locate(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Where each id lies in the non-empty ``sorted_ids``, and whether it is there at all."""
     places = np.searchsorted(sorted_ids, ids).clip(max=len(sorted_ids) - 1)
     return places, sorted_ids[places] == ids
+
+
+def padded_strips(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Group non-empty lists of similar length, so that one array operation serves them all.
+
+    Yields:
+        The numbers of some lists; a matrix of their elements' places among all elements, where a
+        shorter list repeats its last; and which of those places are no such padding.
+    """
+    starts, order = np.cumsum(sizes) - sizes, np.argsort(-sizes, kind="stable")
+    while len(order):
+        longest = sizes[order[0]]
+        lists, order = np.split(order, [max(1, _CELLS_PER_STRIP // longest)])
+        steps, lengths = np.arange(longest), sizes[lists, None]
+        yield lists, starts[lists, None] + np.minimum(steps, lengths - 1), steps < lengths

@@ -51,6 +51,14 @@ class Vectors:
         ids = rows.select(self.key).distinct()
         return replace(self, table=self.table.join(ids, self.key, "left_semi"))
 
+    def among(self, batch: DataFrame) -> Vectors:
+        """``only`` for a batch, whose ids are counted so that a few do not shuffle the table."""
+        ids = batch.select(self.key).distinct()
+        n_ids = ids.count()
+        unique = HotKeys(self.table, [self.key], largest=1)
+        table = lookup(self.table, ids, [self.key], "left_semi", table_size(n_ids, 0), unique)
+        return replace(self, table=table, count=min(self.count, n_ids))
+
     def attach(
         self, rows: DataFrame, name: str, how: str = "inner", hot: HotKeys | None = None
     ) -> DataFrame:

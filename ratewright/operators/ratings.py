@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.numeric import is_finite
-from ratewright.operators.skew import lookup, table_size
+from ratewright.operators.skew import among
 
 PAIR = ["user_id", "item_id"]
 DATASET_VIEW = "dataset"
@@ -71,5 +71,4 @@ def favourites(ratings: DataFrame) -> DataFrame:
 
 def of_users(ratings: DataFrame, rows: DataFrame) -> DataFrame:
     """The ratings of the users that occur in ``rows``; not shuffled if those users are few."""
-    users = rows.select("user_id").distinct()
-    return lookup(ratings, users, ["user_id"], "left_semi", table_size(users.count(), 0))
+    return among(ratings, rows, ["user_id"])

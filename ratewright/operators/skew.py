@@ -103,6 +103,12 @@ def lookup(
     return (HotKeys(rows, key) if hot is None else hot).join(rows, table, how)
 
 
+def among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``; not shuffled if those keys are few."""
+    keys = others.select(*key).distinct()
+    return lookup(rows, keys, key, "left_semi", table_size(keys.count(), len(key) - 1))
+
+
 def table_size(n_rows: int, n_numbers: int) -> int:
     """A bound in bytes on a table whose rows hold a key and ``n_numbers`` other numbers."""
     return n_rows * (48 + 8 * n_numbers)

@@ -39,3 +39,11 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     """Merge one-row aggregates into a single row that has the columns of all."""
     stacked = union_all(frames)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with any value or repeat in a table, but not with its order."""
+    # Hashing skips nulls, so without their flags a value could move to another column unnoticed.
+    hashed = F.xxhash64("*", *(rows[name].isNull() for name in rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38, 0)"))).first()
+    return f"{count}:{total}"

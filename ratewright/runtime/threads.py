@@ -16,13 +16,16 @@ Result = TypeVar("Result")
 
 
 def map_concurrently(
-    spark: SparkSession, job: Callable[[Argument], Result], arguments: Iterable[Argument]
+    spark: SparkSession,
+    job: Callable[[Argument], Result],
+    arguments: Iterable[Argument],
+    at_once: int = MAX_THREADS,
 ) -> list[Result]:
     """Call ``job`` on each argument, in the caller's job group; results keep their order.
 
     If a call fails, those that have not started are cancelled and its error is raised.
     """
-    pool = ThreadPoolExecutor(MAX_THREADS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         # Wrapped once per call, so that each thread has its own copy of the job properties.
         calls = [pool.submit(inheritable_thread_target(spark)(job), each) for each in arguments]

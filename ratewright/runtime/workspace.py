@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -33,3 +37,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, where it outlives executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def caching() -> Iterator[Keep]:
+    """A stand-in for ``checkpoint`` that leaves nothing behind, for work that repeats for ever.
+
+    Frames are computed in full and cached until the block ends. They keep their lineage, so a
+    lost executor only costs time.
+    """
+    with ExitStack() as cached:
+
+        def keep(frame: DataFrame) -> DataFrame:
+            cached.callback(frame.persist().unpersist)
+            frame.write.format("noop").mode("append").save()
+            return frame
+
+        yield keep
