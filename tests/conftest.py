@@ -11,7 +11,14 @@ import pytest
 from ratewright import build_session
 from ratewright.sources.tables import RATINGS
 from tests import samples
-from tests.helpers import LARGE_TABLE_SETTINGS, Outcome, frame, settings
+from tests.helpers import (
+    LARGE_TABLE_SETTINGS,
+    Outcome,
+    assert_scalable,
+    before_storing,
+    frame,
+    settings,
+)
 
 
 @pytest.fixture(scope="session")
@@ -52,13 +59,20 @@ def either_plan(request):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -94,7 +108,11 @@ def outcomes_on(request, spark):
         folder, _, large = tables.partition(" with ")
         data_dir = request.getfixturevalue(f"{folder}_dir")
         queries = dict.fromkeys(case["query"] for case in cases if case["tables"] == tables)
-        with settings(spark, LARGE_TABLE_SETTINGS if large else {}), ThreadPoolExecutor(6) as pool:
+        with (
+            settings(spark, LARGE_TABLE_SETTINGS if large else {}),
+            before_storing(spark, assert_scalable),
+            ThreadPoolExecutor(6) as pool,
+        ):
             return {query: pool.submit(Outcome.of, query, spark, data_dir) for query in queries}
 
     return run

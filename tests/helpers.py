@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,19 +27,20 @@ LARGE_TABLE_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 class Outcome(NamedTuple):
-    """What a query returned for a data folder, and by which plan."""
+    """What a query returned for a data folder, by a plan that scales."""
 
     data_dir: str
-    plan: str
     table: pa.Table
 
     @classmethod
     def of(cls, query: Query, spark: SparkSession, data_dir: str) -> Outcome:
         result = query(spark, data_dir)
-        return cls(data_dir, plan_of(result), result.toArrow())
+        assert_scalable(result)
+        return cls(data_dir, result.toArrow())
 
     @property
     def rows(self) -> list[Row]:
@@ -116,3 +118,40 @@ def plan_of(rows: DataFrame) -> str:
     """The physical plan, as ``explain("formatted")`` prints it."""
     utilities = rows.sparkSession._jvm.PythonSQLUtils
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """Fail on a join without keys, or on Python that is called row by row."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in UNSCALABLE_NODES if node in plan], plan
+
+
+@contextlib.contextmanager
+def before_storing(spark: SparkSession, inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``inspect`` every frame that is written or checkpointed within a block."""
+
+    def inspected(store: Callable) -> Callable:
+        def run(owner, *args, **options):
+            inspect(owner if isinstance(owner, DataFrame) else owner._df)
+            return store(owner, *args, **options)
+
+        return run
+
+    methods = [(DataFrameWriter, name) for name in ("parquet", "text", "save")]
+    with pytest.MonkeyPatch.context() as patch:
+        for kind, name in [*methods, (type(spark.range(0)), "checkpoint")]:
+            patch.setattr(kind, name, inspected(getattr(kind, name)))
+        yield
+
+
+@contextlib.contextmanager
+def counting_shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the rows that each of its stages wrote to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    first, counts = context.dagScheduler().nextJobId(), []
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().nextJobId())
+    tracker = spark.sparkContext.statusTracker()
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())

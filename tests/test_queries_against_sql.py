@@ -4,13 +4,20 @@ import pytest
 
 from ratewright.queries.catalog import all_queries, sql_of
 from tests.compare import assert_same_rows, sql_table
+from tests.helpers import assert_scalable, before_storing
 
 WITH_SQL = [query for query in all_queries().values() if sql_of(query)]
-UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
 @pytest.mark.parametrize("tables", ["small", "odd", "odd with large-table plans", "empty"])
 def test_query_matches_its_sql(query, tables, outcome):
-    assert not [node for node in UNSCALABLE_NODES if node in outcome.plan]
     assert_same_rows(outcome.table, sql_table(outcome.data_dir, sql_of(query)))
+
+
+def test_the_plan_check_sees_a_cross_join_before_a_write(spark, tmp_path):
+    pairs = spark.range(3).toDF("a").crossJoin(spark.range(3))
+    with before_storing(spark, assert_scalable):
+        for store in (lambda: pairs.write.parquet(f"{tmp_path}/pairs"), pairs.checkpoint):
+            with pytest.raises(AssertionError, match="NestedLoopJoin"):
+                store()
