@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,6 +11,9 @@ from ratewright.kernels.arrays import list_sizes, list_values, locate
 
 COMMON_SCHEMA = "item_id bigint, neighbour_id bigint, n_common bigint"
 
+# Items are counted in groups of about so many basket entries and counters.
+_WORK_PER_GROUP = 1 << 18
+
 
 def common_users(left: pa.Table, right: pa.Table) -> pa.Table:
     """A sparse matrix product of two sets of baskets, each a ``user_id`` with its ``items``.
@@ -28,14 +33,20 @@ def common_users(left: pa.Table, right: pa.Table) -> pa.Table:
     baskets, shared = locate(np.asarray(right["user_id"]), raters)
     rated = list_values(left["items"])[shared]
     order = np.argsort(rated, kind="stable")
-    item_ids, starts = np.unique(rated[order], return_index=True)
+    baskets = baskets[shared][order]
+    item_ids, starts, items = np.unique(rated[order], return_index=True, return_inverse=True)
 
+    width = len(neighbour_ids)
+    work = np.cumsum(sizes[baskets])[starts] + width * np.arange(len(starts))
+    firsts = starts[np.flatnonzero(np.diff(work // _WORK_PER_GROUP, prepend=-1))]
     found = []
-    for item_id, own in zip(item_ids, np.split(baskets[shared][order], starts[1:])):
+    for first, end in pairwise([*firsts, len(baskets)]):
+        own = baskets[first:end]
         filled = np.cumsum(sizes[own])
         places = np.repeat(ends[own] - filled, sizes[own]) + np.arange(filled[-1])
-        counts = np.bincount(members[places])
+        rows = np.repeat((items[first:end] - items[first]) * width, sizes[own])
+        counts = np.bincount(rows + members[places])
         met = np.flatnonzero(counts)
-        values = [np.full(len(met), item_id), neighbour_ids[met], counts[met]]
+        values = [item_ids[items[first] + met // width], neighbour_ids[met % width], counts[met]]
         found.append(pa.record_batch(values, schema))
     return pa.Table.from_batches(found, schema).combine_chunks()

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +19,7 @@ from ratewright.kernels.arrays import (
     from_bytes,
     list_sizes,
     list_values,
+    padded_strips,
     to_bytes,
     to_lists,
     to_matrix,
@@ -29,9 +29,6 @@ EQUATIONS_SCHEMA = "id bigint, equations binary"
 # The gain is how much lower an id's objective is with its vector than with a zero vector.
 SOLVED_SCHEMA = "id bigint, n_ratings bigint, features array<double>, gain double"
 
-# So many cells' vectors stay in the processor's cache between being gathered and multiplied.
-_CELLS_PER_STRIP = 1_024
-
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -64,8 +61,8 @@ class Cells(NamedTuple):
 class Objective:
     """Squared error plus ``reg_param`` per rating, plus ``ridge``, times the squared length.
 
-    With ``implicit``, a pair whose mean rating r is positive has preference 1 and confidence
-    1 + r, every other pair has preference 0, and the regularisation counts positive pairs.
+    With ``implicit``, cells hold only positive ratings. A pair that has some has preference 1 and
+    confidence 1 plus their total, and every other pair has preference 0.
     """
 
     rank: int
@@ -84,9 +81,7 @@ class Objective:
         weights = penalties = cells.counts.astype(np.float64)
         targets = cells.totals
         if self.implicit:
-            weights = np.maximum(cells.totals / cells.counts, 0)
-            penalties = np.sign(weights)
-            targets = weights + penalties
+            weights, targets = cells.totals, cells.totals + np.sign(cells.counts)
         starts = np.cumsum(cells.sizes) - cells.sizes
         rows, columns = np.triu_indices(self.rank)
         kept = np.append(rows * self.rank + columns, self.rank**2 + np.arange(self.rank))
@@ -105,8 +100,8 @@ class Objective:
             result[: -self.rank - 1] = (vectors.T @ vectors)[np.triu_indices(self.rank)]
         return result
 
-    def solve(self, equations: np.ndarray) -> np.ndarray:
-        """The best vector for each row of complete equations."""
+    def systems(self, equations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix and the right-hand side, as a column, of each row of complete equations."""
         upper = np.triu_indices(self.rank)
         places = np.empty((self.rank, self.rank), dtype=np.intp)
         places[upper] = places.T[upper] = np.arange(len(upper[0]))
@@ -114,7 +109,11 @@ class Objective:
         # The last few bits keep a system solvable where absurd ratings drown its regularisation.
         diagonal = np.einsum("nii->ni", gram)
         diagonal += self.ridge + 1e-14 * diagonal.sum(axis=1, keepdims=True)
-        target = equations[:, -self.rank - 1 : -1, None]
+        return gram, equations[:, -self.rank - 1 : -1, None]
+
+    def solve(self, equations: np.ndarray) -> np.ndarray:
+        """The best vector for each row of complete equations."""
+        gram, target = self.systems(equations)
         # With nothing to fit the answer is zero, even where the Gram matrix is singular.
         gram[~target.any(axis=(1, 2))] = np.eye(self.rank)
         return (_solve_nonnegative if self.nonnegative else np.linalg.solve)(gram, target)[..., 0]
@@ -122,20 +121,14 @@ class Objective:
 
 def _weighted_products(
     cells: Cells, vectors: np.ndarray, weights: np.ndarray, targets: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a few ids at a time: each one's Gram matrix, with its right-hand side as a last row."""
-    rank = vectors.shape[1]
-    bounds = np.append(0, np.cumsum(cells.sizes))
-    strips = np.flatnonzero(np.diff(bounds[:-1] // _CELLS_PER_STRIP, prepend=-1))
-    for first, end in pairwise([*strips, len(cells.sizes)]):
-        strip = slice(bounds[first], bounds[end])
-        stack = vectors.take(cells.partners[strip], axis=0)
-        weighted = np.column_stack([stack * weights[strip, None], targets[strip]]).T
-        products = np.empty((end - first, rank + 1, rank))
-        runs = pairwise((bounds[first : end + 1] - strip.start).tolist())
-        for product, (low, high) in zip(products, runs):
-            np.matmul(weighted[:, low:high], stack[low:high], out=product)
-        yield slice(first, end), products
+    for ids, places, is_real in padded_strips(cells.sizes):
+        stack = vectors.take(cells.partners[places], axis=0)
+        weighted = np.empty((*places.shape, vectors.shape[1] + 1))
+        np.multiply(stack, (weights[places] * is_real)[..., None], out=weighted[..., :-1])
+        weighted[..., -1] = targets[places] * is_real
+        yield ids, weighted.swapaxes(1, 2) @ stack
 
 
 def _solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -231,4 +224,6 @@ def item_equations(
         rated, by_item = cells.transposed()
         result[rated] += objective.equations(by_item, users)
         result += objective.background(users)
-    yield pa.record_batch({"id": item_ids, "equations": to_bytes(result)})
+    # Only an implicit fit has something to say about items that the partition did not rate.
+    touched = objective.implicit | (result[:, -1] > 0)
+    yield pa.record_batch({"id": item_ids[touched], "equations": to_bytes(result[touched])})

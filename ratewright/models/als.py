@@ -9,21 +9,32 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasMaxIter, HasPredictionCol, HasRegParam, HasSeed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.draws import uniform
 from ratewright.kernels.least_squares import Objective
-from ratewright.models import mllib
 from ratewright.models.alternation import Step, first_step
-from ratewright.models.base import Trainer
+from ratewright.models.base import ColumnNames, Trainer
 from ratewright.models.factors import FactorModel
 from ratewright.models.matrix import RatingMatrix
 from ratewright.operators.nearest import Vectors
+from ratewright.operators.ratings import clean, narrow
 from ratewright.operators.splits import DEFAULT_SEED
 from ratewright.runtime.arguments import require_positive
 
-SOLVERS = ("auto", "mllib", "weighted")
+# The ``pyspark.ml`` name of each setting and column.
+_SETTING_PARAMS = {
+    "rank": "rank",
+    "max_iter": "maxIter",
+    "reg_param": "regParam",
+    "seed": "seed",
+    "nonnegative": "nonnegative",
+    "implicit": "implicitPrefs",
+}
+_COLUMN_PARAMS = {column: f"{column}Col" for column in ("user", "item", "rating", "prediction")}
 
 
 @dataclass(frozen=True)
@@ -32,10 +43,9 @@ class AlsParams:
 
     Attributes:
         nonnegative: Allow no negative vector elements.
-        implicit: Fit whether a pair was rated rather than how (Hu et al., 2008). A pair with a
-            positive mean rating r has preference 1 and confidence 1 + r; all others have 0.
-        solver: ``mllib`` is Spark's own ALS and ``weighted`` that of ``models.alternation``.
-            Both minimise the same objective. ``auto`` takes MLlib where ``mllib.suits`` the data.
+        implicit: Fit whether a pair was rated rather than how (Hu et al., 2008). Only positive
+            ratings count then. They give their pair preference 1, and each adds itself to its
+            confidence of 1. All other pairs have preference 0.
     """
 
     rank: int = 20
@@ -44,12 +54,9 @@ class AlsParams:
     seed: int = DEFAULT_SEED
     nonnegative: bool = False
     implicit: bool = False
-    solver: str = "auto"
 
     def __post_init__(self):
         require_positive(rank=self.rank, max_iter=self.max_iter, reg_param=self.reg_param)
-        if self.solver not in SOLVERS:
-            raise ValueError(f"solver must be one of {SOLVERS}, not {self.solver!r}")
 
     @property
     def objective(self) -> Objective:
@@ -57,15 +64,48 @@ class AlsParams:
         return Objective(self.rank, self.reg_param, self.nonnegative, self.implicit)
 
 
-class Als(Trainer):
-    """Fits a ``FactorModel`` with single-precision vectors under the original 64-bit ids."""
+class Als(Trainer, HasMaxIter, HasRegParam, HasSeed, HasPredictionCol):
+    """Fits a ``FactorModel`` with single-precision vectors under the original 64-bit ids.
 
-    def __init__(self, settings: AlsParams = AlsParams()):
+    Its Params have the names of Spark's own ALS, so it works with ``ParamGridBuilder``,
+    ``CrossValidator`` and ``fit(ratings, param_map)``. Those given as keywords override
+    ``settings``. Rows without both ids and a finite rating are left out.
+    """
+
+    rank = Param(Params._dummy(), "rank", "length of the vectors", TypeConverters.toInt)
+    nonnegative = Param(
+        Params._dummy(), "nonnegative", "allow no negative elements", TypeConverters.toBoolean
+    )
+    implicitPrefs = Param(
+        Params._dummy(), "implicitPrefs", "fit whether, not how", TypeConverters.toBoolean
+    )
+    userCol = Param(Params._dummy(), "userCol", "user id column", TypeConverters.toString)
+    itemCol = Param(Params._dummy(), "itemCol", "item id column", TypeConverters.toString)
+    ratingCol = Param(Params._dummy(), "ratingCol", "rating column", TypeConverters.toString)
+
+    def __init__(self, settings: AlsParams = AlsParams(), **params):
         super().__init__()
-        self.settings = settings
+        for defaults, names in ((settings, _SETTING_PARAMS), (ColumnNames(), _COLUMN_PARAMS)):
+            self._setDefault(**{name: getattr(defaults, field) for field, name in names.items()})
+        self._set(**params)
+
+    @property
+    def settings(self) -> AlsParams:
+        """What a fit will use."""
+        return AlsParams(**self._values(_SETTING_PARAMS))
+
+    @property
+    def names(self) -> ColumnNames:
+        return ColumnNames(**self._values(_COLUMN_PARAMS))
+
+    def _values(self, names: dict[str, str]) -> dict:
+        return {field: self.getOrDefault(name) for field, name in names.items()}
 
     def _fit(self, dataset: DataFrame) -> FactorModel:
-        return fit(RatingMatrix(dataset), self.settings)
+        names = self.names
+        ratings = clean(narrow(dataset, names.user, names.item, names.rating))
+        model = fit(RatingMatrix(ratings), self.settings)
+        return FactorModel(model.users, model.items, names)
 
 
 def fit(matrix: RatingMatrix, params: AlsParams) -> FactorModel:
@@ -76,30 +116,15 @@ def fit(matrix: RatingMatrix, params: AlsParams) -> FactorModel:
 def fit_in_stages(
     matrix: RatingMatrix, params: AlsParams, stops: Sequence[int]
 ) -> Iterator[FactorModel]:
-    """The models after each of several ascending numbers of iterations.
-
-    The weighted solver reaches them all in one run. MLlib has to start again for each.
-    """
-    if choose_solver(matrix, params) == "mllib":
-        yield from (mllib.fit(matrix, params.objective, stop, params.seed) for stop in stops)
-        return
+    """The models after each of several ascending numbers of iterations, from a single run."""
     for iteration, step in enumerate(iterate(matrix, replace(params, max_iter=stops[-1])), 1):
         if iteration in stops:
             users, items = _finished(step.users(), "float"), _finished(step.items(), "float")
             yield FactorModel(users.checkpointed(), items)
 
 
-def choose_solver(matrix: RatingMatrix, params: AlsParams) -> str:
-    """The solver that a fit will use. MLlib refuses empty input, so it is never given any."""
-    if matrix.n_ratings == 0 or (params.implicit and matrix.mean_rating <= 0):
-        return "weighted"
-    if params.solver != "auto":
-        return params.solver
-    return "mllib" if mllib.suits(matrix) else "weighted"
-
-
 def iterate(matrix: RatingMatrix, params: AlsParams) -> Iterator[Step]:
-    """The weighted solver's state after each iteration.
+    """The solver's state after each iteration.
 
     Its random start is the user vectors that fit item vectors drawn from the seed and the ids.
     """

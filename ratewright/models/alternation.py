@@ -1,7 +1,7 @@
 """Weighted alternating least squares as a chain of Spark jobs.
 
 MLlib's ALS keeps all ratings of an id in one task, cannot weight a repeated pair and cannot start
-from given vectors. These steps do all three, with one of two plans:
+from given vectors. These steps do all three, by two plans that give the same vectors:
 
 * While the catalogue is small enough to broadcast, an iteration is a single pass over the users'
   histories. Only the items' partial equations are shuffled, never the ratings.
@@ -12,12 +12,12 @@ from given vectors. These steps do all three, with one of two plans:
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +61,8 @@ def first_step(matrix: RatingMatrix, item_vectors: DataFrame, objective: Objecti
     equations_size = table_size(matrix.sizes["item"].n_ids, objective.width)
     if equations_size <= Limits.of(matrix.spark).broadcast_bytes:
         return _BroadcastStep(matrix, objective, items.withColumnRenamed("item_id", "id").toArrow())
-    return _JoinStep(matrix, objective, checkpoint(items), matrix.hot_ids(matrix.layout(cells)))
+    hot = matrix.hot_ids(matrix.layout(cells, objective.implicit))
+    return _JoinStep(matrix, objective, checkpoint(items), hot)
 
 
 def solve_side(
@@ -112,29 +113,33 @@ class _BroadcastStep(Step):
         return _vectors(table, "item", self.matrix, self.objective)
 
     def users(self) -> Vectors:
-        table = self._over_histories(least_squares.solve_users, SOLVED_SCHEMA)
+        arrays = self._arrays()
+        table = self._over_histories(least_squares.solve_users, SOLVED_SCHEMA, lambda: arrays)
         return _vectors(table, "user", self.matrix, self.objective)
 
     def advance(self) -> Step:
         objective = self.objective
         n_tasks = min(self.matrix.n_tasks, pieces(self.catalogue.num_rows, _MIN_ITEMS_PER_TASK))
-        parts = self._over_histories(least_squares.item_equations, EQUATIONS_SCHEMA)
-        parts = parts.repartition(n_tasks, "id").sortWithinPartitions("id")
-        solved = parts.mapInArrow(
-            lambda batches: least_squares.solve_equations(batches, objective), SOLVED_SCHEMA
-        )
-        return replace(self, catalogue=solved.toArrow())
-
-    @cached_property
-    def _shared(self) -> Broadcast:
-        ids = np.asarray(self.catalogue["id"])
+        shared = self.matrix.spark.sparkContext.broadcast(self._arrays())
+        try:
+            kernel = least_squares.item_equations
+            parts = self._over_histories(kernel, EQUATIONS_SCHEMA, lambda: shared.value)
+            parts = parts.repartition(n_tasks, "id").sortWithinPartitions("id")
+            solved = parts.mapInArrow(
+                lambda batches: least_squares.solve_equations(batches, objective), SOLVED_SCHEMA
+            )
+            return replace(self, catalogue=solved.toArrow())
+        finally:
+            shared.destroy()
+
+    def _arrays(self) -> tuple[np.ndarray, np.ndarray]:
         vectors = to_matrix(self.catalogue["features"], self.objective.rank)
-        return self.matrix.spark.sparkContext.broadcast((ids, vectors))
+        return np.asarray(self.catalogue["id"]), vectors
 
-    def _over_histories(self, kernel, schema: str) -> DataFrame:
-        shared, objective = self._shared, self.objective
-        users = self.matrix.layout(histories)
-        return users.mapInArrow(lambda batches: kernel(batches, *shared.value, objective), schema)
+    def _over_histories(self, kernel: Callable, schema: str, catalogue: Callable) -> DataFrame:
+        objective = self.objective
+        users = self.matrix.layout(histories, objective.implicit)
+        return users.mapInArrow(lambda batches: kernel(batches, *catalogue(), objective), schema)
 
 
 @dataclass
@@ -159,7 +164,8 @@ class _JoinStep(Step):
 
     def _solve(self, side: str, partners: Vectors) -> DataFrame:
         hot_partners = self.hot[OTHER_SIDE[side]]
-        evidence = partners.attach(self.matrix.layout(cells), "features", hot=hot_partners)
+        pairs = self.matrix.layout(cells, self.objective.implicit)
+        evidence = partners.attach(pairs, "features", hot=hot_partners)
         background = _background(partners.table, self.objective)
         n_tasks = self.matrix.n_tasks
         return checkpoint(solve_side(evidence, self.hot[side], n_tasks, self.objective, background))

@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 
+@dataclass(frozen=True)
+class ColumnNames:
+    """What a caller's tables and estimators call the columns."""
+
+    user: str = "user_id"
+    item: str = "item_id"
+    rating: str = "rating"
+    prediction: str = "prediction"
+
+
 class Recommender(Model):
     """A fitted model that can rank its whole catalogue without being handed a grid.
 
@@ -16,9 +27,12 @@ class Recommender(Model):
     """
 
     @abstractmethod
-    def recommend(self, k: int, users: DataFrame) -> DataFrame:
+    def recommend(self, k: int, users: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
         """The best ``k`` items for the users that occur in ``users``; ties to the lower id.
 
+        Args:
+            exclude: Pairs to leave out, such as those already rated. Later items move up.
+
         Returns:
             ``user_id``, ``position``, ``item_id`` and ``prediction``.
         """
@@ -26,3 +40,8 @@ class Recommender(Model):
 
 class Trainer(Estimator):
     """An estimator that fits a ``Recommender`` to clean ratings."""
+
+    @property
+    def names(self) -> ColumnNames:
+        """The columns that it reads, and that its model's ``transform`` reads and adds."""
+        return ColumnNames()

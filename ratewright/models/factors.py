@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import dot
-from ratewright.models.base import Recommender
+from ratewright.models.base import ColumnNames, Recommender
 from ratewright.operators.grid import grid
 from ratewright.operators.nearest import Vectors, best_partners, partner_positions
 from ratewright.operators.ratings import PAIR
@@ -22,13 +23,14 @@ class FactorModel(Recommender):
     """Scores and ranks with two factor tables, wherever they were fitted.
 
     Predictions are double-precision dot products and are not clipped to the star scale. A pair
-    is *cold* if its user or its item has no vector.
+    is *cold* if its user or its item has no vector. Only ``transform`` goes by ``names``.
     """
 
-    def __init__(self, users: Vectors, items: Vectors):
+    def __init__(self, users: Vectors, items: Vectors, names: ColumnNames = ColumnNames()):
         super().__init__()
         self.users = users
         self.items = items
+        self.names = names
 
     @classmethod
     def from_tables(cls, user_factors: DataFrame, item_factors: DataFrame) -> FactorModel:
@@ -94,7 +96,9 @@ class FactorModel(Recommender):
         return self.with_vectors(pairs, keep_cold).drop("user_vector", "item_vector")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.score(dataset)
+        ids = F.col(self.names.user).alias("user_id"), F.col(self.names.item).alias("item_id")
+        rows = dataset.drop(self.names.prediction).select(F.struct("*").alias("row"), *ids)
+        return self.score(rows).select("row.*", F.col("prediction").alias(self.names.prediction))
 
     def score_grid(self, ratings: DataFrame) -> DataFrame:
         """Score every user of ``ratings`` against every item of ``ratings``, except cold pairs."""

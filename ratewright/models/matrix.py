@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratewright.operators.ratings import PAIR, by_side
 from ratewright.operators.skew import HotKeys
 from ratewright.runtime.limits import pieces
-from ratewright.runtime.workspace import checkpoint
+from ratewright.runtime.workspace import Keep, checkpoint
 
 OTHER_SIDE = {"user": "item", "item": "user"}
 
@@ -34,32 +34,27 @@ class RatingMatrix:
         ids: Each ``side`` and ``id`` with its ``n_ratings``.
         sizes: A ``SideSize`` for ``user`` and for ``item``.
         mean_rating: None without ratings.
-        magnitude: The largest absolute rating.
+        keep: Computes a table once for all its readers; by default in a checkpoint.
     """
 
-    def __init__(self, ratings: DataFrame):
+    def __init__(self, ratings: DataFrame, keep: Keep = checkpoint):
+        self.keep = keep
         self.spark = ratings.sparkSession
         self.ratings = ratings.selectExpr(
             "bigint(user_id) AS user_id", "bigint(item_id) AS item_id", "double(rating) AS rating"
         )
         ids = by_side(self.ratings).groupBy("side", "id")
-        self.ids = checkpoint(
-            ids.agg(
-                F.count("*").alias("n_ratings"),
-                F.sum("rating").alias("total"),
-                F.max(F.abs("rating")).alias("magnitude"),
-            )
-        )
+        self.ids = keep(ids.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total")))
         self.sizes = dict.fromkeys(OTHER_SIDE, SideSize())
-        self.n_ratings, self.mean_rating, self.magnitude = 0, None, 0.0
+        self.n_ratings, self.mean_rating = 0, None
         per_side = self.ids.groupBy("side").agg(
-            F.count("*"), F.max("n_ratings"), F.sum("n_ratings"), F.sum("total"), F.max("magnitude")
+            F.count("*"), F.max("n_ratings"), F.sum("n_ratings"), F.sum("total")
         )
-        for side, n_ids, busiest, n, total, magnitude in sorted(per_side.collect()):
+        for side, n_ids, busiest, n, total in sorted(per_side.collect()):
             self.sizes[side] = SideSize(n_ids, busiest)
-            self.n_ratings, self.mean_rating, self.magnitude = n, total / n, magnitude
+            self.n_ratings, self.mean_rating = n, total / n
         self._lock = RLock()
-        self._layouts: dict[Callable, DataFrame] = {}
+        self._layouts: dict[tuple, DataFrame] = {}
 
     @property
     def n_tasks(self) -> int:
@@ -80,29 +75,31 @@ class RatingMatrix:
             for side, other in OTHER_SIDE.items()
         }
 
-    def layout(self, build: Callable[[RatingMatrix], DataFrame]) -> DataFrame:
-        """The table that ``build`` derives from this matrix, checkpointed on first use."""
+    def layout(self, build: Callable[..., DataFrame], positive_only: bool = False) -> DataFrame:
+        """The table of ``cells`` or of ``histories``, kept from its first use on."""
         with self._lock:
-            if build not in self._layouts:
-                self._layouts[build] = checkpoint(build(self))
-            return self._layouts[build]
+            if (build, positive_only) not in self._layouts:
+                self._layouts[build, positive_only] = self.keep(build(self, positive_only))
+            return self._layouts[build, positive_only]
 
 
-def cells(matrix: RatingMatrix) -> DataFrame:
+def cells(matrix: RatingMatrix, positive_only: bool = False) -> DataFrame:
     """Each pair's ratings, folded into their number ``n`` and their ``total``.
 
     Least squares needs no more than that, so repeats count in full while a user who rates the
-    same items again and again shrinks to one cell for each item.
+    same items again and again shrinks to one cell for each item. With ``positive_only``, the
+    other ratings leave their cell empty.
     """
-    pairs = matrix.ratings.groupBy(*PAIR)
-    return pairs.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    counted = "rating > 0" if positive_only else "true"
+    total = F.expr(f"sum(if({counted}, rating, 0)) AS total")
+    return matrix.ratings.groupBy(*PAIR).agg(F.expr(f"count_if({counted}) AS n"), total)
 
 
-def histories(matrix: RatingMatrix) -> DataFrame:
+def histories(matrix: RatingMatrix, positive_only: bool = False) -> DataFrame:
     """One row for each user, with their cells as parallel arrays.
 
     A row can be as long as the catalogue, so callers check the catalogue's size first.
     """
-    users = cells(matrix).repartition(matrix.n_tasks, "user_id").groupBy("user_id")
+    users = cells(matrix, positive_only).repartition(matrix.n_tasks, "user_id").groupBy("user_id")
     rows = users.agg(F.collect_list(F.struct("item_id", "n", "total")).alias("cells"))
     return rows.select("user_id", "cells.item_id", "cells.n", "cells.total")

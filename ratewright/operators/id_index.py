@@ -16,16 +16,14 @@ def distinct_ids(ratings: DataFrame) -> DataFrame:
     return by_side(ratings.select(*PAIR)).distinct()
 
 
-def number_ids(
-    ids: DataFrame, index: DataFrame | None = None, largest_side: int | None = None
-) -> DataFrame:
+def number_ids(ids: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Add ``dense_id`` to rows with distinct ``side`` and ``id``, ascending on each side.
 
     With an existing ``index``, only the ids that it lacks are returned, and they continue its
     numbering. Running out of 32-bit numbers is an error rather than a collision.
     """
     new = ids if index is None else ids.join(index, ["side", "id"], "left_anti")
-    numbered = number_per_group(new, ["side"], ["id"], largest_side)
+    numbered = number_per_group(new, ["side"], ["id"])
     if index is None:
         numbered = numbered.withColumn("taken", F.lit(0))
     else:

@@ -17,8 +17,7 @@ from ratewright.runtime.frames import local_frame
 from ratewright.sources.tables import table_path, write_table
 
 PARAMS_SCHEMA = """
-    rank int, max_iter int, reg_param double, seed bigint, nonnegative boolean, implicit boolean,
-    solver string
+    rank int, max_iter int, reg_param double, seed bigint, nonnegative boolean, implicit boolean
 """
 
 
