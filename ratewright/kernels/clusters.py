@@ -1,8 +1,15 @@
-"""Grouping vectors by their direction."""
+"""Grouping vectors by their direction, and what a group's members may rank highly."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
+
+from ratewright.kernels.arrays import padded_strips, to_matrix
+
+MOMENTS_SCHEMA = "index bigint, value double"
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -10,13 +17,39 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (vectors @ centres.T).argmax(axis=1)
 
 
-def find_centres(sample: np.ndarray, n_clusters: int, n_iterations: int = 8) -> np.ndarray:
-    """Spherical k-means on a small random sample of non-zero vectors."""
-    directions = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    centres = directions[:n_clusters].copy()
-    for _ in range(n_iterations):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest_centres(directions, centres), directions)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, lengths, out=centres, where=lengths > 0)
-    return centres
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors scaled to length 1; a zero vector stays as it is."""
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-300)
+
+
+def partial_moments(
+    batches: Iterable[pa.RecordBatch], shape: tuple[int, int, int], centres: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
+    """For each cluster, the sum of the outer products of its directions with a 1 appended.
+
+    That one matrix holds their number, their sum and their second moments. Without ``centres``, a
+    row's cluster is the one that it has ``drawn``. Zero vectors have no direction and are left out.
+    """
+    sums = np.zeros(shape)
+    for batch in batches:
+        vectors = directions(to_matrix(batch["features"], shape[1] - 1))
+        drawn = np.asarray(batch["drawn"])
+        clusters = drawn if centres is None else nearest_centres(vectors, centres)
+        extended = np.column_stack([vectors, vectors.any(axis=1)])[np.argsort(clusters)]
+        present, sizes = np.unique(clusters, return_counts=True)
+        for groups, places, is_real in padded_strips(sizes):
+            stack = extended[places] * is_real[..., None]
+            sums[present[groups]] += stack.swapaxes(1, 2) @ stack
+    filled = np.flatnonzero(np.triu(sums))
+    yield pa.record_batch({"index": filled, "value": sums.ravel()[filled]})
+
+
+def may_overtake(
+    items: np.ndarray, leaders: np.ndarray, mean: np.ndarray, covariance: np.ndarray, reach: float
+) -> np.ndarray:
+    """Which items beat some leader for a direction within ``reach`` deviations of the mean."""
+    pulled = items @ covariance
+    own, theirs = (pulled * items).sum(axis=1), (leaders @ covariance * leaders).sum(axis=1)
+    variances = own[:, None] - 2 * pulled @ leaders.T + theirs
+    deficits = (leaders @ mean - (items @ mean)[:, None]).clip(min=0)
+    return (deficits**2 < reach**2 * variances).any(axis=1)

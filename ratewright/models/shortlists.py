@@ -1,104 +1,143 @@
 """Near-best recommendations at a fraction of the cost of scoring the whole grid.
 
-Users whose vectors point the same way rank items alike. They are clustered by direction, each
-cluster gets a shortlist of its centre's best items, and a user is scored against that list only.
-A sample of fixed size supplies the centres, and a pilot that is ranked exactly to learn how long
-the shortlists must be.
+Users whose vectors point the same way rank items alike. All users are clustered by direction,
+each cluster gets a shortlist, and a user is scored against that list only. A cluster's own spread
+decides how long its list is, so the method is the same for any size and shape of data.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.draws import uniform
+from ratewright.functions.draws import bucket
+from ratewright.kernels import clusters as kernel
 from ratewright.kernels.arrays import to_lists, to_matrix
-from ratewright.kernels.clusters import find_centres, nearest_centres
 from ratewright.models.factors import FactorModel
 from ratewright.operators.nearest import Vectors, best_in_tiles, best_partners
+from ratewright.operators.ordering import top_per_group
 from ratewright.operators.scores import DEFAULT_K
-from ratewright.operators.splits import DEFAULT_SEED
+from ratewright.runtime.arguments import require_positive
 from ratewright.runtime.limits import Limits, pieces
+from ratewright.runtime.workspace import checkpoint
 
-_SAMPLED_USERS = 10_000
-_PILOT_USERS = 300
-_MAX_CLUSTERS = 256
+
+class Clusters(NamedTuple):
+    """Each cluster's centre, and the number, mean and covariance of its users' directions."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
 
 
 def approximate_recommend(
-    model: FactorModel, k: int = DEFAULT_K, recall: float = 0.97, seed: int = DEFAULT_SEED
+    model: FactorModel,
+    k: int = DEFAULT_K,
+    n_clusters: int | None = None,
+    n_iterations: int = 2,
+    reach: float = 2.0,
 ) -> DataFrame:
-    """``k`` items for every user, of which about the share ``recall`` are among their true best.
-
-    Predictions are exact. Where shortlists would save nothing, because there are few users or the
-    pilot needs more than half the catalogue, the exact ranking is returned instead.
+    """``k`` items for every user, nearly all among their true best, with exact predictions.
+
+    Args:
+        n_clusters: More clusters give shorter lists. By default twice the root of the number of
+            items, which balances finding a user's cluster against scoring its list.
+        n_iterations: Passes of k-means over all users.
+        reach: A shortlist holds the ``k`` best items of the cluster's mean user, and every item
+            that beats one of them for a user within so many standard deviations of that mean.
     """
-    if not 0 < recall <= 1:
-        raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
-    drawn = model.users.named("user_id").orderBy(uniform("pilot", seed, "user_id"))
-    sample = to_matrix(drawn.limit(_SAMPLED_USERS).toArrow()["features"], model.rank)
-    pilot, others = np.split(sample[sample.any(axis=1)], [_PILOT_USERS])
-    if len(others) < _PILOT_USERS or model.items.count < 2 * k:
-        return model.recommend(k)
-    centres = find_centres(others, min(_MAX_CLUSTERS, 2 * math.isqrt(model.items.count)))
-    length = _shortlist_length(model, centres, pilot, k, recall)
-    if length is None:
-        return model.recommend(k)
-    shares = np.bincount(nearest_centres(sample, centres), minlength=len(centres)) / len(sample)
-    return _best_listed(model, centres, shares, max(length, k), k)
-
-
-def _best_items(model: FactorModel, vectors: np.ndarray, key: str, k: int) -> DataFrame:
-    """The exact best items for a few vectors, which ``key`` numbers from 0."""
-    table = pa.table({key: np.arange(len(vectors)), "features": to_lists(vectors)})
-    askers = Vectors(model.spark.createDataFrame(table), key, len(vectors), model.rank)
-    return best_partners(askers, model.items, k)
-
-
-def _shortlist_length(
-    model: FactorModel, centres: np.ndarray, pilot: np.ndarray, k: int, recall: float
-) -> int | None:
-    """The length that holds ``recall`` of the pilot's true best items, if it is worth having."""
-    longest = min(model.items.count // 2, Limits.of(model.spark).tile_side)
-    shortlists = _best_items(model, centres, "cluster", longest)
-    cluster = _pick(nearest_centres(pilot, centres), "pilot")
-    wanted = _best_items(model, pilot, "pilot", k).selectExpr(f"{cluster} AS cluster", "item_id")
-    found = wanted.join(shortlists, ["cluster", "item_id"]).select("position").collect()
-    needed = math.ceil(recall * len(pilot) * k)
-    return sorted(found)[needed - 1].position if len(found) >= needed else None
-
-
-def _best_listed(
-    model: FactorModel, centres: np.ndarray, shares: np.ndarray, length: int, k: int
-) -> DataFrame:
-    """Score users against their cluster's shortlist; a large cluster is cut into several tiles."""
+    n_clusters = 2 * math.isqrt(model.items.count) + 1 if n_clusters is None else n_clusters
+    require_positive(k=k, n_clusters=n_clusters, n_iterations=n_iterations, reach=reach)
+    clusters = find_clusters(model.users, n_clusters, n_iterations)
+    listed = checkpoint(_shortlists(model, clusters, k, reach))
+    return _best_listed(model, clusters, listed, k)
+
+
+def find_clusters(users: Vectors, n_clusters: int, n_iterations: int) -> Clusters:
+    """Spherical k-means from a random partition. Only sums for each cluster leave the tasks."""
+    rows = users.named("id").withColumn("drawn", bucket("id", n_clusters))
+    moments = _moments(rows, (n_clusters, users.rank + 1, users.rank + 1), None)
+    for _ in range(n_iterations):
+        centres = kernel.directions(moments[:, -1, :-1])
+        moments = _moments(rows, moments.shape, centres)
+    sizes = moments[:, -1, -1].astype(np.int64)
+    averages = moments / sizes.clip(min=1)[:, None, None]
+    means = averages[:, -1, :-1]
+    covariances = averages[:, :-1, :-1] - means[..., None] * means[:, None]
+    return Clusters(centres, sizes, means, covariances)
+
+
+def _moments(rows: DataFrame, shape: tuple[int, ...], centres: np.ndarray | None) -> np.ndarray:
+    parts = rows.mapInArrow(
+        lambda batches: kernel.partial_moments(batches, shape, centres), kernel.MOMENTS_SCHEMA
+    )
+    places, values = parts.groupBy("index").sum("value").toArrow().columns
+    upper = np.zeros(shape)
+    upper.put(places, values)
+    return upper + np.triu(upper, 1).swapaxes(1, 2)
+
+
+def _shortlists(model: FactorModel, clusters: Clusters, k: int, reach: float) -> DataFrame:
+    """``cluster``, and the ``id`` and ``features`` of each item on its list."""
+    means, covariances, rank = clusters.means, clusters.covariances, model.rank
+    table = pa.table({"cluster": np.arange(len(means)), "features": to_lists(means)})
+    typical = Vectors(model.spark.createDataFrame(table), "cluster", len(means), rank)
+    best = model.items.attach(best_partners(typical, model.items, k), "features").toArrow()
+    led, leader_ids = np.asarray(best["cluster"]), np.asarray(best["item_id"])
+    leaders = to_matrix(best["features"], rank)
+
+    def select(batches):
+        for batch in batches:
+            ids, items = np.asarray(batch["id"]), to_matrix(batch["features"], rank)
+            for cluster, (mean, covariance) in enumerate(zip(means, covariances)):
+                own = led == cluster
+                rivals = kernel.may_overtake(items, leaders[own], mean, covariance, reach)
+                chosen = batch.filter(rivals | np.isin(ids, leader_ids[own]))
+                yield chosen.append_column("cluster", np.full(len(chosen), cluster))
+
+    items = model.items.named("id").withColumn("features", F.col("features").cast("array<double>"))
+    return items.mapInArrow(select, "id bigint, features array<double>, cluster bigint")
+
+
+def _best_listed(model: FactorModel, clusters: Clusters, listed: DataFrame, k: int) -> DataFrame:
+    """Score users against their cluster's list. Many users or a long list make several tiles."""
+    centres, side = clusters.centres, Limits.of(model.spark).tile_side
 
     @F.arrow_udf("bigint")
-    def cluster_of(features: pa.Array) -> pa.Array:
-        return pa.array(nearest_centres(to_matrix(features, centres.shape[1]), centres))
-
-    side = Limits.of(model.spark).tile_side
-    shards = _pick([pieces(int(share * model.users.count), side) for share in shares], "cluster")
-    tile = f"shard * {len(centres)} + cluster AS tile"
+    def cluster_of(features: pa.Array, drawn: pa.Array) -> pa.Array:
+        vectors = to_matrix(features, centres.shape[1])
+        nearest = kernel.nearest_centres(vectors, centres)
+        # Any list suits a zero vector, so those are spread out.
+        return pa.array(np.where(vectors.any(axis=1), nearest, drawn))
+
+    lengths = dict(listed.groupBy("cluster").count().collect())
+    widths = [pieces(lengths.get(cluster, 0), side) for cluster in range(len(centres))]
+    n_rows, n_columns = _by_cluster([pieces(n, side) for n in clusters.sizes]), _by_cluster(widths)
+    tile = f"(tile_row * {max(widths)} + tile_column) * {len(centres)} + cluster AS tile"
     askers = (
         model.users.named("id")
-        .withColumn("cluster", cluster_of("features"))
-        .withColumn("shard", F.expr(f"pmod(xxhash64(id), {shards})"))
+        .withColumn("cluster", cluster_of("features", bucket("id", len(centres))))
+        .withColumn("tile_row", F.expr(f"pmod(hash(id), {n_rows})"))
+        .withColumn("tile_column", F.expr(f"explode(sequence(0, {n_columns} - 1))"))
         .selectExpr(tile, "id", "features", "CAST(NULL AS array<bigint>) AS paired")
     )
     partners = (
-        model.items.attach(_best_items(model, centres, "cluster", length), "features")
-        .withColumn("shard", F.expr(f"explode(sequence(0, {shards} - 1))"))
-        .selectExpr(tile, "item_id AS id", "features")
+        listed.withColumn("tile_column", F.expr(f"pmod(hash(id), {n_columns})"))
+        .withColumn("tile_row", F.expr(f"explode(sequence(0, {n_rows} - 1))"))
+        .selectExpr(tile, "id", "features")
     )
     best = best_in_tiles(askers, partners, model.rank, k)
-    return best.toDF("user_id", "position", "item_id", "prediction")
+    if max(widths) > 1:
+        best = top_per_group(best.drop("position"), ["id"], [F.desc("score"), "partner"], k)
+    return best.selectExpr("id AS user_id", "position", "partner AS item_id", "score AS prediction")
 
 
-def _pick(numbers, index: str) -> str:
-    """SQL for the one of a few whole numbers that a column points to."""
-    return f"array({', '.join(f'{number}L' for number in numbers)})[int({index})]"
+def _by_cluster(numbers: list[int]) -> str:
+    """SQL for the one of a few whole numbers that belongs to the row's cluster."""
+    return f"array({', '.join(f'{number}L' for number in numbers)})[int(cluster)]"

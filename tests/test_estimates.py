@@ -74,11 +74,10 @@ def test_bootstrap_interval(spark, data_dir):
     assert row[4:] == pytest.approx(np.percentile(resampled, [2.5, 97.5]), abs=resampled.std())
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+@pytest.mark.parametrize("folder", ["small_dir", "medium_dir", "odd_dir"])
 def test_approximate_lists_are_full_true_and_near_best(spark, folder, request, monkeypatch):
     data_dir = request.getfixturevalue(folder)
-    if folder == "medium_dir":
-        monkeypatch.setattr(FactorModel, "recommend", lambda *_: pytest.fail("no shortlists used"))
+    monkeypatch.setattr(FactorModel, "recommend", lambda *_: pytest.fail("no shortlists used"))
     found = sql_row(
         data_dir,
         f"""WITH {sql.GRID},
