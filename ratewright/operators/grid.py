@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.operators.profiles import approximate_size
-from ratewright.operators.tiles import MIN_LISTED_CELLS, Tiling
+from ratewright.operators.tiles import Tiling
 from ratewright.runtime.frames import only_row
 
 
 def grid(users: DataFrame, items: DataFrame, n_users: int, n_items: int) -> DataFrame:
     """Each row of ``users`` beside each row of ``items``; the counts only size the tiles."""
-    tiling = Tiling.plan(users.sparkSession, n_users, n_items, MIN_LISTED_CELLS)
+    tiling = Tiling.for_listing(users.sparkSession, n_users, n_items)
     # A merge join holds one tile at a time. Left to choose, Spark might broadcast all the copies.
     blocks = tiling.right(items, "item_id").hint("merge")
     return tiling.left(users, "user_id").join(blocks, "tile").drop("tile", "paired")
@@ -27,7 +27,7 @@ def candidate_grid(ratings: DataFrame) -> DataFrame:
     The flags are set within each tile, so the grid itself is never shuffled.
     """
     size = only_row(approximate_size(ratings))
-    tiling = Tiling.plan(ratings.sparkSession, size["n_users"], size["n_items"], MIN_LISTED_CELLS)
+    tiling = Tiling.for_listing(ratings.sparkSession, size["n_users"], size["n_items"])
     pairs = ratings.select("user_id", "item_id")
     users = tiling.left(pairs.select("user_id").distinct(), "user_id", pairs)
     items = tiling.right(pairs.select("item_id").distinct(), "item_id")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ratewright.functions.draws import uniform
 from ratewright.operators.ordering import number_per_group, top_per_group
 from ratewright.operators.ratings import PAIR
-from ratewright.operators.skew import lookup
+from ratewright.operators.skew import lookup, table_size
 from ratewright.runtime.arguments import require_positive
+from ratewright.runtime.limits import Limits
 from ratewright.runtime.workspace import checkpoint
 from ratewright.sources.tables import write_table
 
@@ -45,7 +46,8 @@ def held_out_rows(ratings: DataFrame) -> DataFrame:
 
 def leave_one_out(ratings: DataFrame) -> DataFrame:
     """Add ``split``: ``test`` for exactly one highest-rated row of each user, else ``train``."""
-    return _hold_out_first(rank_ratings(ratings))
+    by_time = ["ts IS NULL", "ts"] if "ts" in ratings.columns else []
+    return _hold_out_least(ratings, ["-rating", "item_id", *by_time])
 
 
 def leave_last_out(ratings: DataFrame) -> DataFrame:
@@ -53,13 +55,30 @@ def leave_last_out(ratings: DataFrame) -> DataFrame:
 
     A null ``ts`` is oldest. Ties go to the higher rating and then to the lower item.
     """
-    latest_first = [F.desc_nulls_last("ts"), F.desc("rating"), "item_id"]
-    return _hold_out_first(number_per_group(ratings, ["user_id"], latest_first))
+    return _hold_out_least(ratings, ["ts IS NULL", "~ts", "-rating", "item_id"])
 
 
-def _hold_out_first(numbered: DataFrame) -> DataFrame:
-    split = F.expr("if(position = 1, 'test', 'train')")
-    return numbered.withColumn("split", split).drop("position")
+def _hold_out_least(ratings: DataFrame, order: list[str]) -> DataFrame:
+    """Mark one row of each user that is least in ``order``, sorting as few rows as possible.
+
+    An aggregate finds each user's least key. Where that is known, only the rows that have it are
+    numbered. If there are too many users to broadcast, it is used for the hot ones alone: for the
+    others, a window is cheaper than a join.
+    """
+    limits, key = Limits.of(ratings.sparkSession), F.expr(f"struct({', '.join(order)})")
+    users = ratings.groupBy("user_id").agg(F.min(key).alias("_least"), F.count("*").alias("n"))
+    users = checkpoint(users)
+    is_hot = F.col("n") > limits.group_rows
+    n_users, n_hot, busiest = users.agg(F.count("*"), F.count_if(is_hot), F.max("n")).first()
+    if table_size(n_users, len(order)) > limits.broadcast_bytes:
+        users, n_users = users.where(is_hot), n_hot
+    marked = lookup(ratings, users.drop("n"), ["user_id"], "left", table_size(n_users, len(order)))
+    contends = F.col("_least").isNull() | key.eqNullSafe(F.col("_least"))
+    contenders, others = (marked.where(rule).drop("_least") for rule in (contends, ~contends))
+    numbered = number_per_group(contenders, ["user_id"], list(map(F.expr, order)), busiest)
+    split = F.expr("if(position = 1, 'test', 'train') AS split")
+    held = numbered.select(*ratings.columns, split)
+    return held.unionByName(others.withColumn("split", F.lit("train")))
 
 
 def random_split(

@@ -7,6 +7,7 @@ fit in memory, nothing is broadcast, and only ids and vectors are shuffled, neve
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,10 @@ from ratewright.functions.draws import bucket
 from ratewright.runtime.limits import Limits, pieces, shuffle_width
 
 # The fewest cells that are worth a task of their own, when they are multiplied or listed as rows.
-MIN_MULTIPLIED_CELLS = 4_000_000
-MIN_LISTED_CELLS = 500_000
+_MIN_MULTIPLIED_CELLS = 4_000_000
+_MIN_LISTED_CELLS = 500_000
+# The most rows that one tile turns into.
+_MAX_LISTED_CELLS = 16_000_000
 # A block with more copies than this is spread over the cluster before it is copied.
 _MAX_COPIES_IN_PLACE = 64
 
@@ -32,7 +35,7 @@ class Tiling:
 
     @classmethod
     def plan(
-        cls, spark: SparkSession, n_left: int, n_right: int, min_cells: int = MIN_MULTIPLIED_CELLS
+        cls, spark: SparkSession, n_left: int, n_right: int, min_cells: int = _MIN_MULTIPLIED_CELLS
     ) -> Tiling:
         """Tiles within the size limit, and enough of them to occupy the cluster."""
         side = Limits.of(spark).tile_side
@@ -42,6 +45,14 @@ class Tiling:
         n_rows = max(pieces(n_left, side), pieces(worthwhile, n_columns))
         return cls(n_rows, n_columns, min(n_rows * n_columns, 4 * shuffle_width(spark)))
 
+    @classmethod
+    def for_listing(cls, spark: SparkSession, n_left: int, n_right: int) -> Tiling:
+        """Smaller tiles, each with a task of its own, for when every cell becomes a row."""
+        least = cls.plan(spark, n_left, n_right, _MIN_LISTED_CELLS)
+        n_columns = max(least.n_columns, pieces(n_right, math.isqrt(_MAX_LISTED_CELLS)))
+        n_rows = max(least.n_rows, pieces(n_left * pieces(n_right, n_columns), _MAX_LISTED_CELLS))
+        return cls(n_rows, n_columns, n_rows * n_columns)
+
     def left(self, rows: DataFrame, key: str, pairs: DataFrame | None = None) -> DataFrame:
         """Send each left row to the tiles of its row of the grid, adding ``tile``.
 
