@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,23 +15,36 @@ from ratewright.models.factors import FactorModel
 from ratewright.models.matrix import OTHER_SIDE, RatingMatrix, cells
 from ratewright.operators.nearest import Vectors
 from ratewright.runtime.arguments import require_positive
-from ratewright.runtime.workspace import checkpoint
+from ratewright.runtime.workspace import Keep, checkpoint
 
 
-def adjust(model: FactorModel, ratings: DataFrame, inertia: float = 10.0) -> FactorModel:
+def adjust(
+    model: FactorModel,
+    ratings: DataFrame,
+    newcomers: Mapping[str, Sequence[float]],
+    inertia: float = 10.0,
+    keep: Keep = checkpoint,
+) -> FactorModel:
     """New vectors, with ``n_ratings``, for the users and then the items of clean ``ratings``.
 
     Each vector moves by the step that minimises its squared error on the batch plus ``inertia``
     times the step's squared length. Unlike a gradient step this cannot overshoot, however many
-    ratings an id has, and the batch's error never rises. An id that the model does not know
-    starts from the mean vector of its side.
+    ratings an id has, and the batch's error never rises.
+
+    Args:
+        model: It need not hold more than the vectors of the batch's ids.
+        newcomers: For each side, the vector from which an id starts that the model does not know.
+        keep: How to hold intermediate tables.
     """
     require_positive(inertia=inertia)
-    matrix = RatingMatrix(ratings)
+    matrix = RatingMatrix(ratings, keep)
     pairs = matrix.layout(cells)
     hot = matrix.hot_ids(pairs)
     objective = Objective(model.rank, reg_param=0.0, ridge=inertia)
-    touched = {side: _starting_vectors(matrix, side, known) for side, known in model.sides.items()}
+    touched = {
+        side: _starting_vectors(matrix, side, known, newcomers[side])
+        for side, known in model.sides.items()
+    }
     for side, other in OTHER_SIDE.items():
         own = touched[side]
         scored = FactorModel(*touched.values()).with_vectors(pairs)
@@ -39,13 +53,14 @@ def adjust(model: FactorModel, ratings: DataFrame, inertia: float = 10.0) -> Fac
         )
         steps = solve_side(residuals, hot[side], matrix.n_tasks, objective)
         moved = own.attach(steps, "start").withColumn("features", add("start", "features"))
-        touched[side] = replace(own, table=checkpoint(moved.drop("start")))
+        touched[side] = replace(own, table=keep(moved.drop("start")))
     return FactorModel(*touched.values())
 
 
-def _starting_vectors(matrix: RatingMatrix, side: str, known: Vectors) -> Vectors:
-    means = (F.expr(f"coalesce(avg(features[{j}]), 0)") for j in range(known.rank))
-    typical = known.table.agg(F.array(*means).cast("array<double>")).scalar()
+def _starting_vectors(
+    matrix: RatingMatrix, side: str, known: Vectors, newcomer: Sequence[float]
+) -> Vectors:
+    features = F.coalesce("features", F.lit(list(newcomer)).cast("array<double>"))
     vectors = matrix.ids_of(side).join(known.named(known.key), known.key, "left")
-    vectors = vectors.select(known.key, F.coalesce("features", typical).alias("features"))
-    return replace(known, table=checkpoint(vectors), count=matrix.sizes[side].n_ids)
+    vectors = vectors.select(known.key, features.alias("features"))
+    return replace(known, table=matrix.keep(vectors), count=matrix.sizes[side].n_ids)

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.runtime.threads import run_concurrently
 from ratewright.sources.store import AppendTable
 from ratewright.sources.tables import RATINGS
-from ratewright.sources.text import LINE_CLASSES, classify_lines, list_files, read_lines
+from ratewright.sources.text import LINE_CLASSES, classify_lines
 
 QUARANTINE_SCHEMA = "file_name string, reason string, line string"
 LEDGER_SCHEMA = """
@@ -55,26 +52,3 @@ class LoadTarget:
             self.ledger.add(load, counts)
         finally:
             parsed.unpersist()
-
-
-def load_files(spark: SparkSession, input_path: str, output_path: str) -> LoadTarget:
-    """Load the files under ``input_path`` that no earlier run has loaded.
-
-    A load first records its files in a manifest, and is finished once it is in the ledger. A run
-    completes unfinished loads with exactly their recorded files, so none is loaded twice, wherever
-    the last run stopped. Files are known by their path and must not change once they are there.
-    """
-    target = LoadTarget(spark, output_path)
-    manifest = AppendTable(spark, f"{output_path}/manifest", "file_name string")
-    new_files = list_files(spark, input_path).join(manifest.read(), "file_name", "left_anti")
-    if not new_files.isEmpty():
-        manifest.add(manifest.next_number(), new_files)
-    for load in sorted(set(manifest.numbers()) - set(target.ledger.numbers())):
-        paths = [_literal_path(row.file_name) for row in manifest.read([load]).collect()]
-        target.add(read_lines(spark, paths), load)
-    return target
-
-
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark reads without expanding any pattern in it."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))

@@ -34,7 +34,7 @@ class CurrentRatings:
         Returns:
             The whole table, with this merge's ``outcome``: inserted, updated or kept.
         """
-        stored = self.read().select(*PAIR, F.struct("ts", "rating").alias("stored"))
+        stored = self._table.rows_for(ratings).selectExpr(*PAIR, "struct(ts, rating) AS stored")
         changes = (
             latest_per_pair(ratings)
             .join(stored, PAIR, "left")
@@ -70,11 +70,12 @@ class ServedLists:
             The whole table, with this refresh's ``outcome``: inserted, replaced or kept.
         """
         senders = messages.groupBy("user_id").agg(F.max("received_at").alias("served_at"))
-        due = senders.join(model.users.table, "user_id", "left_semi")
+        active = FactorModel(model.users.among(messages), model.items)
+        due = active.users.known(senders)
         seen = of_users(history, messages).select(*PAIR).unionByName(messages.select(*PAIR))
-        listed = self.read().selectExpr("user_id", "'replaced' AS outcome")
+        listed = self._table.rows_for(messages).selectExpr("user_id", "'replaced' AS outcome")
         changes = (
-            due.join(to_lists(model.recommend(k, messages, seen)), "user_id", "left")
+            due.join(to_lists(active.recommend(k, exclude=seen)), "user_id", "left")
             .withColumn("recommendations", F.expr("coalesce(recommendations, array())"))
             .join(listed, "user_id", "left")
             .fillna("inserted", ["outcome"])

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ratewright.operators.profiles import reading_rule_losses
 from ratewright.operators.ratings import clean, narrow
-from ratewright.plans.loading import load_files
 from ratewright.plans.maintenance import CurrentRatings, IdIndex
 from ratewright.queries import inputs, sql
 from ratewright.runtime.workspace import new_folder
 from ratewright.sources.tables import read_table
 from ratewright.sources.text import read_ratings, restored_folder, restored_folder_in
+from ratewright.streaming.loading import load_files
 
 
 def ratings_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratewright.operators.skew import among
 from ratewright.runtime.frames import local_frame
 
 
@@ -117,11 +118,20 @@ class KeyedTable:
             return base
         changed = self._changes.read(changes)
         if len(changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-            changed = changed.withColumn("_age", age).where("_age = 1").drop("_age")
+            changed = self._newest(changed)
         same_key = [base[name].eqNullSafe(changed[name]) for name in self.key]
         return base.join(changed, same_key, "left_anti").unionByName(changed)
 
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows with the keys of a batch. For a small one, no other row is shuffled."""
+        snapshot, changes = self._needed()
+        stored = self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
+        return self._newest(among(stored, batch, self.key)) if snapshot or changes else stored
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
     def _needed(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the changes that follow it."""
         end = float("inf") if before is None else before

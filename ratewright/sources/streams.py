@@ -23,7 +23,8 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None)
 
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark would skip a file that is dated over a week before the newest one.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files is None:
         return reader.option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
     return reader.option("maxFilesPerTrigger", max_files)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,8 @@ from ratewright.functions.parsing import parse_number
 from ratewright.sources.tables import RATINGS
 
 SEPARATOR = "::"
+_BYTE_ORDER_MARK = "\ufeff"
+_MARKED_LINES_PER_PART = 10_000
 
 # Declared line schemas by rating type. Under "int", half stars and "4.0" do not parse.
 LINE_SCHEMAS = {
@@ -29,12 +31,6 @@ LINE_CLASSES = {
 }
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each non-empty file at or below ``path``; no content is read."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_name")
-
-
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_name`` (a full URI) and ``line`` for all files at or below ``paths``."""
     return with_file_name(spark.read.text(paths, recursiveFileLookup=True))
@@ -92,4 +88,14 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     Each file becomes a folder of parts, so that a large one is written by many tasks.
     """
     lines = archive.select(restored_folder("file_name").alias("file"), "line")
-    lines.write.partitionBy("file").text(folder)
+    is_marked, seen = F.col("line").startswith(_BYTE_ORDER_MARK), Observation()
+    counted = lines.observe(seen, F.count_if(is_marked).alias("n_marked"))
+    counted.where(~is_marked).write.partitionBy("file").text(folder)
+    if seen.get["n_marked"]:
+        # A reader drops a byte order mark at the start of a part. Lines that begin with one
+        # therefore get parts of their own, which start with a spare mark.
+        part = F.expr(f"monotonically_increasing_id() DIV {_MARKED_LINES_PER_PART}")
+        text = F.concat(F.lit(_BYTE_ORDER_MARK), F.listagg("line", F.lit("\n")))
+        parts = lines.where(is_marked).withColumn("part", part).groupBy("file", "part").agg(text)
+        writer = parts.drop("part").write.mode("append").option("maxRecordsPerFile", 1)
+        writer.partitionBy("file").text(folder)

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewright.operators.ratings import clean
-from ratewright.runtime.workspace import checkpoint
+from ratewright.runtime.limits import shuffle_width
+from ratewright.runtime.session import STATE_ON_DISK, unless_set
+from ratewright.runtime.workspace import caching
 from ratewright.sources.store import KeyedTable
 
 
 def clean_messages(feed: DataFrame, remember: str | None = None) -> DataFrame:
     """Each clean message once, from a stream or a table. No message is too late to count.
 
-    A stream keeps the ids in its state store, which should be RocksDB on a long feed.
+    A stream keeps the ids in its state store.
 
     Args:
         remember: For a queue that promises to redeliver only within some time, such as "7 days":
@@ -89,6 +91,11 @@ class FeedJob(StreamJob):
         self.remember = remember
         self.table = KeyedTable(spark, f"{output_path}/table", self.schema, self.key)
 
+    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start with the state in RocksDB, unless the session names a store of its own."""
+        with unless_set(self.spark, STATE_ON_DISK):
+            return super().start(source, interval)
+
     def aggregate(self, messages: DataFrame) -> DataFrame:
         """What ``process`` receives: the updates of a streaming aggregation, or the messages."""
         return messages
@@ -105,6 +112,8 @@ class FeedJob(StreamJob):
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves a stream's state only while its batch is computed in full. So it is computed
         # here, once, even if an earlier attempt has stored it already.
-        batch = checkpoint(batch)
-        if batch_id not in self.table:
-            self.process(batch, batch_id)
+        with caching() as keep:
+            # Coalescing drops the sort order of an aggregate, which Spark fails to cache.
+            batch = keep(batch.coalesce(shuffle_width(self.spark)))
+            if batch_id not in self.table:
+                self.process(batch, batch_id)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.plans.loading import LoadTarget
+from ratewright.sources.streams import stream_lines
 from ratewright.streaming.job import StreamJob
 
 
 class LineLoader(StreamJob):
-    """Turns ``sources.streams.stream_lines`` into the same tables that the batch loader fills.
+    """Turns ``sources.streams.stream_lines`` into the tables of a ``LoadTarget``.
 
     Every file is read once. A line that the files repeat is loaded as often as it occurs.
     """
@@ -23,3 +24,14 @@ class LineLoader(StreamJob):
 
     def result(self) -> DataFrame:
         return self.target.ratings.read()
+
+
+def load_files(spark: SparkSession, input_path: str, output_path: str) -> LoadTarget:
+    """Load the files under ``input_path`` that no earlier run has loaded, and then stop.
+
+    The stream's checkpoint records each load's files before they are read, so none is loaded
+    twice, wherever the last run stopped. Files are known by their path and must not change.
+    """
+    loader = LineLoader(spark, output_path)
+    loader.catch_up(stream_lines(spark, input_path))
+    return loader.target

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.models.factors import FactorModel
 from ratewright.models.online import adjust
+from ratewright.operators.ratings import by_side
+from ratewright.operators.skew import among
+from ratewright.runtime.frames import union_all
+from ratewright.runtime.workspace import caching
+from ratewright.sources.store import AppendTable
 from ratewright.streaming.job import FeedJob
 
+_SUMS_SCHEMA = "side string, element int, n_vectors bigint, total double"
+
 
 class OnlineFactors(FeedJob):
     """Adjusts the vectors of each batch's users and items; see ``models.online.adjust``.
 
     The table holds only the vectors that have moved, with the number of messages behind each.
     The ``base`` model is never written to, and must stay the same for one output folder.
+    A batch looks up only its own ids. New ids start from the mean vector of their side, which
+    comes from running sums.
     """
 
     schema = "side string, id bigint, n_messages bigint, features array<double>"
@@ -31,24 +43,57 @@ class OnlineFactors(FeedJob):
         super().__init__(spark, output_path, **options)
         self.base = base
         self.inertia = inertia
+        self._sums = AppendTable(spark, f"{output_path}/sums", _SUMS_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        moved = adjust(self.model(), batch, self.inertia).factors()
-        counted = moved.join(self.table.read().select(*self.key, "n_messages"), self.key, "left")
-        n_messages = F.expr("coalesce(n_messages, 0) + n_ratings")
-        self.table.upsert(counted.withColumn("n_messages", n_messages), batch_id)
+        sums, ids = self._sums_before(batch_id), by_side(batch)
+        means = {side: np.zeros(self.base.rank) for side in self.base.sides}
+        for side, element, n_vectors, total in sums.collect():
+            means[side][element] = total / n_vectors
+        with caching() as keep:
+            from_base = among(self.base.factors(), ids, self.key)
+            before = keep(self._overlaid(from_base, self.table.rows_for(ids).drop("version")))
+            touched = (
+                replace(vectors, table=_one_side(before, side))
+                for side, vectors in self.base.sides.items()
+            )
+            moved = adjust(FactorModel(*touched), batch, means, self.inertia, keep).factors()
+            self._sums.add(batch_id, _summed(sums, _elements(moved, 1), _elements(before, -1)))
+            counted = moved.join(before.drop("features"), self.key, "left")
+            n_messages = F.expr("coalesce(n_messages, 0) + n_ratings")
+            self.table.upsert(counted.withColumn("n_messages", n_messages), batch_id)
 
     def result(self) -> DataFrame:
         """Every current vector; those that no message has touched have ``n_messages`` 0."""
-        moved = super().result()
-        untouched = self.base.factors().join(moved, self.key, "left_anti")
-        features = "CAST(features AS array<double>) AS features"
-        return moved.unionByName(untouched.selectExpr(*self.key, "0L AS n_messages", features))
+        return self._overlaid(self.base.factors(), super().result())
 
     def model(self) -> FactorModel:
         """The current vectors, ready to score and recommend with."""
         vectors = self.result()
-        return FactorModel.from_tables(
-            vectors.where("side = 'user'").selectExpr("id AS user_id", "features"),
-            vectors.where("side = 'item'").selectExpr("id AS item_id", "features"),
-        )
+        return FactorModel.from_tables(_one_side(vectors, "user"), _one_side(vectors, "item"))
+
+    def _overlaid(self, base: DataFrame, moved: DataFrame) -> DataFrame:
+        untouched = base.join(moved, self.key, "left_anti")
+        features = "CAST(features AS array<double>) AS features"
+        return moved.unionByName(untouched.selectExpr(*self.key, "0L AS n_messages", features))
+
+    def _sums_before(self, batch_id: int) -> DataFrame:
+        """The sums that the last batch left. Those of the base model are part -1."""
+        self._sums.add(-1, _summed(_elements(self.base.factors(), 1)))
+        return self._sums.read([max(part for part in self._sums.numbers() if part < batch_id)])
+
+
+def _one_side(vectors: DataFrame, side: str) -> DataFrame:
+    return vectors.where(f"side = '{side}'").selectExpr(f"id AS {side}_id", "features")
+
+
+def _elements(vectors: DataFrame, sign: int) -> DataFrame:
+    """What adding or removing vectors does to the sums."""
+    elements = vectors.selectExpr("side", "posexplode(features) AS (element, value)")
+    signed = [f"{sign}L AS n_vectors", f"{sign} * double(value) AS total"]
+    return elements.selectExpr("side", "element", *signed)
+
+
+def _summed(*terms: DataFrame) -> DataFrame:
+    elements = union_all(terms).groupBy("side", "element")
+    return elements.agg(F.sum("n_vectors").alias("n_vectors"), F.sum("total").alias("total"))

@@ -1,6 +1,6 @@
-"""Tables with one row for each key, kept current by a streaming aggregation.
+"""Tables with one row for each key, kept current by an aggregation.
 
-Spark combines each key's messages within every task before it updates the state, so a busy user
+Spark combines each key's messages within every task before it updates the totals, so a busy user
 or item costs no more than any other. Only the keys that a batch touches are written.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewright.models.factors import FactorModel
 from ratewright.operators.ratings import PAIR, by_side, favourites, latest_per_pair
+from ratewright.operators.skew import lookup, table_size
 from ratewright.sources.tables import RATINGS
 from ratewright.streaming.job import FeedJob
 
@@ -47,20 +48,29 @@ class ColdIds(FeedJob):
         super().__init__(spark, output_path, **options)
         self.model = model
 
-    def aggregate(self, messages: DataFrame) -> DataFrame:
-        ids = by_side(messages).groupBy(*self.key)
-        return ids.agg(
-            F.count("*").alias("n_messages"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-        )
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(self._unknown(batch), batch_id)
+        """Add the batch's cold messages to the totals. Known ids leave no trace."""
+        cold = self._unknown(by_side(batch)).selectExpr(
+            *self.key,
+            "1L AS n_messages",
+            "received_at AS first_received",
+            "received_at AS last_received",
+        )
+        both = cold.unionByName(self.table.rows_for(cold).drop("version")).groupBy(*self.key)
+        totals = both.agg(
+            F.sum("n_messages").alias("n_messages"),
+            F.min("first_received").alias("first_received"),
+            F.max("last_received").alias("last_received"),
+        )
+        self.table.upsert(totals, batch_id)
 
     def result(self) -> DataFrame:
         """The backlog. Once the job is given a retrained model, the ids that it learned leave."""
         return self._unknown(super().result())
 
-    def _unknown(self, ids: DataFrame) -> DataFrame:
-        return ids.join(self.model.factors(), self.key, "left_anti")
+    def _unknown(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id the model lacks. The model is only scanned for their few ids."""
+        ids = rows.select(*self.key).distinct()
+        size = table_size(ids.count(), 1)
+        known = lookup(self.model.factors().select(*self.key), ids, self.key, "left_semi", size)
+        return lookup(rows, known, self.key, "left_anti", size)

@@ -21,7 +21,7 @@ from ratewright.streaming.state import ColdIds, HeldOut, LatestRatings
 from tests import brute_force, samples
 from tests.brute_force import ITEM, USER
 from tests.compare import assert_same_rows, sql_table
-from tests.helpers import arrow_table, factor_model, stopping_after, tuples, vectors_of
+from tests.helpers import arrow_table, factor_model, settings, stopping_after, tuples, vectors_of
 
 MESSAGES = samples.odd_tables()["rating_feed"]
 
@@ -98,6 +98,17 @@ def test_a_retrained_model_clears_its_ids_from_the_backlog(spark, queue, tmp_pat
     assert tuples(job(known_user=2).result(), "side", "id") == [("item", 3)]
 
 
+def test_state_goes_to_rocksdb_unless_the_session_names_a_store(spark, queue, tmp_path):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    source = queue.deliver(MESSAGES[:20])
+    HeldOut(spark, f"{tmp_path}/default").catch_up(source)
+    assert spark.conf.get(name, None) is None
+    with settings(spark, {name: spark.conf.get(name)}):
+        HeldOut(spark, f"{tmp_path}/named").catch_up(source)
+    for folder, provider in (("default", "RocksDB"), ("named", "HDFSBacked")):
+        assert f"{provider}StateStore" in (tmp_path / folder / "checkpoint/offsets/0").read_text()
+
+
 def test_each_line_is_loaded_once_across_a_stop(spark, tmp_path, monkeypatch):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -1,14 +1,16 @@
 """Reading and loading rating files. The damaged lines are made up for the tests."""
 
 import gzip
+import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ratewright import read_ratings
-from ratewright.plans.loading import load_files
 from ratewright.sources.text import read_lines, restore_files
+from ratewright.streaming.loading import load_files
 from tests import samples
-from tests.helpers import Stopped, frame, stopping_after, tuples
+from tests.helpers import frame, stopping_after, tuples
 
 LINES = [
     "1::10::5::100",
@@ -49,6 +51,14 @@ def test_restored_files_hold_every_line_unchanged(spark, tmp_path):
     assert tuples(read_lines(spark, f"{tmp_path}/files"), "line") == tuples(archive, "line")
 
 
+def test_a_leading_byte_order_mark_survives_in_any_place(spark, tmp_path):
+    rows = [("a", "\ufeff1::2::3::4")] * 2 + [("a", "5::2::3::4"), ("b", "\ufeff")]
+    archive = frame(spark, rows, "file_name string, line string").coalesce(1)
+    restore_files(archive, f"{tmp_path}/files")
+    assert tuples(read_lines(spark, f"{tmp_path}/files"), "line") == tuples(archive, "line")
+    assert tuples(read_ratings(spark, f"{tmp_path}/files"), "user_id") == [(None,)] * 3 + [(5,)]
+
+
 def test_bad_lines_are_quarantined_unchanged(spark, inbox, tmp_path):
     target = load_files(spark, str(inbox), f"{tmp_path}/out")
     quarantined = tuples(target.quarantine.read())
@@ -57,12 +67,15 @@ def test_bad_lines_are_quarantined_unchanged(spark, inbox, tmp_path):
     assert [row[1:] for row in tuples(target.ledger.read())] == [(10, 1, 1, 0, 1, 7, 2)]
 
 
-@pytest.mark.parametrize("last_written", ["manifest", "ratings", "ledger"])
+@pytest.mark.parametrize("last_written", ["quarantine", "ratings", "ledger"])
 def test_no_file_is_loaded_twice_after_a_stop(spark, inbox, tmp_path, monkeypatch, last_written):
     output = f"{tmp_path}/out"
-    with stopping_after(monkeypatch, f"/{last_written}/part=0"), pytest.raises(Stopped):
-        load_files(spark, str(inbox), output)
-    (inbox / "late [*] {a,b} 100%.dat").write_text("9::9::0.5::9\n")
+    with stopping_after(monkeypatch, f"/{last_written}/part=0"):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            load_files(spark, str(inbox), output)
+    late = inbox / "late [*] {a,b} 100%.dat"
+    late.write_text("9::9::0.5::9\n")
+    os.utime(late, (86_400, 86_400))
     (inbox / "empty.dat").touch()
     for _ in range(2):
         target = load_files(spark, str(inbox), output)
