@@ -20,14 +20,16 @@ from ratewright.operators.ratings import expose, narrow
 from ratewright.operators.scores import DEFAULT_K
 from ratewright.operators.splits import (
     DEFAULT_SEED,
+    Sides,
     leave_one_out,
     random_split,
     sides,
     store_split,
 )
-from ratewright.runtime.frames import local_frame, only_row, side_by_side
+from ratewright.runtime.arguments import require_positive
+from ratewright.runtime.frames import fingerprint, local_frame, only_row, side_by_side
 from ratewright.runtime.threads import map_concurrently, run_concurrently
-from ratewright.runtime.workspace import checkpoint, new_folder
+from ratewright.runtime.workspace import new_folder
 from ratewright.sources.store import AppendTable
 from ratewright.sources.text import read_ratings
 
@@ -38,6 +40,7 @@ RESULT_SCHEMA = """
     n_train bigint, n_scored bigint, n_hits bigint, rmse double, ndcg double, hit_rate double
 """
 SPLIT_SIZES_SCHEMA = "split string, n_rows bigint"
+INPUT_SCHEMA = "fingerprint string"
 
 
 @dataclass(frozen=True)
@@ -68,12 +71,21 @@ class Benchmark:
 
     RMSE and NDCG come from a model fitted on a random 80% of the pairs. The hit rate comes from
     a second model, fitted without each user's favourite. Rankings cover all trained items, rated
-    ones included.
+    ones included unless ``exclude_seen`` is set.
     """
 
-    def __init__(self, ratings: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED):
+    def __init__(
+        self,
+        ratings: DataFrame,
+        k: int = DEFAULT_K,
+        seed: int = DEFAULT_SEED,
+        exclude_seen: bool = False,
+        fits_at_once: int = 2,
+    ):
         self.spark = ratings.sparkSession
         self.k = k
+        self.exclude_seen = exclude_seen
+        self.fits_at_once = fits_at_once
         labelled = store_split(leave_one_out(ratings), new_folder(self.spark, "leave-one-out"))
         self.favourite = sides(labelled)
         self.random = sides(random_split(labelled.drop("split"), seed=seed))
@@ -94,22 +106,26 @@ class Benchmark:
         on_random = fit_in_stages(self._random_matrix, run[0], stops)
         on_favourite = fit_in_stages(self._favourite_matrix, run[0], stops)
         for params in run:
-            accuracy, hits = run_concurrently(
+            accuracy, hits = map_concurrently(
                 self.spark,
-                lambda: self._accuracy(next(on_random)),
-                lambda: self._hits(next(on_favourite)),
+                lambda measure: measure(),
+                [lambda: self._accuracy(next(on_random)), lambda: self._hits(next(on_favourite))],
+                self.fits_at_once,
             )
             row = asdict(params) | self.size | accuracy | hits
             yield params, local_frame(self.spark, [row], RESULT_SCHEMA)
 
     def _accuracy(self, model: FactorModel) -> dict:
         test = self.random.test
-        ndcg = mean_ndcg(model.recommend(self.k), test, self.k).select("ndcg")
+        ndcg = mean_ndcg(self._ranking(model, self.random), test, self.k).select("ndcg")
         measures = only_row(side_by_side(rmse(model.score(test)), ndcg))
         return measures | {"n_train": self._random_matrix.n_ratings}
 
     def _hits(self, model: FactorModel) -> dict:
-        return only_row(hit_rate(model.recommend(self.k), self.favourite.test, self.k))
+        return only_row(hit_rate(self._ranking(model, self.favourite), self.favourite.test, self.k))
+
+    def _ranking(self, model: FactorModel, split: Sides) -> DataFrame:
+        return model.recommend(self.k, exclude=split.train if self.exclude_seen else None)
 
 
 def run_benchmark(
@@ -117,14 +133,10 @@ def run_benchmark(
     input_path: str,
     output_path: str,
     params: AlsParams = AlsParams(),
-    *,
-    k: int = DEFAULT_K,
-    rating_type: str = "double",
-    require_ts: bool = False,
+    **options,
 ) -> DataFrame:
     """Evaluate one configuration on rating files; see ``run_sweep`` for the arguments."""
     grid = ParamGrid([params.rank], [params.max_iter], [params.reg_param], params)
-    options = {"k": k, "rating_type": rating_type, "require_ts": require_ts}
     return run_sweep(spark, input_path, output_path, grid, **options)
 
 
@@ -137,6 +149,8 @@ def run_sweep(
     k: int = DEFAULT_K,
     rating_type: str = "double",
     require_ts: bool = False,
+    exclude_seen: bool = False,
+    fits_at_once: int = 8,
 ) -> DataFrame:
     """Evaluate a grid of configurations on rating files, and return one row for each.
 
@@ -149,18 +163,26 @@ def run_sweep(
             the SQL view ``dataset``, and those with a null field are then dropped.
         rating_type: ``int`` drops half stars, ``double`` keeps them.
         require_ts: Whether ``ts`` is one of the fields, so that a bad one drops its line.
+        exclude_seen: Take each user's training items out of their ranking.
+        fits_at_once: How many models are fitted side by side. Use 1 if one fills the cluster.
+
+    Raises:
+        ValueError: If the ratings are not those that the folder's earlier results came from.
     """
+    require_positive(fits_at_once=fits_at_once)
     results = AppendTable(spark, f"{output_path}/results", RESULT_SCHEMA)
     reading = f"{rating_type}-{'with' if require_ts else 'without'}-ts"
-    part_for = partial(_part_name, reading, k)
+    part_for = partial(_part_name, f"k_{k}-exclude_seen_{exclude_seen}-{reading}")
     dataset = read_ratings(spark, input_path, rating_type)
     if not require_ts:
         dataset = dataset.drop("ts")
     expose(dataset)
+    ratings = narrow(dataset.dropna())
+    _require_same_input(ratings, AppendTable(spark, f"{output_path}/input", INPUT_SCHEMA), reading)
 
     pending = [params for params in grid.configurations() if part_for(params) not in results]
     if pending:
-        benchmark = Benchmark(checkpoint(narrow(dataset.dropna())), k, grid.base.seed)
+        benchmark = Benchmark(ratings, k, grid.base.seed, exclude_seen, min(2, fits_at_once))
         _report_split(benchmark, f"{output_path}/split_sizes", reading)
 
         def finish(run: list[AlsParams]) -> None:
@@ -168,21 +190,26 @@ def run_sweep(
                 results.add(part_for(params), row)
                 log.info("finished %s", params)
 
-        map_concurrently(spark, finish, shared_runs(pending))
+        map_concurrently(spark, finish, shared_runs(pending), max(1, fits_at_once // 2))
     return results.read(map(part_for, grid.configurations()))
 
 
-def _part_name(reading: str, k: int, params: AlsParams) -> str:
-    settings = (f"{name}_{value}" for name, value in asdict(params).items())
-    return "-".join([*settings, f"k_{k}", reading])
+def _part_name(test: str, params: AlsParams) -> str:
+    return "-".join([*(f"{name}_{value}" for name, value in asdict(params).items()), test])
+
+
+def _require_same_input(ratings: DataFrame, inputs: AppendTable, reading: str) -> None:
+    """Record the ratings' fingerprint on the first call, and compare it on every later one."""
+    found = {"fingerprint": fingerprint(ratings)}
+    if reading not in inputs:
+        inputs.add(reading, local_frame(inputs.spark, [found], INPUT_SCHEMA))
+    elif only_row(inputs.read([reading])) != found:
+        raise ValueError("the input has changed since this sweep began; use a new output folder")
 
 
 def _report_split(benchmark: Benchmark, path: str, part: str) -> None:
-    """Store the split's sizes. A resumed run must find the same, or its rows would not compare."""
     sizes = benchmark.split_sizes()
     log.info("leave-one-out split: %(train)d training rows, %(test)d held out", sizes)
     table = AppendTable(benchmark.spark, path, SPLIT_SIZES_SCHEMA)
-    if part in table and dict(table.read([part]).collect()) != sizes:
-        raise ValueError("the input has changed since this sweep began; use a new output folder")
     rows = [{"split": side, "n_rows": n_rows} for side, n_rows in sizes.items()]
     table.add(part, local_frame(benchmark.spark, rows, SPLIT_SIZES_SCHEMA))
