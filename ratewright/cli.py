@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.models.als import SOLVERS, AlsParams
+from ratewright.models.als import AlsParams
 from ratewright.models.factors import FactorModel
 from ratewright.operators import splits
 from ratewright.operators.ratings import clean
@@ -17,11 +17,14 @@ from ratewright.operators.scores import DEFAULT_K
 from ratewright.plans import training
 from ratewright.plans.benchmark import ParamGrid, run_benchmark, run_sweep
 from ratewright.plans.diagnostics import record_report
-from ratewright.plans.loading import load_files
+from ratewright.plans.release import Releases
 from ratewright.queries.catalog import all_queries
+from ratewright.runtime.frames import union_all
 from ratewright.runtime.session import build_session
 from ratewright.sources.tables import write_table
 from ratewright.sources.text import LINE_SCHEMAS
+from ratewright.streaming.job import clean_messages
+from ratewright.streaming.loading import load_files
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -58,14 +61,13 @@ def split(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def benchmark(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure one configuration by RMSE, NDCG and hit rate."""
-    return run_benchmark(spark, args.files, args.output, _params(args), **_reading(args))
+    return run_benchmark(spark, args.files, args.output, _params(args), **_sweep_options(args))
 
 
 def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure a grid of configurations; run it again to resume."""
-    base = AlsParams(seed=args.seed, solver=args.solver)
-    grid = ParamGrid(args.rank, args.max_iter, args.reg_param, base)
-    results = run_sweep(spark, args.files, args.output, grid, **_reading(args))
+    grid = ParamGrid(args.rank, args.max_iter, args.reg_param, AlsParams(**_variant(args)))
+    results = run_sweep(spark, args.files, args.output, grid, **_sweep_options(args))
     return results.orderBy("rank", "max_iter", "reg_param")
 
 
@@ -88,6 +90,15 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return record_report(args.model, history, test, args.output, args.test, args.k)
 
 
+def release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retrain, test against a saved model, and publish the better one with its lists."""
+    history, test = _ratings(spark, args.ratings, *args.also_train_on), _ratings(spark, args.test)
+    if "message_id" in test.columns:
+        test = clean_messages(test)
+    stored = FactorModel.load(spark, args.model)
+    return Releases(spark, args.output).decide(history, test, stored, _params(args), args.k)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run any of the ready-made queries on a data folder."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -120,11 +131,11 @@ def build_parser() -> ArgumentParser:
 
     command = add(benchmark, "files", "output")
     _add_fit_options(command)
-    _add_reading_options(command)
+    _add_sweep_options(command)
 
     command = add(sweep, "files", "output")
     _add_fit_options(command, nargs="+")
-    _add_reading_options(command)
+    _add_sweep_options(command)
     grid = ParamGrid()
     command.set_defaults(rank=grid.ranks, max_iter=grid.max_iters, reg_param=grid.reg_params)
 
@@ -136,6 +147,11 @@ def build_parser() -> ArgumentParser:
 
     _add_list_length(add(report, "model", "ratings", "test", "output"))
 
+    command = add(release, "model", "ratings", "test", "output")
+    command.add_argument("--also-train-on", nargs="+", default=[], help="further rating tables")
+    _add_fit_options(command)
+    _add_list_length(command)
+
     command = add(query)
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     command.add_argument("data_dir", help="the folder with the input tables")
@@ -159,13 +175,16 @@ def _add_fit_options(command: ArgumentParser, nargs: str | None = None) -> None:
     add("--max-iter", type=int, nargs=nargs, default=usual.max_iter, help="iterations")
     add("--reg-param", type=float, nargs=nargs, default=usual.reg_param, help="regularisation")
     add("--seed", type=int, default=usual.seed, help="for the split and the random start")
-    add("--solver", choices=SOLVERS, default=usual.solver, help="how to fit")
+    add("--nonnegative", action="store_true", help="allow no negative vector elements")
+    add("--implicit", action="store_true", help="fit whether a pair was rated, not how")
 
 
-def _add_reading_options(command: ArgumentParser) -> None:
+def _add_sweep_options(command: ArgumentParser) -> None:
     add = command.add_argument
     add("--rating-type", choices=LINE_SCHEMAS, default="double", help="int drops half stars")
     add("--require-ts", action="store_true", help="drop lines without a valid ts")
+    add("--exclude-seen", action="store_true", help="take training items out of the rankings")
+    add("--fits-at-once", type=int, default=8, help="models fitted side by side")
     _add_list_length(command)
 
 
@@ -174,12 +193,17 @@ def _add_list_length(command: ArgumentParser) -> None:
 
 
 def _params(args: Namespace) -> AlsParams:
-    return AlsParams(args.rank, args.max_iter, args.reg_param, args.seed, solver=args.solver)
+    return AlsParams(args.rank, args.max_iter, args.reg_param, **_variant(args))
+
+
+def _variant(args: Namespace) -> dict:
+    return {"seed": args.seed, "nonnegative": args.nonnegative, "implicit": args.implicit}
 
 
-def _reading(args: Namespace) -> dict:
-    return {"k": args.k, "rating_type": args.rating_type, "require_ts": args.require_ts}
+def _sweep_options(args: Namespace) -> dict:
+    names = ("k", "rating_type", "require_ts", "exclude_seen", "fits_at_once")
+    return {name: getattr(args, name) for name in names}
 
 
-def _ratings(spark: SparkSession, path: str) -> DataFrame:
-    return clean(spark.read.parquet(path))
+def _ratings(spark: SparkSession, *paths: str) -> DataFrame:
+    return clean(union_all(map(spark.read.parquet, paths)))

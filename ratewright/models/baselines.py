@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.models.base import Recommender, Trainer
+from ratewright.operators.ordering import number_per_group, number_rows
+from ratewright.operators.ratings import PAIR
 from ratewright.operators.skew import lookup, table_size
 from ratewright.runtime.arguments import require_positive
 from ratewright.runtime.workspace import checkpoint
@@ -23,9 +25,11 @@ class ItemScoreModel(Recommender):
         scored = lookup(dataset, self.scores, ["item_id"], table_bytes=size)
         return scored.select(*dataset.columns, "prediction")
 
-    def recommend(self, k: int, users: DataFrame) -> DataFrame:
-        """Find the best ``k`` items once, and hand that one list to every user."""
+    def recommend(self, k: int, users: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
+        """Rank the items once, and hand the top of that one list to every user."""
         require_positive(k=k)
+        if exclude is not None:
+            return self._recommend_others(k, users.select("user_id").distinct(), exclude)
         best = self.scores.orderBy(F.desc("prediction"), "item_id").limit(k)
         entry = F.expr("struct(-prediction, item_id, prediction)")
         entries = best.agg(F.sort_array(F.collect_list(entry)))
@@ -34,6 +38,30 @@ class ItemScoreModel(Recommender):
             "user_id", "index + 1 AS position", "entry.item_id", "entry.prediction"
         )
 
+    def _recommend_others(self, k: int, users: DataFrame, exclude: DataFrame) -> DataFrame:
+        """A user's p-th item is at place p, moved down by each excluded item ahead of it."""
+        ranked = number_rows(self.scores, [F.desc("prediction"), "item_id"])
+        ranked = checkpoint(ranked.withColumnRenamed("position", "place"))
+        n_items = ranked.count()
+        size = table_size(n_items, 2)
+        barred = lookup(exclude.select(*PAIR).distinct(), ranked, ["item_id"], table_bytes=size)
+        skips = (
+            number_per_group(barred.select("user_id", "place"), ["user_id"], ["place"], n_items)
+            .groupBy("user_id", F.expr("place - position AS n_ahead"))
+            .count()
+            .where(f"n_ahead < {k}")
+            .groupBy("user_id")
+            .agg(F.expr("collect_list(struct(n_ahead, count)) AS skips"))
+        )
+        skipped = "aggregate(skips, 0L, (n, s) -> n + if(s.n_ahead < position, s.count, 0))"
+        places = (
+            users.join(skips, "user_id", "left")
+            .selectExpr("*", f"explode(sequence(1, {k})) AS position")
+            .selectExpr("user_id", "position", f"position + coalesce({skipped}, 0) AS place")
+        )
+        best = lookup(places, ranked, ["place"], table_bytes=size)
+        return best.select("user_id", "position", "item_id", "prediction")
+
 
 class Popularity(Trainer):
     """Scores an item by its number of distinct users."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewright.models.baselines import Popularity
 from ratewright.models.factors import FactorModel
+from ratewright.operators.ratings import of_users
 from ratewright.operators.scores import DEFAULT_K
 from ratewright.runtime.workspace import checkpoint
 
@@ -16,19 +17,14 @@ def recommend_with_fallback(
 ) -> DataFrame:
     """The best ``k`` unrated items for each user who has a vector or occurs in clean ``ratings``.
 
-    Users with a vector get the model's items. The others get those with the most distinct users,
-    ranked as a model of rank 1 in which all of them have the same taste.
+    Users with a vector get the model's items. The others get those with the most distinct users.
 
     Returns:
         ``user_id``, ``position``, ``item_id`` and the ``source``, model or popularity.
     """
     users = ratings.select("user_id").distinct()
     newcomers = checkpoint(users.join(model.users.table, "user_id", "left_anti"))
-    popularity = FactorModel.from_tables(
-        newcomers.selectExpr("user_id", "array(1D) AS features"),
-        Popularity().fit(ratings).scores.selectExpr("item_id", "array(prediction) AS features"),
-    )
     personal = model.recommend(k, exclude=ratings).withColumn("source", F.lit("model"))
-    popular = popularity.recommend(k, exclude=popularity.users.known(ratings))
+    popular = Popularity().fit(ratings).recommend(k, newcomers, of_users(ratings, newcomers))
     popular = popular.withColumn("source", F.lit("popularity"))
     return personal.unionByName(popular).drop("prediction")

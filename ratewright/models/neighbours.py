@@ -54,10 +54,13 @@ class NeighbourModel(Recommender):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return lookup(dataset, self.scores(), PAIR).select(*dataset.columns, "prediction")
 
-    def recommend(self, k: int, users: DataFrame) -> DataFrame:
-        """Rank the items that have a score, rated ones included."""
+    def recommend(self, k: int, users: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
+        """Rank the items that have a score."""
+        scores = self.scores()
+        if exclude is not None:
+            scores = scores.join(exclude.select(*PAIR).distinct(), PAIR, "left_anti")
         order = [in_units("prediction", SIMILARITY_DECIMALS).desc(), "item_id"]
-        best = top_per_group(self.scores(), ["user_id"], order, k)
+        best = top_per_group(scores, ["user_id"], order, k)
         best = best.join(users.select("user_id").distinct(), "user_id", "left_semi")
         return best.select("user_id", "position", "item_id", "prediction")
 

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from ratewright.models.als import Als
 from ratewright.models.baselines import ItemMean, Popularity
+from ratewright.models.explanations import explain
 from ratewright.models.neighbours import ItemNeighbours
 from ratewright.operators.lists import to_ranking
 from ratewright.operators.ratings import narrow
 from ratewright.plans import experiments, training
 from ratewright.plans.benchmark import run_benchmark, run_sweep
-from ratewright.plans.evaluation import evaluate_leave_one_out
+from ratewright.plans.evaluation import evaluate_leave_one_out, evaluate_split
+from ratewright.plans.release import Releases
 from ratewright.queries import inputs, sql
 from ratewright.runtime.workspace import new_folder
+from ratewright.sources.tables import read_table
 from ratewright.streaming.job import clean_messages
 
 
@@ -89,6 +92,19 @@ FROM test LEFT JOIN top USING (user_id, item_id)
 """
 
 
+def given_split_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test hit rates when only given candidates rank, with and without rated ones."""
+    results = evaluate_split(
+        {"popularity": Popularity(), "als": Als()},
+        inputs.history(spark, data_dir),
+        inputs.holdout(spark, data_dir),
+        read_table(spark, data_dir, "candidate_scores"),
+        exclude_seen=(False, True),
+    )
+    counts = ["n_users", "n_candidates", "n_scorable AS n_reachable", "n_hits"]
+    return results.selectExpr("estimator", "exclude_seen", *counts, "hit_rate")
+
+
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a factor model on all ratings and save its two tables."""
     return training.train(inputs.history(spark, data_dir), new_folder(spark, "model")).factors()
@@ -108,6 +124,14 @@ def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single_precision(to_ranking(lists))
 
 
+def als_release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain, test against the stored model on the feed, and publish the better with its lists."""
+    ratings = inputs.history(spark, data_dir).unionByName(inputs.holdout(spark, data_dir))
+    test = clean_messages(inputs.deliveries(spark, data_dir))
+    releases = Releases(spark, new_folder(spark, "releases"))
+    return releases.decide(ratings, test, inputs.stored_model(spark, data_dir))
+
+
 def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored model with five iterations from its item vectors, and save the result."""
     history, items = inputs.history(spark, data_dir), inputs.stored_items(spark, data_dir)
@@ -121,6 +145,11 @@ def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.fold_in_active_users(history, messages, items)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten best unrated items, each with the rated item that does most for it."""
+    return explain(inputs.history(spark, data_dir), inputs.stored_items(spark, data_dir))
+
+
 def als_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RMSE in five-fold cross-validation, beside that of predicting the mean."""
     return experiments.cross_validate(inputs.history(spark, data_dir))

@@ -4,18 +4,22 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.tuning import ParamGridBuilder
 
 from ratewright import (
     Als,
     AlsParams,
     ColumnNames,
     FactorModel,
+    ItemNeighbours,
     ParamGrid,
+    Popularity,
     evaluate_leave_one_out,
+    evaluate_split,
     run_benchmark,
     run_sweep,
 )
-from ratewright.operators.splits import leave_one_out, random_split, sides
+from ratewright.operators.splits import leave_last_out, leave_one_out, random_split, sides
 from ratewright.plans import experiments
 from ratewright.plans.benchmark import Benchmark
 from ratewright.sources.tables import RATINGS
@@ -57,6 +61,45 @@ def test_any_estimator_is_evaluated_under_its_own_column_names(spark):
     assert tuples(result) == [("LowIdsFirst", 2, 4, 2, 3, 2, 0.5)]
 
 
+def test_an_outside_estimator_ranks_only_the_given_candidates(spark):
+    schema = "who int, film int, stars int"
+    train = frame(spark, [(1, 1, 3), (2, 2, 3), (3, 3, 3), (3, 4, 3)], schema)
+    test = frame(spark, [(1, 2, 5), (1, 3, 1), (2, 3, 5), (3, 4, 5), (9, 1, 5)], schema)
+    pairs = [(1, 1), (1, 2), (1, 2), (1, 3), (2, 3), (2, 0), (3, 4), (9, 1), (None, 1)]
+    candidates = frame(spark, pairs, "who int, film int")
+    options = {"k": 1, "names": NAMES, "exclude_seen": (False, True), "n_users": 5}
+    assert tuples(evaluate_split(LowIdsFirst(), train, test, candidates, **options)) == [
+        ("LowIdsFirst", False, 1, 5, 4, 5, 2, 1, 0.2),
+        ("LowIdsFirst", True, 1, 5, 4, 3, 2, 2, 0.4),
+    ]
+    everything = evaluate_split(LowIdsFirst(), train, test, **options)
+    assert tuples(everything, "exclude_seen", "n_hits") == [(False, 1), (True, 2)]
+
+
+def test_a_leave_last_out_split_by_hand(spark, either_plan):
+    histories = {1: [10, 20], 2: [10, 20, 30], 3: [10, 20, 30, 40], 4: [30, 10], 5: [20]}
+    rows = [(user, item, 4.0, ts) for user in histories for ts, item in enumerate(histories[user])]
+    train, test = sides(leave_last_out(frame(spark, rows, RATINGS)))
+    estimators = {"neighbours": ItemNeighbours(), "popularity": Popularity()}
+    result = evaluate_split(estimators, train, test, k=1, exclude_seen=(False, True))
+    assert tuples(result, "estimator", "exclude_seen", "hit_rate") == [
+        ("neighbours", False, 0.4),
+        ("neighbours", True, 0.4),
+        ("popularity", False, 0.2),
+        ("popularity", True, 0.6),
+    ]
+
+
+def test_a_parameter_grid_gives_a_row_for_each_setting(tastes):
+    estimator = Als(SMALL, userCol="who")
+    grid = ParamGridBuilder().addGrid(estimator.rank, [1, 3]).build()
+    train, test = sides(leave_one_out(tastes))
+    result = evaluate_split({"als": estimator, "top": Popularity()}, train, test, param_maps=grid)
+    n_hits = dict(tuples(result, "estimator", "n_hits"))
+    assert n_hits.keys() == {"als rank=1", "als rank=3", "top"}
+    assert n_hits["als rank=3"] == evaluate_leave_one_out(Als(SMALL), tastes).first().n_hits
+
+
 def test_sparks_own_als_can_be_evaluated(tastes):
     ratings = tastes.where("user_id BETWEEN 0 AND 999 AND item_id BETWEEN 0 AND 999")
     estimator = ALS(rank=3, maxIter=2, seed=1, userCol="user_id", itemCol="item_id")
@@ -108,6 +151,20 @@ def test_a_stopped_sweep_fits_only_what_is_missing(spark, files, tmp_path, monke
         run_sweep(spark, files, output, ParamGrid([2], [3], [0.1]))
 
 
+def test_a_finished_sweep_refuses_changed_input(spark, tmp_path):
+    path, output, grid = tmp_path / "ratings.dat", f"{tmp_path}/out", ParamGrid([1], [1], [0.1])
+    lines = ["1::10::5::0", "1::20::3::0", "2::10::4::0", "2::20::5::0"]
+
+    def sweep(lines):
+        path.write_text("\n".join(lines))
+        return run_sweep(spark, str(path), output, grid, k=1, exclude_seen=True, fits_at_once=1)
+
+    assert sweep(lines).first().hit_rate == sweep(lines[::-1]).first().hit_rate == 1
+    for changed in (lines * 3, [*lines[:3], "2::20::4::0"]):
+        with pytest.raises(ValueError, match="input has changed"):
+            sweep(changed)
+
+
 def test_selection_saves_the_winner_with_its_settings(spark, tastes, tmp_path):
     holdout = frame(spark, samples.taste_ratings(seed=1), RATINGS)
     experiments.select_and_refit(tastes, holdout, str(tmp_path), ParamGrid([3], [4], [0.1, 50.0]))

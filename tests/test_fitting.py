@@ -5,6 +5,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.recommendation import ALS
+from pyspark.ml.tuning import ParamGridBuilder
 
 from ratewright import Als, AlsParams
 from ratewright.models import als
@@ -16,13 +19,11 @@ from tests import brute_force, samples
 from tests.brute_force import ITEM, USER, assert_same_vectors, clean_rows, solve_side
 from tests.helpers import LARGE_TABLE_SETTINGS, frame, settings, tuples, vectors_of
 
-SMALL = AlsParams(rank=3, max_iter=2, solver="weighted")
+SMALL = AlsParams(rank=3, max_iter=2)
 ROWS = clean_rows(samples.taste_ratings())
 ODD = samples.odd_tables()
 STORED_ITEMS = {item: np.float32(vector).astype(float) for item, vector in ODD["item_factors"]}
 
-either_solver = pytest.mark.parametrize("solver", ["mllib", "weighted"])
-
 
 @pytest.fixture(scope="module")
 def matrix(tastes):
@@ -33,9 +34,8 @@ def of_stored_items(rows):
     return [row for row in clean_rows(rows) if row[ITEM] in STORED_ITEMS]
 
 
-@either_solver
-def test_a_fit_solves_users_last_and_learns_the_tastes(matrix, solver):
-    model = als.fit(matrix, replace(SMALL, max_iter=8, solver=solver))
+def test_a_fit_solves_users_last_and_learns_the_tastes(matrix):
+    model = als.fit(matrix, replace(SMALL, max_iter=8))
     users, items = vectors_of(model.users), vectors_of(model.items)
     assert items.keys() == set(samples.ITEMS)
     assert_same_vectors(users, solve_side(ROWS, USER, items), tolerance=1e-4)
@@ -45,41 +45,60 @@ def test_a_fit_solves_users_last_and_learns_the_tastes(matrix, solver):
     assert error < 0.6 * np.std([row[2] for row in unseen])
 
 
-@either_solver
-def test_a_fit_follows_the_seed_and_not_the_layout(tastes, matrix, solver):
-    params = replace(SMALL, solver=solver)
-    first = vectors_of(als.fit(matrix, params).items)
-    assert_same_vectors(vectors_of(Als(params).fit(tastes.repartition(3)).items), first, 1e-4)
-    other = vectors_of(als.fit(matrix, replace(params, seed=1)).items)
+def test_a_fit_converges_to_the_error_of_mllib(tastes):
+    ratings = tastes.where("user_id BETWEEN 0 AND 999 AND item_id BETWEEN 0 AND 999")
+    shared = {"rank": 3, "maxIter": 25, "userCol": "user_id", "itemCol": "item_id", "seed": 1}
+    error = RegressionEvaluator(labelCol="rating").evaluate
+    estimators = Als(**shared), ALS(**shared, numUserBlocks=1, numItemBlocks=1)
+    ours, theirs = (error(each.fit(ratings).transform(ratings)) for each in estimators)
+    assert ours == pytest.approx(theirs, rel=0.02)
+
+
+def test_a_fit_follows_the_seed_and_not_the_layout(tastes, matrix):
+    first = vectors_of(als.fit(matrix, SMALL).items)
+    assert_same_vectors(vectors_of(Als(SMALL).fit(tastes.repartition(3)).items), first, 1e-4)
+    other = vectors_of(als.fit(matrix, replace(SMALL, seed=1)).items)
     assert not np.allclose(other[0], first[0], atol=0.01)
 
 
-@either_solver
-def test_an_implicit_fit_weighs_all_pairs(matrix, solver):
-    model = als.fit(matrix, replace(SMALL, implicit=True, solver=solver))
+def test_params_override_settings_and_name_the_columns(tastes, matrix):
+    names = {"userCol": "who", "itemCol": "film", "ratingCol": "stars", "predictionCol": "guess"}
+    estimator, ratings = Als(SMALL, rank=5, **names), tastes.toDF("who", "film", "stars", "user_id")
+    (param_map,) = ParamGridBuilder().addGrid(estimator.rank, [3]).build()
+    model = estimator.fit(ratings, param_map)
+    assert estimator.settings == replace(SMALL, rank=5)
+    assert_same_vectors(vectors_of(model.items), vectors_of(als.fit(matrix, SMALL).items), 1e-4)
+    scored = model.transform(ratings)
+    assert scored.columns == [*ratings.columns, "guess"]
+    assert tuples(scored.drop("guess")) == tuples(ratings)
+
+
+def test_an_implicit_fit_weighs_all_pairs_and_counts_each_positive_repeat(spark):
+    user = samples.USERS[1]
+    item = next(row[ITEM] for row in ROWS if row[USER] == user)
+    rows = ROWS + [(user, item, 2.0)] * 50 + [(user, item, -1.0), (user, item, 0.0)]
+    model = Als(SMALL, implicitPrefs=True).fit(frame(spark, rows, RATINGS))
     items = vectors_of(model.items)
     design = np.array(list(items.values()))
-    user = samples.USERS[1]
-    rated = brute_force.grouped([row for row in ROWS if row[USER] == user], ITEM)
-    means = np.array([np.mean([r for _, r in rated[i]]) if i in rated else 0 for i in items])
-    assert np.count_nonzero(means > 0) == len(rated) < len(items)
-    weighted = design.T * (1 + means)
-    ridge = 0.1 * len(rated) * np.eye(3)
-    expected = np.linalg.solve(weighted @ design + ridge, weighted @ (means > 0))
+    positive = [row for row in rows if row[USER] == user and row[2] > 0]
+    totals = np.array([sum(row[2] for row in positive if row[ITEM] == i) for i in items])
+    assert np.count_nonzero(totals) < len(items)
+    weighted = design.T * (1 + totals)
+    ridge = 0.1 * len(positive) * np.eye(3)
+    expected = np.linalg.solve(weighted @ design + ridge, weighted @ (totals > 0))
     np.testing.assert_allclose(vectors_of(model.users)[user], expected, atol=1e-4)
 
 
-@either_solver
 @pytest.mark.parametrize("best", [5.0, 0.0])
-def test_an_id_without_positive_ratings_gets_a_zero_implicit_vector(spark, solver, best):
+def test_an_id_without_positive_ratings_gets_a_zero_implicit_vector(spark, best):
     ratings = frame(spark, [(1, 1, best, 0), (2, 1, 0.0, 0), (1, 2, -1.0, 0)], RATINGS)
-    model = Als(replace(SMALL, max_iter=1, implicit=True, solver=solver)).fit(ratings)
+    model = Als(replace(SMALL, max_iter=1, implicit=True)).fit(ratings)
     for side in map(vectors_of, model.sides.values()):
         assert side[1].any() == (best > 0) and not side[2].any()
 
 
 @pytest.mark.parametrize("variant", experiments.VARIANTS)
-def test_both_plans_of_the_weighted_solver_give_one_model(spark, matrix, variant):
+def test_default_and_lowered_limits_give_one_model(spark, matrix, variant):
     params = replace(SMALL, max_iter=1, **experiments.VARIANTS[variant])
     broadcast = als.fit(matrix, params)
     with settings(spark, LARGE_TABLE_SETTINGS):
@@ -94,13 +113,6 @@ def test_stages_equal_separate_fits(matrix):
     assert_same_vectors(vectors_of(early.users), vectors_of(als.fit(matrix, SMALL).users), 1e-6)
 
 
-def test_a_hot_id_is_kept_away_from_mllib(spark, matrix):
-    hot = RatingMatrix(matrix.ratings.where("user_id BETWEEN 0 AND 110"))
-    assert als.choose_solver(hot, AlsParams()) == "mllib"
-    with settings(spark, {"spark.ratewright.group_rows": "100"}):
-        assert als.choose_solver(hot, AlsParams()) == "weighted"
-
-
 def test_a_timestamp_in_the_rating_field_does_not_stop_a_fit(spark, tastes):
     slip = frame(spark, [(1, 10, 1_700_000_000.0, None)], RATINGS)
     model = Als(AlsParams(max_iter=3)).fit(tastes.union(slip))
@@ -109,7 +121,7 @@ def test_a_timestamp_in_the_rating_field_does_not_stop_a_fit(spark, tastes):
     assert users[1] @ items[10] == pytest.approx(1.7e9, rel=0.5)
 
 
-@pytest.mark.parametrize("wrong", [{"rank": 0}, {"max_iter": 0}, {"reg_param": 0}, {"solver": "x"}])
+@pytest.mark.parametrize("wrong", [{"rank": 0}, {"max_iter": 0}, {"reg_param": 0}])
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         AlsParams(**wrong)
@@ -150,6 +162,28 @@ def test_fold_in_matches_brute_force(spark, odd_dir, either_plan):
     assert {row.user_id: row.n_ratings for row in result} == Counter(row[USER] for row in evidence)
 
 
+def test_explanations_match_refitting_without_each_item(spark, odd_dir, either_plan):
+    expected = []
+    for user, rated in sorted(brute_force.grouped(of_stored_items(ODD["ratings"]), USER).items()):
+        ids, stars = map(np.array, zip(*rated))
+        design = np.array([STORED_ITEMS[item] for item in ids])
+        ridge = 0.1 * len(rated) * np.eye(3)
+        fits = {}
+        for item in (None, *sorted(set(ids))):
+            others = design[ids != item]
+            fits[item] = np.linalg.solve(others.T @ others + ridge, others.T @ stars[ids != item])
+        vector = fits.pop(None)
+        unrated = sorted(STORED_ITEMS.keys() - fits.keys())
+        unrated.sort(key=lambda item: -round(vector @ STORED_ITEMS[item], 9))
+        for position, item in enumerate(unrated[:10], 1):
+            losses = {other: (vector - fit) @ STORED_ITEMS[item] for other, fit in fits.items()}
+            reason = max(losses, key=lambda other: round(losses[other], 9))
+            numbers = map(pytest.approx, (vector @ STORED_ITEMS[item], losses[reason]))
+            expected.append((user, position, item, reason, *numbers))
+    columns = ("user_id", "position", "item_id", "reason_item_id", "prediction", "influence")
+    assert tuples(training.explain_recommendations(spark, odd_dir), *columns) == expected
+
+
 def test_the_bias_baseline_matches_brute_force(spark, odd_dir, either_plan):
     train, test = clean_rows(ODD["ratings"]), clean_rows(ODD["holdout_ratings"])
     errors = enumerate(brute_force.bias_errors(train, test), 1)

@@ -63,4 +63,9 @@ def test_commands_lead_from_text_files_to_lists_and_a_report(spark, tmp_path, sm
     swept = run("sweep {}/ratings.dat {}/sweep --rank 2 3 --max-iter 1 --reg-param 0.1")
     assert tuples(swept, "rank") == [(2,), (3,)]
     assert run("benchmark {}/ratings.dat {}/sweep --rank 2 --max-iter 1").first() == swept.first()
+    sides = "{}/split/split=train {}/split/split=test"
+    release = f"release {{}}/model {sides} {{}}/out --rank 2 --max-iter 1 --implicit --nonnegative"
+    assert tuples(run(release), "model", "published") == [("retrained", False), ("stored", True)]
+    saved = spark.read.parquet(f"{tmp_path}/out/models/*/retrained/params.parquet")
+    assert tuples(saved, "rank", "implicit", "nonnegative") == [(2, True, True)]
     assert run(f"query ratings_summary {small_dir} --output {{}}/summary").count() == 1

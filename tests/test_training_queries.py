@@ -5,7 +5,7 @@ from statistics import fmean
 
 import pytest
 
-from ratewright.queries import sql, streams, training
+from ratewright.queries import recommending, sql, streams, training
 from tests.compare import assert_same_rows, sql_row, sql_table
 
 WARM = "user_id IN (SELECT user_id FROM {0}) AND item_id IN (SELECT item_id FROM {0})"
@@ -210,6 +210,45 @@ def test_stream_weekly_retrain(outcome, medium_dir):
     assert all(row["rmse"] < row["baseline_rmse"] for row in result.to_pylist())
 
 
+@runs(training.given_split_hit_rates)
+def test_hit_rates_on_given_candidates(outcome, medium_dir):
+    popularity = f"""
+        WITH {sql.HISTORY}, {sql.HOLDOUT},
+        targets AS (
+            SELECT user_id, first(item_id ORDER BY rating DESC, item_id) AS target
+            FROM holdout GROUP BY user_id),
+        pairs AS (
+            SELECT DISTINCT user_id, item_id, target
+            FROM candidate_scores JOIN targets USING (user_id) WHERE {WARM.format("history")}),
+        audiences AS (SELECT item_id, count(DISTINCT user_id) AS score FROM history GROUP BY ALL),
+        ranked AS (
+            SELECT *, row_number() OVER (
+                PARTITION BY exclude_seen, user_id ORDER BY score DESC, item_id) AS position
+            FROM (SELECT false AS exclude_seen, * FROM pairs
+                  UNION ALL SELECT true, * FROM pairs ANTI JOIN history USING (user_id, item_id))
+            JOIN audiences USING (item_id))
+        SELECT exclude_seen, (SELECT count(*) FROM targets) AS n_users, count(*) AS n_candidates,
+               count(*) FILTER (item_id = target) AS n_reachable,
+               count(*) FILTER (item_id = target AND position <= 10) AS n_hits
+        FROM ranked GROUP BY exclude_seen ORDER BY exclude_seen"""
+    expected = [tuple(row.values()) for row in sql_table(medium_dir, popularity).to_pylist()]
+    als_rows, popularity_rows = outcome.rows[:2], outcome.rows[2:]
+    assert [row[1:-1] for row in popularity_rows] == expected
+    for als, popular in zip(als_rows, popularity_rows):
+        assert als[1:5] == popular[1:5] and als.n_hits > popular.n_hits
+        assert als.hit_rate == als.n_hits / als.n_users
+
+
+@runs(training.als_release_gate)
+def test_the_release_gate(outcome, medium_dir):
+    retrained, stored = outcome.rows
+    n_test = sql_row(medium_dir, f"WITH {sql.MESSAGES} SELECT count(*) AS n FROM messages")["n"]
+    assert retrained.n_test == stored.n_test == n_test
+    assert retrained.rmse < 1.15 * stored.rmse
+    assert retrained.published == (retrained.rmse < stored.rmse) != stored.published
+    assert all(row.n_listed == 10 * row.n_users * row.published for row in outcome.rows)
+
+
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
@@ -218,6 +257,16 @@ def test_stream_weekly_retrain(outcome, medium_dir):
         (training.als_recommend, []),
         (training.als_warm_start, []),
         (training.fold_in_users, []),
+        (training.explain_recommendations, []),
+        (
+            training.given_split_hit_rates,
+            [(*key, 0, 0, 0, 0, None) for key in product(("als", "popularity"), (False, True))],
+        ),
+        (
+            training.als_release_gate,
+            [(name, 0, 0, 0, 0, 0, None, name == "stored", 0) for name in ("retrained", "stored")],
+        ),
+        (recommending.approx_recommend, []),
         (training.als_time_backtest, [(p, None, 0, 0, 0, None, None) for p in (70, 80, 90)]),
         (training.als_cross_validation, [(n, 0, 0, 0, None, None, None) for n in range(1, 6)]),
         (training.bias_baseline, [(n, 0, 0, None, None) for n in range(1, 11)]),
