@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +43,21 @@ _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
+# As in a browser, unfinished markup runs to the end of the page. So a branch that has begun cannot
+# fail, and any page is read in linear time.
+_MARKUP = re.compile(
+    r"""<(?:
+        !--(?:-?>|.*?(?:-->|\Z))
+      | (?P<raw>script|style|textarea|title)(?=[\s>])(?![^<>]*/>).*?(?:</(?P=raw)\b[^>]*>?|\Z)
+      | (?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|))*)>?
+      | [!?/][^>]*>?
+    )""",
+    re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+# Python refuses to read thousands of digits, and eight already name no character.
+_OVERLONG_REFERENCE = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
+
 TAGS = sorted(_BLOCKS - {"body", "hr"})
 _TAG_BITS = {tag: 1 << bit for bit, tag in enumerate(TAGS)}
 _WORD_STEPS = (1, 3, 7, 15, 31, 63)
@@ -79,14 +94,14 @@ class Block(NamedTuple):
     context: Context
 
 
-class _Splitter(HTMLParser):
+class _Splitter:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self._stack, self._open = [Context()], Counter()
         self._parts, self._linked, self._owner = [], 0, None
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attrs: dict[str, str]) -> None:
+        """Open an element, after closing those that it ends."""
         if tag in _BLOCKS and not (self._stack[-1].unseen and self._stack[-1].tag != "p"):
             self.end_block()
             self._close("p")
@@ -95,31 +110,30 @@ class _Splitter(HTMLParser):
         if tag == "br":
             self._parts.append(" ")
         elif tag not in _VOID:
-            inner = _enter(self._stack[-1], tag, dict(attrs))
+            inner = _enter(self._stack[-1], tag, attrs)
             if inner.furniture != self._stack[-1].furniture:
                 self.end_block()
             self._stack.append(inner)
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
+        """Close the innermost such element, if there is one, and all inside it."""
         inner = self._stack[-1]
         self._close(tag)
         if tag in _BLOCKS and not inner.unseen or inner.furniture != self._stack[-1].furniture:
             self.end_block()
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
+        """Add what stands between two tags."""
         context = self._stack[-1]
-        if not context.unseen:
+        if data and not context.unseen:
+            data = unescape(_OVERLONG_REFERENCE.sub(r"\1", data) if "&#" in data else data)
             self._parts.append(data)
             if context.link:
                 self._linked += len(data.strip())
             if self._owner is None and not data.isspace():
                 self._owner = context
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the inherited method rejects unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
     def end_block(self) -> None:
         """Turn the text gathered so far into a block."""
         if self._owner is not None and (text := " ".join("".join(self._parts).split())):
@@ -132,13 +146,13 @@ class _Splitter(HTMLParser):
             self._open[self._stack.pop().tag] -= 1
 
 
-def _enter(outer: Context, tag: str, attrs: dict[str, str | None]) -> Context:
+def _enter(outer: Context, tag: str, attrs: dict[str, str]) -> Context:
     names, unseen = set(), outer.unseen or tag in _UNSEEN
     if attrs and tag not in ("html", "body"):
-        unseen |= "hidden" in attrs or bool(_NOT_DISPLAYED.search(attrs.get("style") or ""))
+        unseen |= "hidden" in attrs or bool(_NOT_DISPLAYED.search(attrs.get("style", "")))
         # Inside running text, a class only styles some words.
         if tag in _BLOCKS or outer.block_tag not in ("p", "pre", "li", *_HEADINGS):
-            named = " ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+            named = " ".join(attrs.get(key, "") for key in ("class", "id", "role", "itemprop"))
             names = set(map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", named))))
     furniture = outer.furniture + (tag in _FURNITURE or not names.isdisjoint(_FURNITURE_NAMES))
     is_headline = tag == "h1" and outer.landmark == 2 and outer.block_tag == "header"
@@ -156,9 +170,17 @@ def _enter(outer: Context, tag: str, attrs: dict[str, str | None]) -> Context:
 
 def split_blocks(html: str | None) -> list[Block]:
     """The non-empty leaf blocks that a browser would show, in page order."""
-    splitter = _Splitter()
-    splitter.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", (html or "").lstrip("\ufeff")))
-    splitter.close()
+    splitter, html, position = _Splitter(), (html or "").lstrip("\ufeff"), 0
+    for markup in _MARKUP.finditer(html):
+        splitter.text(html[position : markup.start()])
+        position = markup.end()
+        _, closing, tag, attrs = markup.groups()
+        if tag and not closing:
+            pairs = _ATTRIBUTE.findall(attrs)
+            splitter.start_tag(tag.lower(), {key.lower(): text.strip("\"'") for key, text in pairs})
+        if tag and (closing or attrs[-2:] in ("/", " /", '"/', "'/")):
+            splitter.end_tag(tag.lower())
+    splitter.text(html[position:])
     splitter.end_block()
     return splitter.blocks
 

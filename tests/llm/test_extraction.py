@@ -70,9 +70,11 @@ def test_viterbi_and_expectations_match_enumeration():
         ("<title>x</title><script>'<p>x'</script><!-- x -->a<p hidden>x<p>b", ["a", "b"]),
         ("<div>a<div>b</div>c</span></div></div>d", ["a", "b", "c", "d"]),
         ("a<![odd]>b &#" + "9" * 5000 + ";", ["ab �"]),
+        ("<P Title='>'>1 < 2<BR/>3<svg/><script src='x'/><a href=/>4</P>", ["1 < 2 34"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        *(("a" + start * 100_000, ["a"]) for start in ("<a ", "<!--", '<a b="', "<style ")),
     ],
-    ids=["inline markup", "unseen parts", "stray end tags", "broken references", "deep nesting"],
+    ids=lambda value: value[:12] if isinstance(value, str) else "",
 )
 def test_leaf_blocks(page, expected):
     assert [block.text for block in split_blocks(page)] == expected
