@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.llm.kernels.texts import SLICE_BYTES, slices
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def valid_text(name: str = "text") -> Column:
     """A text column in which bytes that are not UTF-8 read as U+FFFD."""
@@ -22,7 +25,14 @@ def over_texts(
     name: str = "text",
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """One result for each text, from ``work`` on about ``slice_bytes`` of whole texts at a time."""
+    """One result for each text, from ``work`` on about ``slice_bytes`` of whole texts at a time.
+
+    A batch on its way to Python is held several times outside the heap. So a session that has not
+    chosen a batch size gets 4 MiB from now on, in place of Spark's 64 MiB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(piece) for piece in slices(texts, slice_bytes)])

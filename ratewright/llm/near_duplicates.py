@@ -192,7 +192,8 @@ def _verify(tiles: DataFrame, params: MinHashParams) -> DataFrame:
         return pa.table({"source": pairs[:, 0], "target": pairs[:, 1]})
 
     grouped = tiles.groupBy("cell", "left_block", "right_block")
-    return grouped.applyInArrow(link, "source bigint, target bigint")
+    # Stored at once, or the next step would keep a second Python worker in every task.
+    return checkpoint(grouped.applyInArrow(link, "source bigint, target bigint"))
 
 
 def _classes(links: DataFrame) -> DataFrame:
