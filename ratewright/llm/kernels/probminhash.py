@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from ratewright.llm.kernels.ragged import bounds_of, mix, owners, ranges, reduce_rows
+from ratewright.llm.kernels.ragged import bounds_of, mix, owners, ranges
 from ratewright.llm.kernels.texts import Characters, Texts, ngrams, slices
 
 # Clocks count whole ticks, so that a sum of gaps does not depend on what else is in the batch.

@@ -2,15 +2,12 @@
 
 from collections import Counter
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ratewright.llm import queries
-from ratewright.llm.tables import SCHEMAS
 from ratewright.sources.tables import table_path
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, sql_table
 
 pytestmark = [
     pytest.mark.usefixtures("pseudonym_secret"),
@@ -38,10 +35,7 @@ def ids_of(outcome, table, column):
 
 @pytest.mark.parametrize("query", SQL)
 def test_query_matches_its_sql(query, tables, outcome):
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(outcome.data_dir, name)).create_view(name)
-        assert_same_rows(outcome.table, pa.table(connection.sql(SQL[query])))
+    assert_same_rows(outcome.table, sql_table(outcome.data_dir, SQL[query]))
 
 
 @pytest.mark.parametrize("query", PER_DOCUMENT)
