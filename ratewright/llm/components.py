@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.kernels.contraction import contract
+from ratewright.llm.kernels.contraction import LINKS_AT_ONCE, contract
 from ratewright.operators.skew import lookup, table_size
+from ratewright.runtime.limits import pieces
 from ratewright.runtime.workspace import checkpoint
 
 
@@ -36,9 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                 F.expr("min(root) < max(root) OR min(least) < max(least)").alias("is_shared"),
             )
         )
-        n_nodes, n_shared = level.agg(F.count("*"), F.count_if("is_shared")).first()
+        n_nodes, n_links = level.selectExpr("count(*)", "sum(size(roots) * int(is_shared))").first()
         levels.append((level, n_nodes))
-        if not n_shared:
+        if not n_links:
             break
         links = (
             level.where("is_shared")
@@ -46,6 +47,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("source != target OR size(roots) = 1")
             .groupBy("source", "target")
             .agg(F.min("least").alias("least"))
+            # The more links a task sees together, the fewer levels it takes.
+            .coalesce(pieces(n_links, LINKS_AT_ONCE))
         )
 
     above, n_above = levels.pop()

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from ratewright.llm.kernels.ragged import mix
 
-_LINKS_AT_ONCE = 1_000_000
+LINKS_AT_ONCE = 1_000_000
 
 
 def contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
@@ -22,7 +22,7 @@ def contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Record
     for batch in batches:
         held.append(batch)
         n_held += len(batch)
-        if n_held >= _LINKS_AT_ONCE:
+        if n_held >= LINKS_AT_ONCE:
             yield _stars(pa.Table.from_batches(held), seed)
             held, n_held = [], 0
     if n_held:
