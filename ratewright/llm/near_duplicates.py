@@ -5,11 +5,13 @@
    id form a *cell*, so a text travels once for each cell and not for each band or partner.
 3. A task verifies a cell and returns a spanning forest of its links, never all pairs.
 4. A cell that is too large for a task is verified in blocks. What then lies outside the cell's
-   largest class is compared with every block, so that no link is lost.
+   largest class is compared with every block, so that no link is lost. Texts that provably have no
+   partner are spared that, which settles a cell that a common passage has gathered.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -21,6 +23,8 @@ from ratewright.kernels.arrays import to_lists
 from ratewright.llm.columns import over_texts, valid_text
 from ratewright.llm.components import connected_components
 from ratewright.llm.kernels.probminhash import band_keys, shingle, spanning_links
+from ratewright.llm.kernels.ragged import owners
+from ratewright.llm.kernels.texts import slices
 from ratewright.operators.skew import lookup, table_size
 from ratewright.runtime.arguments import require_positive
 from ratewright.runtime.workspace import checkpoint
@@ -154,7 +158,10 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 def _across_blocks(members: DataFrame, classes: DataFrame, params: MinHashParams) -> DataFrame:
     """For large cells, tiles of the texts outside the largest class against all texts."""
-    placed = members.selectExpr("*", "inline(cells)").where("n_blocks > 1").drop("cells")
+    crowded = members.where("array_max(cells.n_blocks) > 1")
+    loners = checkpoint(_loners(crowded, params))
+    crowded = _join_counted(crowded, loners, "fingerprint", "left_anti")
+    placed = crowded.selectExpr("*", "inline(cells)").where("n_blocks > 1").drop("cells")
     placed = _join_counted(placed, classes, "doc_id", "left")
     placed = checkpoint(placed.withColumn("class_id", F.coalesce("class_id", "doc_id")))
     unsettled = checkpoint(
@@ -181,6 +188,38 @@ def _across_blocks(members: DataFrame, classes: DataFrame, params: MinHashParams
     return left.unionByName(right)
 
 
+def _loners(members: DataFrame, params: MinHashParams) -> DataFrame:
+    """The texts that are too much their own to be similar to any other of the members.
+
+    A text's similarity to another is at most its weight on the shingles that they share.
+    """
+    size = params.shingle_words
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first_row = 0
+            for texts in slices(batch["text"]):
+                shingles = shingle(texts, size)
+                hashes, at, n = np.unique(shingles.hashes, return_index=True, return_counts=True)
+                holders = batch["fingerprint"].take(first_row + owners(shingles.bounds)[at])
+                columns = [hashes.view(np.int64), n, holders, shingles.weights[at]]
+                yield pa.record_batch(columns, names=["shingle", "n", "fingerprint", "weight"])
+                first_row += len(texts)
+
+    holder = [F.first(name).alias(name) for name in ("fingerprint", "weight")]
+    return (
+        members.select("fingerprint", "text")
+        .mapInArrow(listed, "shingle bigint, n bigint, fingerprint binary, weight double")
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("n"), *holder)
+        .where("n = 1")
+        .groupBy("fingerprint")
+        .agg(F.sum("weight").alias("own"))
+        .where(F.col("own") > 1 - params.threshold + 1e-6)
+        .select("fingerprint")
+    )
+
+
 def _verify(tiles: DataFrame, params: MinHashParams) -> DataFrame:
     """Links between the classes of each tile's left and right texts, by exact similarity."""
     size, threshold = params.shingle_words, params.threshold

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ratewright.llm import near_duplicates
 from ratewright.llm.components import connected_components
 from ratewright.llm.kernels.probminhash import shingle, signatures, similarity, similarity_bounds
 from ratewright.llm.near_duplicates import MinHashParams, drop_near_duplicates, duplicate_classes
@@ -91,6 +92,21 @@ def test_classes_match_all_pairs(spark, request, split):
     assert tuples(classes) == plain_components(ids, links)
 
 
+def test_a_common_passage_costs_no_comparisons_across_blocks(spark, monkeypatch):
+    rng, verify, tile_rows = random.Random(2), near_duplicates._verify, []
+    passage = prose(rng, 100)
+    texts = [f"{passage} {prose(rng, 30)}" for _ in range(200)]
+
+    def counting(tiles, params):
+        tile_rows.append(tiles.count())
+        return verify(tiles, params)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    classes = duplicate_classes(documents(spark, texts), MinHashParams(block_bytes=50_000))
+    assert tuples(classes) == [(n, n) for n in range(200)]
+    assert tile_rows[0] > 200 and tile_rows[1] == 0
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     twelve = "a b c d e f g h i j k l"
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "?"), (6, "Two words"), (7, "two, WORDS!")]
