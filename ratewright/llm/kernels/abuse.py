@@ -118,7 +118,6 @@ class Reading:
         nearby_hits = self._around(hits, hits, _PASSAGE_WORDS)
         kinds = chars.classify(_char_kind)
         return {
-            "log_words": np.log1p(n_words),
             "insult_density": rate(insults),
             "lexicon_density": rate(hits),
             "weighted_density": rate(strength),

@@ -32,6 +32,8 @@ from ratewright.runtime.workspace import checkpoint
 _N_FOLDS = 5
 # A term's strength is the toxic share of its uses, had it so many more uses in clean texts.
 _DOUBT = 3
+# Among many thousands of terms, some with fewer uses fall into toxic texts by chance alone.
+_LEAST_USES = 5
 _EXAMPLES_PER_TASK = 10_000
 
 
@@ -176,7 +178,8 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[dict[str, float]
     def strength(left_out: int) -> str:
         toxic = f"sum(if(fold = {left_out}, 0, n * label))"
         total = f"sum(if(fold = {left_out}, 0, n))"
-        return f"if({toxic} > 1 AND {toxic} >= 0.75 * {total}, {toxic} / ({total} + {_DOUBT}), 0)"
+        is_candidate = f"{toxic} >= greatest({_LEAST_USES}, 0.75 * {total})"
+        return f"if({is_candidate}, {toxic} / ({total} + {_DOUBT}), 0)"
 
     strengths = ", ".join(map(strength, range(_N_FOLDS + 1)))
     found = (
