@@ -2,7 +2,7 @@
 
 Most of the lexicon is learned from the labels, so that it covers any language. The examples are
 split into folds, and the trees see each fold through a lexicon that was learned from the others.
-The last fold is kept from the trees and calibrates them.
+One fold is kept from the trees and calibrates them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,7 @@ from ratewright.llm.kernels.probminhash import shingle
 from ratewright.llm.kernels.ragged import records, reduce_rows
 from ratewright.llm.kernels.texts import slices
 from ratewright.llm.sampling import labelled_sample
+from ratewright.operators.ordering import number_rows
 from ratewright.runtime.limits import pieces
 from ratewright.runtime.workspace import checkpoint
 
@@ -58,13 +59,13 @@ class ToxicityModel:
         """Learn from a ``labelled_sample`` of at most ``max_examples`` documents.
 
         Near copies in the sample count once, or all their words would look toxic. The lexicon is
-        chosen from the ``max_terms`` strongest terms. With fewer than two examples of either
+        chosen from the ``max_terms`` strongest terms. With fewer than five examples of either
         class, every text gets the share of toxic examples, or 0 if there are none.
         """
         sample = checkpoint(_into_folds(labelled_sample(docs, labels, max_examples)))
         n_examples, n_toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
         base_rate = n_toxic / max(n_examples, 1)
-        if min(n_toxic, n_examples - n_toxic) < 2:
+        if min(n_toxic, n_examples - n_toxic) < _N_FOLDS:
             return cls(Lexicon({}), None, base_rate)
 
         *by_fold, lexicon = _learn_lexicons(sample, max_terms)
@@ -89,10 +90,7 @@ class ToxicityModel:
             featureSubsetStrategy="0.5",
             seed=0,
         ).fit(examples.where("fold > 0"))
-        isotonic = IsotonicRegression(
-            featuresCol="rawPrediction", featureIndex=1, predictionCol="score"
-        )
-        calibration = isotonic.fit(trees.transform(examples.where("fold = 0")))
+        calibration = _calibrate(trees.transform(examples.where("fold = 0")))
         return cls(lexicon, PipelineModel([trees, calibration]), base_rate)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -118,6 +116,15 @@ class ToxicityModel:
         return self.scorer.transform(described.withColumn("features", array_to_vector("signals")))
 
 
+def _calibrate(scored: DataFrame) -> IsotonicRegressionModel:
+    """A rising map from margins to probabilities. Equal margins become one weighted row."""
+    margins = scored.groupBy("rawPrediction")
+    shares = margins.agg(F.avg("label").alias("label"), F.count("*").alias("n"))
+    return IsotonicRegression(
+        featuresCol="rawPrediction", featureIndex=1, weightCol="n", predictionCol="score"
+    ).fit(shares)
+
+
 def _into_folds(sample: DataFrame) -> DataFrame:
     """One example for each label and lowest shingle hash, dealt evenly into folds by label."""
 
@@ -126,9 +133,10 @@ def _into_folds(sample: DataFrame) -> DataFrame:
         return pa.array(reduce_rows(np.minimum, shingles.hashes.view(np.int64), shingles.bounds))
 
     sample = checkpoint(sample.withColumn("family", over_texts(lowest_shingle, "bigint")))
-    turn = "row_number() OVER (PARTITION BY label ORDER BY hash(family), family) - 1"
     chosen = sample.groupBy("label", "family").agg(F.min("doc_id").alias("doc_id"))
-    folds = F.broadcast(chosen.selectExpr("doc_id", f"({turn}) % {_N_FOLDS} AS fold"))
+    shuffled = number_rows(chosen, [F.desc("label"), F.hash("family"), "family"])
+    turn = f"position - 1 - (1 - label) * {shuffled.where('label = 1').count()}"
+    folds = F.broadcast(shuffled.selectExpr("doc_id", f"({turn}) % {_N_FOLDS} AS fold"))
     return sample.join(folds, "doc_id").select("fold", "label", "text")
 
 
