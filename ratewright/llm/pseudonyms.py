@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ratewright.llm.columns import with_fields
 
 _FEISTEL_TURNS = 10
-# Dates are permuted within the 73,049 days of the years 1900 to 2099.
-_FIRST_DAY, _LAST_DAY, _DAY_RADICES = "DATE'1900-01-01'", "DATE'2099-12-31'", (17, 4297)
+# The 200 years within which dates are permuted, and the 49 leap years among them.
+_YEARS, _LEAP_YEARS = "sequence(1900, 2099)", "sequence(1904, 2096, 4)"
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 # Each character of a mailbox name stays within its alphabet.
 _ALPHABETS = "array('0123456789', 'abcdefghijklmnopqrstuvwxyz', 'àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ')"
@@ -99,23 +99,43 @@ def _date(pattern: str, order: str) -> Format:
     names = {"y": "year", "m": "month", "d": "day"}
     fields = ", ".join(f"format_string({width}, {names[field]}(moved))" for field in order)
     numbered = _weave("value", "[0-9]+", f"array({fields})")
-    _, low_radix = _DAY_RADICES
-    days = f"datediff(parsed, {_FIRST_DAY})"
+    date = f"try_cast(format_string('%d-%d-%d', {read['y']}, {month}, {read['d']}) AS date)"
+    year = "int(array_position(parsed.years, year(parsed.date)) - 1)"
+    day = "array_position(parsed.days, make_date(2000, month(parsed.date), day(parsed.date))) - 1"
     return Format(
         "date",
         pattern,
-        parsed=f"try_cast(format_string('%d-%d-%d', {read['y']}, {month}, {read['d']}) AS date)",
-        valid=f"parsed BETWEEN {_FIRST_DAY} AND {_LAST_DAY}",
-        plain=f"array(int({days} DIV {low_radix}), {days} % {low_radix})",
-        radices=f"array{_DAY_RADICES}",
+        parsed=_let("stated", date, _with_peers("stated")),
+        valid="array_contains(parsed.years, year(parsed.date))",
+        plain=f"array(int({year} DIV parsed.radix), {year} % parsed.radix, int({day}))",
+        radices="array(size(parsed.years) DIV parsed.radix, parsed.radix, size(parsed.days))",
         written=_let(
             "moved",
-            f"date_add({_FIRST_DAY}, cipher[0] * {low_radix} + cipher[1])",
+            """make_date(parsed.years[cipher[0] * parsed.radix + cipher[1]],
+                month(parsed.days[cipher[2]]), day(parsed.days[cipher[2]]))""",
             f"regexp_replace({numbered}, '{_MONTHS}', {months}[month(moved) - 1])",
         ),
     )
 
 
+def _with_peers(date: str) -> str:
+    """A date with the ``years`` and the ``days`` of the year that it may be moved to.
+
+    Only a day over 12 shows that 25/03/1987 has its day first, so such days stay among themselves.
+    So do leap days. The years count as two digits, of which the lower has the given ``radix``.
+    """
+
+    def kind(day: str) -> str:
+        return f"if(month({day}) = 2 AND day({day}) = 29, 2, int(day({day}) > 12))"
+
+    calendar = "sequence(DATE'2000-01-01', DATE'2000-12-31')"
+    return f"""named_struct(
+        'date', {date},
+        'years', if({kind(date)} = 2, {_LEAP_YEARS}, {_YEARS}),
+        'radix', if({kind(date)} = 2, 7, 50),
+        'days', filter({calendar}, peer -> {kind("peer")} = {kind(date)}))"""
+
+
 _EMAIL = Format(
     "email",
     r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",

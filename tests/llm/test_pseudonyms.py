@@ -92,3 +92,13 @@ def test_it_runs_in_the_jvm_and_keeps_other_columns(spark):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(rewritten))
     with pytest.raises(ValueError, match="kinds"):
         pseudonymise(docs, "key", kinds=["name"])
+
+
+def test_a_date_with_its_day_first_cannot_be_misread_afterwards(spark):
+    days = [datetime.date(1987, month, day) for month in range(1, 13) for day in range(13, 29)]
+    days += [datetime.date(year, 2, 29) for year in range(1904, 2100, 4)]
+    rewritten = rewrite(spark, [f"{day:%d/%m/%Y} {day}" for day in days], kinds=["date"])
+    assert len({text for text, _ in rewritten}) == len(days)
+    for text, kinds in rewritten:
+        moved = datetime.date.fromisoformat(text.split()[1])
+        assert (text, kinds) == (f"{moved:%d/%m/%Y} {moved}", ["date", "date"]) and moved.day > 12
