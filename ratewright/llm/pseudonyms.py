@@ -223,8 +223,21 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> D
     a card's first digit, a phone number's country and a mail address's domain. A null text stays
     null with nothing replaced. All rows and other columns are kept; nothing is shuffled.
 
-    Whoever has ``key``, or its digest in the query plan, can undo the replacement.
+    Whoever has ``key``, or its digest in the query plan, can ``restore`` the values.
     """
+    return _permute(docs, key, kinds, direction=1)
+
+
+def restore(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
+    """Undo ``pseudonymise``, given the same ``key`` and ``kinds``. Rows are treated as there.
+
+    Every value comes back as it was, except that a date's day or month may gain or lose a
+    leading zero. A wrong key gives other valid values, and no error.
+    """
+    return _permute(docs, key, kinds, direction=-1)
+
+
+def _permute(docs: DataFrame, key: str, kinds: Collection[str], direction: int) -> DataFrame:
     if not key or not kinds or not KINDS.issuperset(kinds):
         raise ValueError(f"pass a key and some of the kinds {sorted(KINDS)}")
     formats = [format_ for format_ in FORMATS if format_.kind in kinds]
@@ -232,7 +245,7 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> D
     pattern = rf"(?<![0-9A-Za-z])(?:{choices})(?:(?![0-9A-Za-z])|(?=T\d\d:))"
 
     secret = hashlib.sha256(key.encode()).hexdigest()
-    attempts = ", ".join(_attempt(format_, secret) for format_ in formats)
+    attempts = ", ".join(_attempt(format_, secret, direction) for format_ in formats)
     unchanged = "named_struct('kind', string(null), 'written', value)"
     found = f"regexp_extract_all(text, r'{pattern}', 0)"
     rewritten = _let(
@@ -246,19 +259,24 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> D
     return with_fields(docs, F.expr(f"if(text RLIKE '[0-9@]', {rewritten}, {untouched})"))
 
 
-def _attempt(format_: Format, secret: str) -> str:
+def _attempt(format_: Format, secret: str, direction: int) -> str:
     """The kind and pseudonym of ``value``, or null if it is no valid value of this format."""
-    cipher = _let("radices", format_.radices, _feistel(f"{secret}/{format_.kind}"))
+    cipher = _let("radices", format_.radices, _feistel(f"{secret}/{format_.kind}", direction))
     written = _let("plain", format_.plain, _let("cipher", cipher, format_.written))
     outcome = f"named_struct('kind', '{format_.kind}', 'written', {written})"
     checked = _let("parsed", format_.parsed, f"if({format_.valid}, {outcome}, null)")
     return f"if(value RLIKE r'^(?:{format_.pattern})$', {checked}, null)"
 
 
-def _feistel(secret: str) -> str:
-    """Permute ``plain``. The even and the odd digits take turns to be shifted by the others."""
+def _feistel(secret: str, direction: int) -> str:
+    """Permute ``plain``. The even and the odd digits take turns to be shifted by the others.
+
+    With a ``direction`` of -1 in place of 1, the shifts are taken back, the last one first.
+    """
+    first, last = (1, _FEISTEL_TURNS)[::direction]
     others = "array_join(filter(state, (d, i) -> i % 2 != turn % 2), ',')"
     digest = f"sha2(format_string('{secret}/%d/%d/%d/%s;', size(state), turn, i, others), 256)"
-    shifted = f"int((d + bigint(conv(left({digest}, 14), 16, 10))) % radices[i])"
+    shift = f"bigint(conv(left({digest}, 14), 16, 10))"
+    shifted = f"int(pmod(d + {direction} * {shift}, radices[i]))"
     turn = _let("others", others, f"transform(state, (d, i) -> if(i % 2 = turn % 2, {shifted}, d))")
-    return f"aggregate(sequence(1, {_FEISTEL_TURNS}), plain, (state, turn) -> {turn})"
+    return f"aggregate(sequence({first}, {last}), plain, (state, turn) -> {turn})"

@@ -9,7 +9,8 @@ import re
 
 import pytest
 
-from ratewright.llm.pseudonyms import pseudonymise
+from ratewright.llm.pseudonyms import pseudonymise, restore
+from ratewright.llm.tables import read_table
 from tests.helpers import plan_of, tuples
 from tests.llm.samples import documents, keeps_clashing_columns, with_clashing_columns
 
@@ -102,3 +103,15 @@ def test_a_date_with_its_day_first_cannot_be_misread_afterwards(spark):
     for text, kinds in rewritten:
         moved = datetime.date.fromisoformat(text.split()[1])
         assert (text, kinds) == (f"{moved:%d/%m/%Y} {moved}", ["date", "date"]) and moved.day > 12
+
+
+def test_the_key_restores_every_text(spark, medium_dir):
+    days = [datetime.date(1900, 1, 1) + datetime.timedelta(n) for n in range(0, 73_049, 397)]
+    texts = [f"{day} {day:%m/%d/%Y} {day:%d/%m/%Y} {day:%d.%m.%Y}" for day in days]
+    texts += [None, "", "4111111111111112", *(value for _, value, _ in VALUES)]
+    corpus = read_table(spark, medium_dir, "documents").select("doc_id", "text")
+    docs = documents(spark, texts).union(corpus).selectExpr("text", "text AS original")
+    hidden = pseudonymise(docs, "first key").selectExpr("*", "text AS hidden")
+    rows = restore(hidden, "first key").collect()
+    assert [row.text for row in rows] == [row.original for row in rows]
+    assert sum(row.hidden != row.original for row in rows) > len(texts)
