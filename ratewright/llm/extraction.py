@@ -9,13 +9,14 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.llm.columns import over_texts, valid_text, with_fields
 from ratewright.llm.kernels import blocks
 from ratewright.llm.kernels.crf import ChainCrf
 from ratewright.llm.kernels.ragged import bounds_of, records
+from ratewright.llm.storage import load_record, save_record
 from ratewright.runtime.arguments import require_positive
 
 # What is believed before training, and so stays in force for cues that no labelled page has.
@@ -30,6 +31,7 @@ _PRIOR_WEIGHTS = {
 }
 _RUN_BLOCKS = 64
 _RUNS_PER_PAGE = 4
+_STORED = "features array<string>, weights array<double>, transitions array<double>"
 
 
 def list_blocks(pages: DataFrame) -> DataFrame:
@@ -87,6 +89,23 @@ class Extractor:
             field = field.fit(rows[:, :-1], rows[:, -1], bounds_of(list(map(len, runs))))
         return cls(field)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the field with its features' names. A stored extractor is never overwritten."""
+        learned = {"weights": self.field.weights, "transitions": self.field.transitions.ravel()}
+        save_record(spark, folder, "extractor", _STORED, features=list(blocks.FEATURES), **learned)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Extractor:
+        """The extractor that ``save`` put in a folder.
+
+        Raises:
+            ValueError: If it was fitted on other features than those that blocks have now.
+        """
+        stored = load_record(spark, folder, "extractor")
+        if tuple(stored["features"]) != blocks.FEATURES:
+            raise ValueError(f"the extractor in {folder} was fitted on other features")
+        return cls(ChainCrf(np.array(stored["weights"]), np.reshape(stored["transitions"], (2, 2))))
+
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add ``text``: the main blocks of the whole ``html`` in order, joined by single spaces.
 

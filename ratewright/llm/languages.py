@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.kernels.arrays import to_lists
@@ -15,6 +15,7 @@ from ratewright.llm.columns import over_texts, valid_text, with_fields
 from ratewright.llm.kernels.hypervectors import Encoder, unit_rows
 from ratewright.llm.kernels.ragged import records
 from ratewright.llm.kernels.texts import slices
+from ratewright.llm.storage import load_record, save_record
 from ratewright.runtime.arguments import require_positive
 from ratewright.runtime.frames import local_frame
 from ratewright.runtime.limits import Limits
@@ -22,6 +23,10 @@ from ratewright.runtime.limits import Limits
 UNDETERMINED = "und"
 # Profiles are added up as whole multiples of one over this, so that their order does not matter.
 _RESOLUTION = 1 << 24
+_STORED = """
+    encoder struct<dimensions: int, n: int, seed: bigint>, languages array<string>,
+    prototypes array<double>
+"""
 
 
 @dataclass(frozen=True)
@@ -62,6 +67,19 @@ class LanguageModel:
         learned = np.flatnonzero(sums.any(axis=1))
         return cls(encoder, [languages[row] for row in learned], unit_rows(sums[learned]))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the prototypes with their encoder. A stored language model is never overwritten."""
+        learned = {"languages": self.languages, "prototypes": self.prototypes.ravel()}
+        save_record(spark, folder, "languages", _STORED, encoder=asdict(self.encoder), **learned)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that ``save`` put in a folder."""
+        stored = load_record(spark, folder, "languages")
+        encoder = Encoder(**stored["encoder"].asDict())
+        prototypes = np.reshape(stored["prototypes"], (-1, encoder.dimensions))
+        return cls(encoder, stored["languages"], prototypes)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the nearest prototype to the whole ``text``, and its cosine ``score``.
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.llm.columns import over_texts, with_fields
 from ratewright.llm.kernels.ftrl import Ftrl, HashedNgrams
 from ratewright.llm.kernels.ragged import records
 from ratewright.llm.sampling import labelled_sample
+from ratewright.llm.storage import load_record, save_record
 from ratewright.runtime.arguments import require_positive
 from ratewright.runtime.limits import pieces
 from ratewright.runtime.workspace import checkpoint
 
+_STORED = "features struct<bits: int, longest: int>, buckets array<bigint>, weights array<float>"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -66,6 +69,21 @@ class QualityModel:
         weights[np.asarray(averaged["bucket"])] = np.asarray(averaged["weight"])
         return cls(features, weights)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the weights that are not 0. A stored quality model is never overwritten."""
+        buckets = np.flatnonzero(self.weights)
+        sparse = {"buckets": buckets, "weights": self.weights[buckets]}
+        save_record(spark, folder, "quality", _STORED, features=asdict(self.features), **sparse)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that ``save`` put in a folder."""
+        stored = load_record(spark, folder, "quality")
+        features = HashedNgrams(**stored["features"].asDict())
+        weights = np.zeros(1 << features.bits, np.float32)
+        weights[stored["buckets"]] = stored["weights"]
+        return cls(features, weights)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1 for the whole ``text``.
 

@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.kernels.arrays import to_lists
@@ -26,6 +26,7 @@ from ratewright.llm.kernels.probminhash import shingle
 from ratewright.llm.kernels.ragged import records, reduce_rows
 from ratewright.llm.kernels.texts import slices
 from ratewright.llm.sampling import labelled_sample
+from ratewright.llm.storage import load_record, save_record
 from ratewright.operators.ordering import number_rows
 from ratewright.runtime.limits import pieces
 from ratewright.runtime.workspace import checkpoint
@@ -36,6 +37,7 @@ _DOUBT = 3
 # Among many thousands of terms, some with fewer uses fall into toxic texts by chance alone.
 _LEAST_USES = 5
 _EXAMPLES_PER_TASK = 10_000
+_STORED = "terms array<string>, strengths array<double>, base_rate double, has_trees boolean"
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,22 @@ class ToxicityModel:
         calibration = _calibrate(trees.transform(examples.where("fold = 0")))
         return cls(lexicon, PipelineModel([trees, calibration]), base_rate)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the trees, and last the lexicon. A stored toxicity model is never overwritten."""
+        if self.scorer is not None:
+            self.scorer.save(f"{folder}/toxicity_trees")
+        lexicon = {"terms": self.lexicon.terms.tolist(), "strengths": self.lexicon.strengths[:-1]}
+        facts = {"base_rate": self.base_rate, "has_trees": self.scorer is not None}
+        save_record(spark, folder, "toxicity", _STORED, **lexicon, **facts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that ``save`` put in a folder."""
+        stored = load_record(spark, folder, "toxicity")
+        lexicon = Lexicon(dict(zip(stored["terms"], stored["strengths"])))
+        scorer = PipelineModel.load(f"{folder}/toxicity_trees") if stored["has_trees"] else None
+        return cls(lexicon, scorer, stored["base_rate"])
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is toxic.
 
