@@ -120,7 +120,7 @@ def fit_in_stages(
     for iteration, step in enumerate(iterate(matrix, replace(params, max_iter=stops[-1])), 1):
         if iteration in stops:
             users, items = _finished(step.users(), "float"), _finished(step.items(), "float")
-            yield FactorModel(users.checkpointed(), items)
+            yield FactorModel(users.checkpointed(matrix.keep), items)
 
 
 def iterate(matrix: RatingMatrix, params: AlsParams) -> Iterator[Step]:

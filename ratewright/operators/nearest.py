@@ -14,7 +14,7 @@ from ratewright.operators.ordering import top_per_group
 from ratewright.operators.skew import HotKeys, lookup, table_size
 from ratewright.operators.tiles import Tiling
 from ratewright.runtime.arguments import require_positive
-from ratewright.runtime.workspace import checkpoint
+from ratewright.runtime.workspace import Keep, checkpoint
 
 # Similarities that agree to this many decimals count as tied.
 SIMILARITY_DECIMALS = 9
@@ -42,9 +42,9 @@ class Vectors:
         """The ids and vectors alone, under the given column names."""
         return self.table.selectExpr(f"bigint({self.key}) AS {key}", f"features AS {features}")
 
-    def checkpointed(self) -> Vectors:
-        """The same vectors, computed once and kept in the shared folder."""
-        return replace(self, table=checkpoint(self.table))
+    def checkpointed(self, keep: Keep = checkpoint) -> Vectors:
+        """The same vectors, computed once and kept, by default in the shared folder."""
+        return replace(self, table=keep(self.table))
 
     def only(self, rows: DataFrame) -> Vectors:
         """The vectors whose ids occur in ``rows``."""

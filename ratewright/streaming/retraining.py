@@ -18,6 +18,7 @@ from ratewright.plans.experiments import errors_on
 from ratewright.plans.training import save_with_params
 from ratewright.runtime.frames import local_frame
 from ratewright.runtime.threads import map_concurrently
+from ratewright.runtime.workspace import caching
 from ratewright.sources.store import AppendTable
 from ratewright.sources.tables import FEED
 from ratewright.streaming.job import FeedJob
@@ -81,9 +82,10 @@ class WeeklyRetraining(FeedJob):
 
     def _train(self, week: date) -> tuple[FactorModel, dict]:
         before = self.messages.read().where(F.col("week_start") < week)
-        matrix = RatingMatrix(self.history.unionByName(narrow(before)))
         # A folder of its own for each attempt: only the table row makes a version count.
         path = f"{self.output_path}/models/{week}/{uuid.uuid4().hex}"
-        model = save_with_params(als.fit(matrix, self.params), self.params, path)
+        with caching() as keep:
+            matrix = RatingMatrix(self.history.unionByName(narrow(before)), keep)
+            model = save_with_params(als.fit(matrix, self.params), self.params, path)
         facts = {"n_train": matrix.n_ratings, "mean_rating": matrix.mean_rating, "model_path": path}
         return model, facts

@@ -184,3 +184,15 @@ def test_only_weeks_after_a_late_message_are_retrained(spark, tastes, queue, tmp
     kept, renewed = tuples(job.versions())
     assert kept == versions[0] and renewed != versions[1]
     assert newcomer in vectors_of(FactorModel.load(spark, renewed[1]).users)
+
+
+def test_retraining_leaves_no_scratch_data(spark, tastes, queue, tmp_path, monkeypatch):
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    checkpointed, before = [], cached()
+    monkeypatch.setattr(type(tastes), "checkpoint", lambda rows: checkpointed.append(rows) or rows)
+    job = WeeklyRetraining(spark, f"{tmp_path}/out", tastes, AlsParams(rank=2, max_iter=2))
+    message = (1, samples.GUEST, samples.ITEMS[0], 4.0, None, samples.APRIL)
+    assert tuples(job.catch_up(queue.deliver([message])), "n_scored") == [(1,)]
+    assert not checkpointed and cached() <= before
