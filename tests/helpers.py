@@ -154,4 +154,6 @@ def counting_shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     jobs = range(first, context.dagScheduler().nextJobId())
     tracker = spark.sparkContext.statusTracker()
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+        # In a long session Spark forgets skipped stages first, and those wrote nothing.
+        if tracker.getStageInfo(stage) is not None:
+            counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
