@@ -51,7 +51,8 @@ def hit_rate(ranked: DataFrame, held_out: DataFrame, k: int) -> DataFrame:
 def with_hit(held_out: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
     """Add ``hit`` to each held-out row: whether its item is in the user's first ``k`` places."""
     top = ranked.where(f"position <= {k}").selectExpr(*PAIR, "true AS hit")
-    return held_out.join(top, PAIR, "left").fillna(False, ["hit"])
+    # Spark estimates a ranking's size as if it had one row per user, and must not broadcast it.
+    return held_out.join(top.hint("merge"), PAIR, "left").fillna(False, ["hit"])
 
 
 def hit_rate_curve(positions: DataFrame, cutoffs: Sequence[int]) -> DataFrame:

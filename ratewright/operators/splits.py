@@ -73,7 +73,8 @@ def _hold_out_least(ratings: DataFrame, order: list[str]) -> DataFrame:
     if table_size(n_users, len(order)) > limits.broadcast_bytes:
         users, n_users = users.where(is_hot), n_hot
     marked = lookup(ratings, users.drop("n"), ["user_id"], "left", table_size(n_users, len(order)))
-    contends = F.col("_least").isNull() | key.eqNullSafe(F.col("_least"))
+    # A null test would be pushed into the join of one branch, which then needs its own broadcast.
+    contends = key.eqNullSafe(F.coalesce("_least", key))
     contenders, others = (marked.where(rule).drop("_least") for rule in (contends, ~contends))
     numbered = number_per_group(contenders, ["user_id"], list(map(F.expr, order)), busiest)
     split = F.expr("if(position = 1, 'test', 'train') AS split")
