@@ -31,6 +31,9 @@ SOLVED_SCHEMA = "id bigint, n_ratings bigint, features array<double>, gain doubl
 
 Batches = Iterable[pa.RecordBatch]
 
+# Systems are solved in groups whose matrices have about this many elements in all.
+_ELEMENTS_PER_SOLVE = 200_000
+
 
 class Cells(NamedTuple):
     """The rated pairs of several ids, one id after another.
@@ -113,6 +116,13 @@ class Objective:
 
     def solve(self, equations: np.ndarray) -> np.ndarray:
         """The best vector for each row of complete equations."""
+        result = np.empty((len(equations), self.rank))
+        step = max(1, _ELEMENTS_PER_SOLVE // max(1, self.rank**2))
+        for start in range(0, len(equations), step):
+            result[start : start + step] = self._solve_group(equations[start : start + step])
+        return result
+
+    def _solve_group(self, equations: np.ndarray) -> np.ndarray:
         gram, target = self.systems(equations)
         # With nothing to fit the answer is zero, even where the Gram matrix is singular.
         gram[~target.any(axis=(1, 2))] = np.eye(self.rank)
