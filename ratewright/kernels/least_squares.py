@@ -13,17 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from ratewright.kernels.arrays import (
-    from_bytes,
-    list_sizes,
-    list_values,
-    padded_strips,
-    to_bytes,
-    to_lists,
-    to_matrix,
-)
+
+from ratewright.kernels.arrays import from_bytes, padded_strips, to_bytes, to_lists, to_matrix
+from ratewright.kernels.blocks import unpack
 
 EQUATIONS_SCHEMA = "id bigint, equations binary"
 # The gain is how much lower an id's objective is with its vector than with a zero vector.
@@ -206,23 +198,24 @@ def solve_equations(
 
 def _fit_histories(
     histories: Batches, item_ids: np.ndarray, items: np.ndarray, objective: Objective
-) -> Iterator[tuple[pa.RecordBatch, Cells, np.ndarray, np.ndarray]]:
-    """For each batch of whole user histories: the batch, its cells, equations and vectors."""
-    background = objective.background(items)
-    for batch in histories:
-        sizes = list_sizes(batch["item_id"])
-        partners = np.asarray(pc.index_in(batch["item_id"].flatten(), pa.array(item_ids)))
-        cells = Cells(sizes, partners, list_values(batch["n"]), list_values(batch["total"]))
-        equations = objective.equations(cells, items) + background
-        yield batch, cells, equations, objective.solve(equations)
+) -> Iterator[tuple[np.ndarray, Cells, np.ndarray, np.ndarray]]:
+    """For each block of user histories: its users, their cells, equations and vectors."""
+    background, by_id = objective.background(items), np.argsort(item_ids)
+    for block in unpack(histories):
+        rated = by_id[np.searchsorted(item_ids, block.item_ids, sorter=by_id)]
+        counts, totals = block.counts.astype(np.int64), block.totals.astype(np.float64)
+        cells = Cells(block.sizes, rated.take(block.partners), counts, totals)
+        equations = objective.equations(cells, items)
+        equations += background
+        yield block.user_ids, cells, equations, objective.solve(equations)
 
 
 def solve_users(
     histories: Batches, item_ids: np.ndarray, items: np.ndarray, objective: Objective
 ) -> Iterator[pa.RecordBatch]:
     """Each user's best vector for the given item vectors."""
-    for batch, _, equations, users in _fit_histories(histories, item_ids, items, objective):
-        yield _solved(batch["user_id"], equations, users)
+    for user_ids, _, equations, users in _fit_histories(histories, item_ids, items, objective):
+        yield _solved(user_ids, equations, users)
 
 
 def item_equations(

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.kernels import blocks
 from ratewright.operators.ratings import PAIR, by_side
 from ratewright.operators.skew import HotKeys
 from ratewright.runtime.limits import pieces
@@ -96,10 +97,9 @@ def cells(matrix: RatingMatrix, positive_only: bool = False) -> DataFrame:
 
 
 def histories(matrix: RatingMatrix, positive_only: bool = False) -> DataFrame:
-    """One row for each user, with their cells as parallel arrays.
+    """The ``cells`` of whole users, packed into blocks of bounded size.
 
-    A row can be as long as the catalogue, so callers check the catalogue's size first.
+    A history can be as long as the catalogue, so callers check its size first.
     """
-    users = cells(matrix, positive_only).repartition(matrix.n_tasks, "user_id").groupBy("user_id")
-    rows = users.agg(F.collect_list(F.struct("item_id", "n", "total")).alias("cells"))
-    return rows.select("user_id", "cells.item_id", "cells.n", "cells.total")
+    by_user = cells(matrix, positive_only).repartition(matrix.n_tasks, "user_id")
+    return by_user.sortWithinPartitions("user_id").mapInArrow(blocks.pack, blocks.BLOCKS_SCHEMA)
