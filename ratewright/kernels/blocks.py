@@ -23,6 +23,8 @@ _ROWS_PER_BLOCK = 200_000
 class Block(NamedTuple):
     """The rated pairs of several users, one user after another.
 
+    Users and items are both in order of their number of cells.
+
     Attributes:
         item_ids: The distinct items that these users rated.
         sizes: For each user, how many cells they have.
@@ -78,14 +80,23 @@ def _whole_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _block(rows: pa.Table) -> Block:
-    users, items = (rows[key].combine_chunks().dictionary_encode() for key in ("user_id", "item_id"))
+    users = rows["user_id"].combine_chunks().dictionary_encode()
+    items = rows["item_id"].combine_chunks().dictionary_encode()
     n_items = len(items.dictionary)
     pairs = np.asarray(users.indices, np.int64) * n_items + np.asarray(items.indices)
     pairs, cell_of_row = np.unique(pairs, return_inverse=True)
-    owners, partners = np.divmod(pairs, n_items)
     counts, totals = (np.bincount(cell_of_row, np.asarray(rows[name])) for name in ("n", "total"))
-    ids = np.asarray(users.dictionary), np.asarray(items.dictionary)
-    return Block(*ids, np.bincount(owners), _whole(partners), _whole(counts), _real(totals))
+    user_ids, owners = _by_size(np.asarray(users.dictionary), pairs // n_items)
+    item_ids, partners = _by_size(np.asarray(items.dictionary), pairs % n_items)
+    order = np.argsort(owners, kind="stable")
+    cells = (column[order] for column in (partners, _whole(counts), _real(totals)))
+    return Block(user_ids, item_ids, np.bincount(owners), *cells)
+
+
+def _by_size(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order ids by how many of ``places`` point to them, and renumber those to match."""
+    order = np.argsort(np.bincount(places), kind="stable")
+    return ids[order], _whole(np.argsort(order))[places]
 
 
 def _whole(values: np.ndarray) -> np.ndarray:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from ratewright.kernels.arrays import from_bytes, padded_strips, to_bytes, to_lists, to_matrix
-from ratewright.kernels.blocks import unpack
+from ratewright.kernels.arrays import from_bytes, to_bytes, to_lists, to_matrix
+from ratewright.kernels.blocks import Block, unpack
 
 EQUATIONS_SCHEMA = "id bigint, equations binary"
 # The gain is how much lower an id's objective is with its vector than with a zero vector.
@@ -23,8 +24,14 @@ SOLVED_SCHEMA = "id bigint, n_ratings bigint, features array<double>, gain doubl
 
 Batches = Iterable[pa.RecordBatch]
 
+# So many vectors stay in the processor's cache between being gathered and multiplied.
+_VECTORS_PER_STRIP = 3_072
 # Systems are solved in groups whose matrices have about this many elements in all.
 _ELEMENTS_PER_SOLVE = 200_000
+# From this many systems in a group on, eliminating them side by side beats a call for each.
+_MIN_SIDE_BY_SIDE = 100
+# The last few bits keep a system solvable where absurd ratings drown its regularisation.
+_SHARE_OF_TRACE = 1e-14
 
 
 class Cells(NamedTuple):
@@ -42,14 +49,13 @@ class Cells(NamedTuple):
     counts: np.ndarray
     totals: np.ndarray
 
-    def transposed(self) -> tuple[np.ndarray, Cells]:
-        """The partners that occur, and the same cells as seen from their side."""
-        sizes = np.bincount(self.partners)
+    def transposed(self) -> Cells:
+        """The same cells as seen from their partners, each of which must occur."""
         # NumPy sorts narrow integers in linear time.
-        order = np.argsort(self.partners.astype(np.min_scalar_type(len(sizes))), kind="stable")
-        owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        present = np.flatnonzero(sizes)
-        return present, Cells(sizes[present], owners[order], self.counts[order], self.totals[order])
+        order = np.argsort(self.partners, kind="stable")
+        owners = np.arange(len(self.sizes), dtype=np.min_scalar_type(len(self.sizes)))
+        columns = owners.repeat(self.sizes), self.counts, self.totals
+        return Cells(np.bincount(self.partners), *(column.take(order) for column in columns))
 
 
 @dataclass(frozen=True)
@@ -73,19 +79,21 @@ class Objective:
 
     def equations(self, cells: Cells, vectors: np.ndarray) -> np.ndarray:
         """One row of equations for each id of ``cells``, given its partners' ``vectors``."""
-        weights = penalties = cells.counts.astype(np.float64)
-        targets = cells.totals
+        weights, targets = cells.counts, cells.totals
         if self.implicit:
-            weights, targets = cells.totals, cells.totals + np.sign(cells.counts)
-        starts = np.cumsum(cells.sizes) - cells.sizes
+            weights, targets = cells.totals, np.add(cells.totals, cells.counts > 0, dtype=float)
         rows, columns = np.triu_indices(self.rank)
-        kept = np.append(rows * self.rank + columns, self.rank**2 + np.arange(self.rank))
-        result = np.empty((len(starts), self.width))
+        # The last place is a stand-in for the number of ratings, so that whole rows are copied.
+        kept = np.r_[rows * self.rank + columns, self.rank**2 + np.arange(self.rank), 0]
+        result = np.empty((len(cells.sizes), self.width))
+        starts = np.cumsum(cells.sizes) - cells.sizes
+        n_ratings = np.add.reduceat(cells.counts, starts, dtype=np.int64)
         for ids, products in _weighted_products(cells, vectors, weights, targets):
-            result[ids, :-1] = products.reshape(len(products), -1).take(kept, axis=1)
-        diagonal = np.flatnonzero(rows == columns)
-        result[:, diagonal] += self.reg_param * np.add.reduceat(penalties, starts)[:, None]
-        result[:, -1] = np.add.reduceat(cells.counts, starts)
+            products = products.reshape(len(products), -1)
+            products[:, : self.rank**2 : self.rank + 1] += self.reg_param * n_ratings[ids, None]
+            if self.rank:
+                products.take(kept, axis=1, out=result[ids], mode="clip")
+        result[:, -1] = n_ratings
         return result
 
     def background(self, vectors: np.ndarray) -> np.ndarray:
@@ -101,9 +109,8 @@ class Objective:
         places = np.empty((self.rank, self.rank), dtype=np.intp)
         places[upper] = places.T[upper] = np.arange(len(upper[0]))
         gram = equations.take(places, axis=1)
-        # The last few bits keep a system solvable where absurd ratings drown its regularisation.
         diagonal = np.einsum("nii->ni", gram)
-        diagonal += self.ridge + 1e-14 * diagonal.sum(axis=1, keepdims=True)
+        diagonal += self.ridge + _SHARE_OF_TRACE * diagonal.sum(axis=1, keepdims=True)
         return gram, equations[:, -self.rank - 1 : -1, None]
 
     def solve(self, equations: np.ndarray) -> np.ndarray:
@@ -115,6 +122,15 @@ class Objective:
         return result
 
     def _solve_group(self, equations: np.ndarray) -> np.ndarray:
+        if self.nonnegative or len(equations) < _MIN_SIDE_BY_SIDE:
+            return self._solve_each(equations)
+        vectors = _solve_side_by_side(equations, self.rank, self.ridge)
+        singular = ~np.isfinite(vectors).all(axis=1)
+        if singular.any():
+            vectors[singular] = self._solve_each(equations[singular])
+        return vectors
+
+    def _solve_each(self, equations: np.ndarray) -> np.ndarray:
         gram, target = self.systems(equations)
         # With nothing to fit the answer is zero, even where the Gram matrix is singular.
         gram[~target.any(axis=(1, 2))] = np.eye(self.rank)
@@ -123,14 +139,59 @@ class Objective:
 
 def _weighted_products(
     cells: Cells, vectors: np.ndarray, weights: np.ndarray, targets: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a few ids at a time: each one's Gram matrix, with its right-hand side as a last row."""
-    for ids, places, is_real in padded_strips(cells.sizes):
-        stack = vectors.take(cells.partners[places], axis=0)
-        weighted = np.empty((*places.shape, vectors.shape[1] + 1))
-        np.multiply(stack, (weights[places] * is_real)[..., None], out=weighted[..., :-1])
-        weighted[..., -1] = targets[places] * is_real
-        yield ids, weighted.swapaxes(1, 2) @ stack
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For a few ids at a time: each one's Gram matrix, with its right-hand side as a last row.
+
+    Both factors of the product carry the root of a cell's weight. One gathered array then serves
+    as both, and the vectors of pairs that were rated once are not scaled at all. Neighbouring ids
+    with equally many cells are multiplied in one call, so ids in order of size are fastest.
+    """
+    rank = vectors.shape[1]
+    # The spare column takes the targets.
+    table = np.pad(vectors, ((0, 0), (0, 1)))
+    bounds = np.append(0, np.cumsum(cells.sizes))
+    strips = (bounds[:-1] + rank * np.arange(len(cells.sizes))) // _VECTORS_PER_STRIP
+    for first, last in pairwise([*np.flatnonzero(np.diff(strips, prepend=-1)), len(strips)]):
+        span = slice(bounds[first], bounds[last])
+        rows = table.take(cells.partners[span], axis=0)
+        scaled = np.flatnonzero(weights[span] != 1)
+        scaled = slice(None) if 4 * len(scaled) > len(rows) else scaled
+        roots = np.sqrt(weights[span][scaled], dtype=float)
+        rows[scaled] *= roots[:, None]
+        rows[:, -1] = targets[span]
+        rows[scaled, -1] /= np.where(roots > 0, roots, 1)
+        products, done = np.empty((last - first, rank + 1, rank)), 0
+        for size, alike in groupby(cells.sizes[first:last].tolist()):
+            n_ids = len(list(alike))
+            stack, rows = rows[: n_ids * size].reshape(n_ids, size, -1), rows[n_ids * size :]
+            np.matmul(stack.swapaxes(1, 2), stack[..., :-1], out=products[done : done + n_ids])
+            done += n_ids
+        yield slice(first, last), products
+
+
+def _solve_side_by_side(equations: np.ndarray, rank: int, ridge: float) -> np.ndarray:
+    """Solve many small systems by Cholesky's method, each step one operation on all of them.
+
+    A system that is not positive definite gets elements that are not finite.
+    """
+    packed = np.ascontiguousarray(equations.T)
+    lengths = np.arange(rank, 0, -1)
+    diagonal = np.cumsum(lengths) - lengths
+    shift = ridge + _SHARE_OF_TRACE * packed[diagonal].sum(axis=0)
+    # The upper factor, with the right-hand side as a last column.
+    factor = np.empty((rank, rank + 1, len(equations)))
+    vectors = np.empty((rank, len(equations)))
+    with np.errstate(all="ignore"):
+        for j, start in enumerate(diagonal):
+            row = factor[j, j:]
+            row[:-1], row[-1] = packed[start : start + rank - j], packed[j - rank - 1]
+            row[0] += shift
+            row -= np.einsum("kn,kmn->mn", factor[:j, j], factor[:j, j:])
+            row *= 1 / np.sqrt(row[0])
+        for j in reversed(range(rank)):
+            known = np.einsum("kn,kn->n", factor[j, j + 1 : -1], vectors[j + 1 :])
+            vectors[j] = (factor[j, -1] - known) / factor[j, j]
+    return vectors.T
 
 
 def _solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -198,35 +259,38 @@ def solve_equations(
 
 def _fit_histories(
     histories: Batches, item_ids: np.ndarray, items: np.ndarray, objective: Objective
-) -> Iterator[tuple[np.ndarray, Cells, np.ndarray, np.ndarray]]:
-    """For each block of user histories: its users, their cells, equations and vectors."""
+) -> Iterator[tuple[Block, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each block of histories, its items' rows in ``items``, its users' equations and vectors."""
     background, by_id = objective.background(items), np.argsort(item_ids)
     for block in unpack(histories):
         rated = by_id[np.searchsorted(item_ids, block.item_ids, sorter=by_id)]
-        counts, totals = block.counts.astype(np.int64), block.totals.astype(np.float64)
-        cells = Cells(block.sizes, rated.take(block.partners), counts, totals)
-        equations = objective.equations(cells, items)
-        equations += background
-        yield block.user_ids, cells, equations, objective.solve(equations)
+        equations = objective.equations(_cells(block), items[rated])
+        if objective.implicit:
+            equations += background
+        yield block, rated, equations, objective.solve(equations)
+
+
+def _cells(block: Block) -> Cells:
+    return Cells(block.sizes, block.partners, block.counts, block.totals)
 
 
 def solve_users(
     histories: Batches, item_ids: np.ndarray, items: np.ndarray, objective: Objective
 ) -> Iterator[pa.RecordBatch]:
     """Each user's best vector for the given item vectors."""
-    for user_ids, _, equations, users in _fit_histories(histories, item_ids, items, objective):
-        yield _solved(user_ids, equations, users)
+    for block, _, equations, users in _fit_histories(histories, item_ids, items, objective):
+        yield _solved(block.user_ids, equations, users)
 
 
 def item_equations(
     histories: Batches, item_ids: np.ndarray, items: np.ndarray, objective: Objective
 ) -> Iterator[pa.RecordBatch]:
     """Solve a partition's users and, in the same pass, sum their part of the items' equations."""
-    result = np.zeros((len(item_ids), objective.width))
-    for _, cells, _, users in _fit_histories(histories, item_ids, items, objective):
-        rated, by_item = cells.transposed()
-        result[rated] += objective.equations(by_item, users)
-        result += objective.background(users)
+    result, background = np.zeros((len(item_ids), objective.width)), np.zeros(objective.width)
+    for block, rated, _, users in _fit_histories(histories, item_ids, items, objective):
+        result[rated] += objective.equations(_cells(block).transposed(), users)
+        background += objective.background(users)
+    result += background
     # Only an implicit fit has something to say about items that the partition did not rate.
     touched = objective.implicit | (result[:, -1] > 0)
     yield pa.record_batch({"id": item_ids[touched], "equations": to_bytes(result[touched])})
