@@ -31,6 +31,7 @@ from ratewright.runtime.limits import Limits, pieces
 from ratewright.runtime.workspace import checkpoint
 
 _MIN_ITEMS_PER_TASK = 8
+_EQUATION_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 class Step(ABC):
@@ -97,6 +98,13 @@ def solve_side(
     return solved.withColumnRenamed("id", key)
 
 
+def solving_tasks(n_senders: int, n_items: int, objective: Objective) -> int:
+    """How many tasks are worth starting to add up and solve the items' partial equations."""
+    n_bytes = n_senders * table_size(n_items, objective.width)
+    worthwhile = pieces(n_bytes, _EQUATION_BYTES_PER_TASK)
+    return min(n_senders, worthwhile, pieces(n_items, _MIN_ITEMS_PER_TASK))
+
+
 def _vectors(table: DataFrame, side: str, matrix: RatingMatrix, objective: Objective) -> Vectors:
     key, count = f"{side}_id", matrix.sizes[side].n_ids
     return Vectors(table.withColumnRenamed("id", key), key, count, objective.rank)
@@ -119,7 +127,7 @@ class _BroadcastStep(Step):
 
     def advance(self) -> Step:
         objective = self.objective
-        n_tasks = min(self.matrix.n_tasks, pieces(self.catalogue.num_rows, _MIN_ITEMS_PER_TASK))
+        n_tasks = solving_tasks(self.matrix.n_tasks, self.catalogue.num_rows, objective)
         shared = self.matrix.spark.sparkContext.broadcast(self._arrays())
         try:
             kernel = least_squares.item_equations

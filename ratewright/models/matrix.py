@@ -61,8 +61,9 @@ class RatingMatrix:
     def n_tasks(self) -> int:
         """How many tasks a pass over the ratings should have."""
         cores = self.spark.sparkContext.defaultParallelism
-        worthwhile = min(cores, pieces(self.n_ratings, _MIN_TASK_RATINGS))
-        return max(worthwhile, pieces(self.n_ratings, _MAX_TASK_RATINGS))
+        # In whole waves, since a last wave of few tasks leaves most cores idle in every pass.
+        n_waves = pieces(self.n_ratings, cores * _MAX_TASK_RATINGS)
+        return min(cores * n_waves, pieces(self.n_ratings, _MIN_TASK_RATINGS))
 
     def ids_of(self, side: str) -> DataFrame:
         """One side's ids, as ``user_id`` or ``item_id``, with ``n_ratings``."""
