@@ -92,15 +92,29 @@ def cells(matrix: RatingMatrix, positive_only: bool = False) -> DataFrame:
     same items again and again shrinks to one cell for each item. With ``positive_only``, the
     other ratings leave their cell empty.
     """
-    counted = "rating > 0" if positive_only else "true"
-    total = F.expr(f"sum(if({counted}, rating, 0)) AS total")
-    return matrix.ratings.groupBy(*PAIR).agg(F.expr(f"count_if({counted}) AS n"), total)
+    return _folded(_single_cells(matrix.ratings, positive_only))
 
 
 def histories(matrix: RatingMatrix, positive_only: bool = False) -> DataFrame:
     """The ``cells`` of whole users, packed into blocks of bounded size.
 
-    A history can be as long as the catalogue, so callers check its size first.
+    Ratings are shuffled once and folded as they are packed; only those of hot users are folded
+    beforehand. A history can be as long as the catalogue, so callers check its size first.
     """
-    by_user = cells(matrix, positive_only).repartition(matrix.n_tasks, "user_id")
-    return by_user.sortWithinPartitions("user_id").mapInArrow(blocks.pack, blocks.BLOCKS_SCHEMA)
+    rows = _single_cells(matrix.ratings, positive_only)
+    hot_users = HotKeys(rows, ["user_id"], matrix.sizes["user"].busiest)
+    if hot_users:
+        hot, ordinary = hot_users.separate(rows)
+        rows = ordinary.unionByName(_folded(hot))
+    by_user = rows.repartition(matrix.n_tasks, "user_id").sortWithinPartitions("user_id")
+    return by_user.mapInArrow(blocks.pack, blocks.BLOCKS_SCHEMA)
+
+
+def _single_cells(ratings: DataFrame, positive_only: bool) -> DataFrame:
+    counted = "rating > 0" if positive_only else "true"
+    n, total = f"if({counted}, 1L, 0L) AS n", f"if({counted}, rating, 0) AS total"
+    return ratings.selectExpr(*PAIR, n, total)
+
+
+def _folded(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PAIR).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
